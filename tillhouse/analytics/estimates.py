@@ -62,7 +62,7 @@ def estimate_order_values(behavior: DataFrame, customers: DataFrame) -> DataFram
 def dominant_keys(lines: DataFrame, share: float = DOMINANT_SHARE) -> DataFrame:
     """The customers and products that are on at least ``share`` of the lines that name one."""
     found = frequent_values(lines, ["customer_id", "product_id"], share)
-    return found.toDF("column_name", "key_value", "approx_lines")
+    return found.selectExpr("column_name", "value AS key_value", "approx_rows AS approx_lines")
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

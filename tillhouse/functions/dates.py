@@ -20,7 +20,7 @@ def calendar_fields(column: str) -> dict[str, Column]:
         "year": F.year(column),
         "month": F.month(column),
         "quarter": F.quarter(column),
-        "weekday": F.expr(f"array({', '.join(map(literal, WEEKDAYS))})[weekday({identifier(column)})]"),
+        "weekday": F.expr(f"elt(weekday({identifier(column)}) + 1, {', '.join(map(literal, WEEKDAYS))})"),
     }
 
 

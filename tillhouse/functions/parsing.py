@@ -14,12 +14,10 @@ from tillhouse.schema import MISSING_MARKERS
 DATE_LAYOUT = "M/d/yyyy"
 
 # The digits that each part of a date layout accepts, in ISO order. There is no year zero.
-_DATE_PARTS = {"yyyy": "(?!0000)([0-9]{4})", "M": "([0-9]{1,2})", "d": "([0-9]{1,2})"}
+_DATE_PARTS = {"yyyy": "(?!0000)[0-9]{4}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
 
-_PRECISION, _SCALE = 38, 18
-_PLAIN_NUMBER = literal(rf"\A *[+-]?[0-9]+(?:\.[0-9]{{0,{_SCALE}}})? *\z")
-# Groups: sign, digits before the point, digits after it, exponent.
-_ANY_NUMBER = literal(r"\A *([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))? *\z")
+_NUMBER = literal(r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z")
+_INT_DIGITS = 10
 
 
 def null_if_missing(column: str, markers: Iterable[str] = MISSING_MARKERS) -> Column:
@@ -31,44 +29,57 @@ def null_if_missing(column: str, markers: Iterable[str] = MISSING_MARKERS) -> Co
 def parse_date(column: str, layout: str = DATE_LAYOUT) -> Column:
     """The real day that the text names in ``layout``, with nothing around it, or null.
 
-    A layout holds ``yyyy``, ``M`` and ``d`` once each, between any separators. The result depends
+    A layout is ``yyyy``, ``M`` and ``d`` in any order, joined by one separator. The result depends
     neither on the session's time zone nor on its date parser policy.
     """
-    pieces = re.split("(yyyy|M|d)", layout)
-    parts = pieces[1::2]
+    separator = layout.lstrip("yMd")[:1]
+    parts = layout.split(separator or None)
     if sorted(parts) != sorted(_DATE_PARTS):
-        raise ValueError(f"a date layout needs yyyy, M and d once each: {layout!r}")
-    pattern = literal(r"\A" + "".join(_DATE_PARTS.get(piece, re.escape(piece)) for piece in pieces) + r"\z")
-    iso = literal("-".join(f"${parts.index(part) + 1}" for part in _DATE_PARTS))
-    text = identifier(column)
-    return F.expr(
-        f"CASE WHEN {text} RLIKE {pattern} THEN try_cast(regexp_replace({text}, {pattern}, {iso}) AS date) END"
+        raise ValueError(f"a date layout joins yyyy, M and d by one separator: {layout!r}")
+    pattern = literal(r"\A" + re.escape(separator).join(_DATE_PARTS[part] for part in parts) + r"\z")
+
+    text, mark = identifier(column), literal(separator)
+    pieces = (
+        f"substring_index({text}, {mark}, 1)",
+        f"substring_index(substring_index({text}, {mark}, 2), {mark}, -1)",
+        f"substring_index({text}, {mark}, -1)",
     )
+    iso = ", ".join(pieces[parts.index(part)] for part in _DATE_PARTS)
+    return F.expr(f"CASE WHEN {text} RLIKE {pattern} THEN try_cast(concat_ws('-', {iso}) AS date) END")
 
 
-def parse_number(column: str) -> Column:
-    """An ASCII decimal with optional sign, exponent and outer spaces as decimal(38,18), or null.
+def parse_number(column: str, data_type: str) -> Column:
+    """An ASCII decimal with optional sign, exponent and outer spaces, or null if it is none or doesn't fit.
 
-    Digits beyond the 18th decimal are cut off, not rounded, so that rounding or truncating the
-    result later gives the same as doing so to the written number. Nearly all values need only a cast.
+    An ``int`` is cut toward zero; a decimal is rounded with halves away from zero. Both are exact for
+    any number of digits, since nothing passes through an intermediate type.
     """
     text = identifier(column)
-    sign, whole, fraction, exponent = (f"regexp_extract({text}, {_ANY_NUMBER}, {n})" for n in (1, 2, 3, 4))
-    wanted = f"length({whole}) + coalesce(try_cast({exponent} AS double), 0) + {_SCALE}"
-    kept = f"int(greatest(0, least({wanted}, length({text}) + {_PRECISION})))"
-    shortened = f"concat({sign}, '0', rpad({whole} || {fraction}, {kept}, '0'), 'e-{_SCALE}')"
-    return F.expr(
-        f"""try_cast(CASE WHEN {text} RLIKE {_PLAIN_NUMBER} THEN {text}
-                          WHEN {text} RLIKE {_ANY_NUMBER} THEN {shortened} END
-                     AS decimal({_PRECISION},{_SCALE}))"""
-    )
+    value = _whole_part(text) if data_type == "int" else _rounded(text, data_type)
+    return F.expr(f"CASE WHEN {text} RLIKE {_NUMBER} THEN {value} END")
 
 
-def narrow_number(column: str, data_type: str) -> Column:
-    """A decimal in a smaller type, or null if it doesn't fit.
+def _has_exponent(text: str) -> str:
+    return f"(contains({text}, 'e') OR contains({text}, 'E'))"
 
-    An ``int`` is cut toward zero; a decimal is rounded with halves away from zero.
-    """
+
+def _rounded(text: str, data_type: str) -> str:
+    # The cast would take 0e99 for too large, and would work out every digit of 1e-99999999.
+    vanishes = f"{_has_exponent(text)} AND abs(try_cast({text} AS double)) < 1e-40"
+    return f"try_cast(if({vanishes}, '0', {text}) AS {data_type})"
+
+
+def _whole_part(text: str) -> str:
+    """Keep the sign and the digits that stand before the point once the exponent has moved it."""
+    mantissa = f"substring_index(lower(trim({text})), 'e', 1)"
+    exponent = f"if({_has_exponent(text)}, try_cast(substring_index(lower({text}), 'e', -1) AS double), 0)"
+    point = f"least(instr({mantissa} || '.', '.') - 1 + {exponent}, length({text}) + {_INT_DIGITS})"
+    digits = f"rpad(replace({mantissa}, '.'), int(greatest({point}, 0)), '0')"
+    return f"coalesce(try_cast({text} AS int), try_cast(try_cast({digits} || '.0' AS decimal({_INT_DIGITS})) AS int))"
+
+
+def narrow_number(column: str, data_type: str) -> Column:
+    """A number of any type as an ``int`` or a decimal, cut or rounded as in ``parse_number``."""
     number = identifier(column)
     if data_type == "int":
         # Casting a wide decimal straight to int passes through a double, which turns 2.99...9 into 3.

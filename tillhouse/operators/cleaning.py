@@ -26,6 +26,7 @@ from tillhouse.schema import (
 
 ESSENTIAL_COLUMNS = (*DATE_COLUMNS, "region")
 DEFAULTS = {"region": UNKNOWN_REGION}
+MEASURE_TYPES = {name: column_type(name) for name in MEASURES}
 
 
 def project_columns(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -46,14 +47,14 @@ def coerce_dates(rows: DataFrame, columns: Iterable[str] = DATE_COLUMNS, layout:
     return rows.withColumns({name: parse_date(name, layout) for name in columns})
 
 
-def coerce_numbers(rows: DataFrame, columns: Iterable[str] = MEASURES) -> DataFrame:
-    """Read text columns as wide decimals; what isn't a number becomes null."""
-    return rows.withColumns({name: parse_number(name) for name in columns})
+def coerce_numbers(rows: DataFrame, types: Mapping[str, str] = MEASURE_TYPES) -> DataFrame:
+    """Read text columns as numbers of the given types; what isn't a number or doesn't fit becomes null."""
+    return rows.withColumns({name: parse_number(name, data_type) for name, data_type in types.items()})
 
 
 def narrow_measures(rows: DataFrame) -> DataFrame:
-    """Give the measures their stored types: money with four decimals, and whole units."""
-    return rows.withColumns({name: narrow_number(name, column_type(name)) for name in MEASURES})
+    """Give measures that are already numbers their stored types: money with four decimals, and whole units."""
+    return rows.withColumns({name: narrow_number(name, data_type) for name, data_type in MEASURE_TYPES.items()})
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] = ESSENTIAL_COLUMNS) -> DataFrame:
@@ -92,7 +93,6 @@ def clean_lines(raw: DataFrame, keep_unknown_regions: bool = False) -> DataFrame
         .transform(coerce_dates)
         .transform(drop_incomplete)
         .transform(coerce_numbers)
-        .transform(narrow_measures)
         .transform(stringify)
         .transform(derive_keys)
     )

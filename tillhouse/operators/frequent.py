@@ -19,8 +19,8 @@ MERGE_GROUPS = 256
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values estimated to fill at least ``share`` of a column's non-null rows.
 
-    The columns must have one type. Returns ``column_name``, ``value`` and ``approx_rows``, at most
-    ``2 / share`` rows per column.
+    The columns must have one type. Returns ``column_name``, ``value``, ``approx_rows`` and ``share``.
+    There can't be more than about ``1 / share`` such values, and the sketch is asked for twice as many.
     """
     room = math.ceil(2 / share)
     partial, merged, results = [], [], []
@@ -41,6 +41,6 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         .agg(*map(F.expr, merged))
         .selectExpr(f"stack({len(columns)}, {', '.join(results)}) AS (column_name, sketch, filled)")
         .selectExpr("column_name", "filled", f"inline(approx_top_k_estimate(sketch, {room})) AS (value, approx_rows)")
-        .where(f"approx_rows >= {share} * filled")
-        .drop("filled")
+        .selectExpr("column_name", "value", "approx_rows", "approx_rows / filled AS share")
+        .where(F.col("share") >= share)
     )

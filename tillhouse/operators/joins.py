@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.quoting import identifier
 from tillhouse.operators.frequent import frequent_values
 from tillhouse.runtime import shuffle_partitions
 
 # Keys with at least this share of the rows are salted. Milder skew is left to adaptive execution.
 HOT_SHARE = 0.002
+# Salts fall on partitions at random, so it takes several on each to even them out.
+SALTS_PER_PARTITION = 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -29,12 +33,12 @@ def lookup(
     how: str = "inner",
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key; ``how`` is ``inner`` or ``left``.
+    """Join ``rows`` to a ``table`` that has one row per key, by an ``inner`` or a ``left`` join.
 
     If a side is within the broadcast threshold, this is a plain join. Otherwise one pass over the keys
     finds the hot ones, null among them. Their rows are dealt out by a hash of the column ``spread_by``,
     and only their few table rows are copied. In a chain of lookups, ``key_source`` names the frame from
-    before the joins, on which that pass is cheaper.
+    before the joins, on which that pass is cheaper. The keys must have the same types on both sides.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
@@ -42,14 +46,17 @@ def lookup(
     if fits_broadcast(table) or fits_broadcast(key_source):
         return rows.join(table, list(keys), how)
 
-    key_hash = F.xxhash64(*keys)
-    hashes = key_source.select(key_hash.alias("key_hash"))
-    hot_hashes = [row.value for row in frequent_values(hashes, ["key_hash"], HOT_SHARE).collect()]
-    if not hot_hashes:
+    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
+    hashes = key_source.selectExpr(f"{key_hash} AS key_hash")
+    hot = frequent_values(hashes, ["key_hash"], HOT_SHARE).collect()
+    if not hot:
         return rows.join(table, list(keys), how)
 
-    is_hot = key_hash.isin(hot_hashes)
-    ways = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1).cast("bigint")
+    # A key gets salts in proportion to its rows, which bounds the copies however many keys are hot.
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    listed = ", ".join(f"{key.value}L" for key in hot)
+    salts = ", ".join(f"{key.value}L, {math.ceil(key.share * all_salts)}L" for key in hot)
+    ways = F.expr(f"if({key_hash} IN ({listed}), map({salts})[{key_hash}], 1L)")
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_fields
-from tillhouse.operators.cleaning import derive_keys, stringify
+from tillhouse.operators.cleaning import derive_keys, narrow_measures, stringify
 from tillhouse.operators.keyed import LINE_ORDER, first_per_key
 from tillhouse.schema import DIM_DATE, DIM_SHIPMODE, FACTS, Table
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
-    """Typed lines with ``nan`` for missing text and with the key of every dimension."""
-    return derive_keys(stringify(lines)).withColumn("date_id", F.col("order_date"))
+    """Typed lines as the warehouse stores them: ``nan`` for missing text, and every dimension's key."""
+    return derive_keys(stringify(narrow_measures(lines))).withColumn("date_id", F.col("order_date"))
 
 
 def first_lines(
@@ -38,4 +38,8 @@ def table_rows(keyed: DataFrame, table: Table, order_by: Sequence[str] = LINE_OR
         return keyed.select("date_id").distinct().withColumns(calendar_fields("date_id"))
     if table == DIM_SHIPMODE:
         return keyed.select("ship_mode_id").distinct().withColumn("ship_mode", F.col("ship_mode_id"))
-    return first_per_key(keyed.selectExpr(*table.columns, *order_by), [table.key], order_by).drop(*order_by)
+    versions = keyed.selectExpr(*table.columns, *order_by)
+    if len(order_by) == 1:
+        # With one number per group Spark can hash lines down to a key's few versions before it has to sort.
+        versions = versions.groupBy(*table.columns).agg(F.min(order_by[0]).alias(order_by[0]))
+    return first_per_key(versions, [table.key], order_by).drop(*order_by)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,28 +12,42 @@ from tillhouse.functions.text import LATIN_1
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.clean import clean, read_staging
 from tillhouse.plans.dashboard import export_dashboard
-from tillhouse.plans.extract import FILE_ORDER, extract, read_extracted
+from tillhouse.plans.extract import FILE_ORDER, extract, extract_bulk, read_extracted
 from tillhouse.plans.load import load_atomically, working_copy
 from tillhouse.runtime import scratch_folder
 from tillhouse.schema import FACT_SALES, ORDER_FILES, ORDER_LINES
+from tillhouse.sources.csv_files import SCAN_ORDER
 from tillhouse.sources.deliveries import read_deliveries
-from tillhouse.sources.store import Snapshot, TableStore
+from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table, table_path
+from tillhouse.sources.warehouse import open_warehouse
 
 log = logging.getLogger(__name__)
 
 STAGES = ("extract", "clean", "load")
 
 
+class SourceKind(Enum):
+    """What the daily job may assume about its CSV files."""
+
+    # Files of any layouts, each small enough for a task's memory: a folder, or a Parquet table of files.
+    DELIVERIES = "deliveries"
+    # Files of one layout and any size, each streamed by one task.
+    BULK = "bulk"
+    # The same without line breaks inside fields, so that many tasks share each file.
+    SPLITTABLE = "splittable"
+
+
 def run_daily(
     spark: SparkSession,
     source: str,
     work_dir: str,
-    warehouse_dir: str,
+    warehouse: str,
     encoding: str = LATIN_1,
+    kind: SourceKind = SourceKind.DELIVERIES,
     stages: Collection[str] = STAGES,
 ) -> None:
-    """Extract, clean and load the deliveries at ``source``: a folder of CSV files or a Parquet table of them.
+    """Extract, clean and load the CSV files at ``source`` into ``warehouse``, a folder or a JDBC address.
 
     Stages hand over through ``work_dir`` only, so any of them can be run again alone. A failed stage
     raises and no later one starts. Repeating a stage or the whole job is always safe.
@@ -40,18 +55,23 @@ def run_daily(
     unknown = set(stages) - set(STAGES)
     if unknown:
         raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
+    origin = FILE_ORDER if kind is SourceKind.DELIVERIES else SCAN_ORDER
+
     if "extract" in stages:
         log.info("extracting %s", source)
-        extract(read_deliveries(spark, source), work_dir, encoding)
+        if kind is SourceKind.DELIVERIES:
+            extract(read_deliveries(spark, source), work_dir, encoding)
+        else:
+            extract_bulk(spark, source, work_dir, encoding, quoted_line_breaks=kind is SourceKind.BULK)
     if "clean" in stages:
         log.info("cleaning the extracted records")
-        clean(read_extracted(spark, work_dir), work_dir, FILE_ORDER)
+        clean(read_extracted(spark, work_dir, origin), work_dir, origin)
     if "load" in stages:
-        log.info("loading into %s", warehouse_dir)
-        load_atomically(read_staging(spark, work_dir), TableStore(spark, warehouse_dir), FILE_ORDER)
+        log.info("loading the staged lines")
+        load_atomically(read_staging(spark, work_dir), open_warehouse(spark, warehouse), origin)
 
 
-def describe_orders(orders: DataFrame, tables: Snapshot) -> DataFrame:
+def describe_orders(orders: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows of the sales fact with their shipping, customer, product and weekday as the warehouse has them."""
     customers = tables["dim_customer"].select("customer_id", "customer_name", "segment")
     products = tables["dim_product"].select("product_id", "product_name", "category")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,14 @@ from tillhouse.functions.text import LATIN_1, WINDOWS_1252
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import cached, materialize, scratch_folder
 from tillhouse.schema import ORDER_COLUMNS, ORDER_FILES, Table
-from tillhouse.sources.csv_files import read_csv, write_csv
+from tillhouse.sources.csv_files import SCAN_ORDER, read_csv, scan_order_csv, write_csv
 from tillhouse.sources.deliveries import inspect_files, read_records
 from tillhouse.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
 FILE_ORDER = ("file_id", "record_no")
-EXTRACTED = Table("extracted", (*FILE_ORDER, *ORDER_COLUMNS), raw=True)
+EXTRACTED = "extracted"
 
 
 def admit_files(files: DataFrame, report_path: str, encoding: str = LATIN_1) -> DataFrame:
@@ -38,13 +39,21 @@ def admit_files(files: DataFrame, report_path: str, encoding: str = LATIN_1) ->
 def extract(files: DataFrame, work_dir: str, encoding: str = LATIN_1) -> DataFrame:
     """Replace ``extracted`` and ``reports/rejected_files`` under ``work_dir``; return the records as written."""
     records = admit_files(files, f"{work_dir}/reports/rejected_files", encoding)
-    write_csv(records, f"{work_dir}/{EXTRACTED.name}")
+    write_csv(records, f"{work_dir}/{EXTRACTED}")
     return read_extracted(files.sparkSession, work_dir)
 
 
-def read_extracted(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The records that ``extract`` last wrote under ``work_dir``."""
-    return read_csv(spark, f"{work_dir}/{EXTRACTED.name}", EXTRACTED.ddl)
+def extract_bulk(
+    spark: SparkSession, source: str, work_dir: str, encoding: str = LATIN_1, quoted_line_breaks: bool = True
+) -> DataFrame:
+    """Like ``extract``, for files of any size that all have one layout. Their order is ``SCAN_ORDER``."""
+    write_csv(scan_order_csv(spark, source, encoding, quoted_line_breaks), f"{work_dir}/{EXTRACTED}")
+    return read_extracted(spark, work_dir, SCAN_ORDER)
+
+
+def read_extracted(spark: SparkSession, work_dir: str, origin: Sequence[str] = FILE_ORDER) -> DataFrame:
+    """The records last extracted under ``work_dir``, whose source order is in the columns ``origin``."""
+    return read_csv(spark, f"{work_dir}/{EXTRACTED}", Table(EXTRACTED, (*origin, *ORDER_COLUMNS), raw=True).ddl)
 
 
 def intake_report(files: DataFrame) -> DataFrame:

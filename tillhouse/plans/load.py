@@ -7,22 +7,20 @@ lines again therefore adds nothing, and loading them after a broken-off attempt
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
-from typing import Protocol
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import literal
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.integrity import check_new_rows
+from tillhouse.operators.integrity import check_keys
 from tillhouse.operators.keyed import LINE_ORDER, keys_to_compare, unseen
 from tillhouse.operators.star import first_lines, keyed_lines, table_rows
-from tillhouse.runtime import cached, concurrently, scratch_folder
+from tillhouse.runtime import concurrently, materialize, scratch_folder, temporary_folder
 from tillhouse.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -35,55 +33,47 @@ from tillhouse.schema import (
     FACT_SHIPPING,
     FACTS,
     MONEY,
+    MONEY_TOTAL,
     STAGED_LINES,
     WAREHOUSE,
     Table,
 )
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import Snapshot, TableStore
 from tillhouse.sources.tables import read_table
+from tillhouse.sources.warehouse import TransactionalWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Small additions are written by fewer tasks, so that daily loads don't litter a table with tiny files.
-MIN_ROWS_PER_TASK = 100_000
 # The last delivery day that each run of ``incremental_load`` is offered.
 RUN_CUTOFFS = (date(2022, 12, 31), date(2023, 12, 31), date.max)
 
 
-class Warehouse(Protocol):
-    """Where a load goes: a ``TableStore``, one of its transactions, or a ``DatabaseWarehouse``."""
-
-    def create(self, tables: Iterable[Table]) -> None: ...
-
-    def tables(self) -> Mapping[str, DataFrame]: ...
-
-    def append(self, name: str, rows: DataFrame) -> None: ...
-
-
 def load_lines(lines: DataFrame, warehouse: Warehouse, order_by: Sequence[str] = LINE_ORDER) -> dict[str, int]:
     """Add the unseen keys of ``lines`` to all eight tables and return how many rows each gained.
 
     Absent tables are created. Nothing is written until the new rows have passed the key checks, and
     no fact until all dimensions are in. ``order_by`` is the source order, which decides who is first.
     """
+    spark = lines.sparkSession
     warehouse.create(WAREHOUSE)
     stored, keyed = warehouse.tables(), keyed_lines(lines)
-    with ExitStack() as caches:
-        new = {}
-        for dimension in DIMENSIONS:
-            rows = unseen(table_rows(keyed, dimension, order_by), stored[dimension.name], [dimension.key])
-            new[dimension.name] = caches.enter_context(cached(rows))
-        orders = caches.enter_context(cached(_orders_to_add(first_lines(keyed, FACTS, order_by), stored)))
-        for fact in FACTS:
-            new[fact.name] = orders.where(f"in_{fact.name} IS NULL").selectExpr(*fact.columns)
 
-        added = check_new_rows(new, stored)
+    def new_dimension_rows(table: Table) -> DataFrame:
+        return materialize(unseen(table_rows(keyed, table, order_by), stored[table.name], [table.key]), scratch)
 
-        def append(name: str) -> None:
-            warehouse.append(name, new[name].coalesce(math.ceil(added[name] / MIN_ROWS_PER_TASK)))
+    def new_orders() -> DataFrame:
+        return materialize(_orders_to_add(first_lines(keyed, FACTS, order_by).drop(*order_by), stored), scratch)
 
+    with temporary_folder(spark, "load") as scratch:
+        orders, *dimension_rows = concurrently(
+            spark, [new_orders, *(partial(new_dimension_rows, table) for table in DIMENSIONS)]
+        )
+        new = {table.name: rows for table, rows in zip(DIMENSIONS, dimension_rows)}
+        new |= {fact.name: orders.where(f"in_{fact.name} IS NULL").selectExpr(*fact.columns) for fact in FACTS}
+        _, added = concurrently(spark, [partial(check_keys, orders, new, stored), partial(_count_rows, new)])
         for tier in (DIMENSIONS, FACTS):
-            concurrently(lines.sparkSession, (partial(append, table.name) for table in tier if added[table.name]))
+            names = [table.name for table in tier if added[table.name]]
+            concurrently(spark, (partial(warehouse.append, name, new[name]) for name in names))
     log.info("rows added: %s", added)
     return added
 
@@ -97,9 +87,16 @@ def _orders_to_add(orders: DataFrame, stored: Mapping[str, DataFrame]) -> DataFr
     return marked.where(" OR ".join(f"in_{fact.name} IS NULL" for fact in FACTS))
 
 
-def load_atomically(lines: DataFrame, store: TableStore, order_by: Sequence[str] = LINE_ORDER) -> dict[str, int]:
+def _count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    labelled = union_all(rows.selectExpr(f"'{name}' AS table_name") for name, rows in tables.items())
+    return dict.fromkeys(tables, 0) | dict(labelled.groupBy("table_name").count().collect())
+
+
+def load_atomically(
+    lines: DataFrame, warehouse: TransactionalWarehouse, order_by: Sequence[str] = LINE_ORDER
+) -> dict[str, int]:
     """Load so that readers see the new rows of all eight tables or of none."""
-    with store.transaction() as change:
+    with warehouse.transaction() as change:
         return load_lines(lines, change, order_by)
 
 
@@ -130,39 +127,43 @@ def working_copy(spark: SparkSession, data_dir: str, tables: Sequence[Table] = W
 
 def table_totals(states: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
     """``row_count`` and ``total_sales`` per ``table_name``, for each named ``state`` of a warehouse."""
-    frames, selects = {}, []
-    for index, (state, tables) in enumerate(states.items()):
-        for table in WAREHOUSE:
-            alias, labels = f"{table.name}_{index}", f"{literal(state)}, '{table.name}'"
-            frames[alias] = tables[table.name]
-            selects.append(f"SELECT {labels}, 1, {'sales' if table in FACTS else 'NULL'} FROM {{{alias}}}")
-    # One weightless row per state and table keeps empty tables in the result.
-    empty = ", ".join(
-        f"({literal(state)}, '{table.name}', 0, CAST(NULL AS {MONEY}))" for state in states for table in WAREHOUSE
+    rows = union_all(
+        tables[table.name].selectExpr(
+            f"{literal(state)} AS state",
+            f"'{table.name}' AS table_name",
+            "1 AS weight",
+            "sales" if table in FACTS else f"CAST(NULL AS {MONEY}) AS sales",
+        )
+        for state, tables in states.items()
+        for table in WAREHOUSE
     )
-    spark = next(iter(frames.values())).sparkSession
+    # One weightless row per state and table keeps empty tables in the result.
+    empty = ", ".join(f"({literal(state)}, '{table.name}', 0, NULL)" for state in states for table in WAREHOUSE)
     return (
-        spark.sql(" UNION ALL ".join([f"VALUES {empty}", *selects]), **frames)
-        .toDF("state", "table_name", "weight", "sales")
+        rows.union(rows.sparkSession.sql(f"VALUES {empty}"))
         .groupBy("state", "table_name")
         .agg(F.sum("weight").alias("row_count"), F.sum("sales").alias("total_sales"))
     )
 
 
-def growth_report(states: Sequence[Mapping[str, DataFrame]]) -> DataFrame:
-    """What each run did to each table, counted from the warehouse before the first run and after each."""
+def growth_report(snapshots: Sequence[Snapshot]) -> DataFrame:
+    """What each run did to each table, from snapshots before the first run and after each.
+
+    Every written row is counted once, under the run that wrote it.
+    """
+    written = [snapshots[0], *(after.since(before) for before, after in pairwise(snapshots))]
+    so_far = "OVER (PARTITION BY table_name ORDER BY int(state))"
     return (
-        table_totals({str(number): tables for number, tables in enumerate(states)})
-        .selectExpr("*", "lag(row_count) OVER (PARTITION BY table_name ORDER BY int(state)) AS rows_before")
-        .where("rows_before IS NOT NULL")
+        table_totals({str(run_no): tables for run_no, tables in enumerate(written)})
         .selectExpr(
             "int(state) AS run_no",
             "table_name",
-            "rows_before",
-            "row_count - rows_before AS rows_added",
-            "row_count AS rows_after",
-            "total_sales",
+            f"sum(row_count) {so_far} - row_count AS rows_before",
+            "row_count AS rows_added",
+            f"sum(row_count) {so_far} AS rows_after",
+            f"CAST(sum(total_sales) {so_far} AS {MONEY_TOTAL}) AS total_sales",
         )
+        .where("run_no > 0")
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import narrow_number, null_if_missing, parse_date, parse_number
+from tillhouse.functions.parsing import null_if_missing, parse_date, parse_number
 from tillhouse.functions.text import fold_spelling
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.integrity import broken_keys, orphan_keys
@@ -43,12 +43,12 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     column = F.col("column_name")
     is_unreadable = (
         F.when(column.isin(*DATE_COLUMNS), F.isnull(parse_date("text")))
-        .when(column == "quantity", F.isnull(narrow_number("number", "int")))
-        .when(column.isin(*MEASURES), F.isnull(narrow_number("number", MONEY)))
+        .when(column == "quantity", F.isnull(parse_number("text", "int")))
+        .when(column.isin(*MEASURES), F.isnull(parse_number("text", MONEY)))
     )
     return (
         texts.unionByName(declared)
-        .withColumns({"text": null_if_missing("text"), "number": F.when(column.isin(*MEASURES), parse_number("text"))})
+        .withColumn("text", null_if_missing("text"))
         .withColumn("is_unreadable", is_unreadable)
         .groupBy("column_name")
         .agg(

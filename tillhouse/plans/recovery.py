@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.plans.load import Warehouse, load_atomically, load_lines, table_totals, working_copy
+from tillhouse.plans.load import load_atomically, load_lines, table_totals, working_copy
 from tillhouse.schema import FACT_SALES, FACT_SHIPPING, STAGED_LINES, WAREHOUSE, Table
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
+from tillhouse.sources.warehouse import Warehouse
 
 
 class LoadInterrupted(RuntimeError):

@@ -71,8 +71,9 @@ def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw line's four measures as parsed, before any rounding, or null."""
-    return cleaning.coerce_numbers(read_table(spark, data_dir, ORDER_LINES).select("line_id", *MEASURES))
+    """Each raw line's four measures as parsed to 18 decimals, or null."""
+    measures = read_table(spark, data_dir, ORDER_LINES).select("line_id", *MEASURES)
+    return cleaning.coerce_numbers(measures, dict.fromkeys(MEASURES, "decimal(38,18)"))
 
 
 def narrow_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,12 +37,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage.
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A scratch folder for one block, so that a long-running application doesn't pile them up."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        files.release_temporary_folder(spark, folder)
+
+
+def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into shared storage, under ``scratch`` or a scratch folder of their own.
 
     The result has no lineage, survives the loss of any executor and has a true size for join planning.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    path = f"{scratch or scratch_folder(rows.sparkSession, 'step')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

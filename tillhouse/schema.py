@@ -48,6 +48,8 @@ MONEY_TOTAL = "decimal(28,4)"
 _COLUMN_TYPES = {
     "file_id": "bigint",
     "record_no": "bigint",
+    "block_start": "bigint",
+    "scan_position": "bigint",
     "line_id": "bigint",
     "line_no": "int",
     "content": "binary",

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load compiles more classes than the default cache holds, and a stream repeats it per batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM doesn't compile larger methods; beyond this size Spark's split-up code is the faster one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

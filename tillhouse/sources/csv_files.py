@@ -16,7 +16,9 @@ SCAN_ORDER = ("file_path", "block_start", "scan_position")
 # A file with quoted line breaks can't be split when it is read, so written files are kept moderate.
 RECORDS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Left unset, the reader's escape for escapes is NUL, which it then drops from quoted fields.
+READ_OPTIONS = _DIALECT | {"charToEscapeQuoteEscaping": "\uffff"}
 
 
 def scan_order_csv(
@@ -37,8 +39,9 @@ def scan_order_csv(
         encoding=spark_charset(encoding),
         multiLine=quoted_line_breaks,
         lineSep=line_end,
+        header=True,
         enforceSchema=False,
-        **_DIALECT,
+        **READ_OPTIONS,
     ).selectExpr(
         "*",
         "_metadata.file_path AS file_path",
@@ -53,10 +56,12 @@ def scan_order_csv(
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with a header in place of earlier output."""
     rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
-        path, mode="overwrite", encoding="UTF-8", lineSep="\n", **_DIALECT
+        path, mode="overwrite", encoding="UTF-8", lineSep="\n", header=True, **_DIALECT
     )
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote. Naming the line end keeps a CRLF inside a field as it was."""
-    return spark.read.csv(path, schema, encoding="UTF-8", lineSep="\n", multiLine=True, mode="FAILFAST", **_DIALECT)
+    return spark.read.csv(
+        path, schema, encoding="UTF-8", lineSep="\n", multiLine=True, header=True, mode="FAILFAST", **READ_OPTIONS
+    )

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import literal
 from tillhouse.functions.text import LATIN_1, finish_decoding, spark_charset
-from tillhouse.operators.cleaning import normalize_nulls
 from tillhouse.operators.ordered import number_rows
 from tillhouse.runtime import shuffle_partitions
-from tillhouse.schema import ORDER_COLUMNS, ORDER_FILES, ORDER_HEADERS
+from tillhouse.schema import MISSING_MARKERS, ORDER_COLUMNS, ORDER_FILES, ORDER_HEADERS
+from tillhouse.sources.csv_files import READ_OPTIONS
 
 FILE_PATTERN = "*.csv"
 # Once a file is larger than this, records are dealt out to all tasks before their fields are read.
@@ -92,18 +92,19 @@ def read_records(files: DataFrame, encoding: str, most_fields: int, most_bytes:
     if most_bytes > LARGE_FILE_BYTES:
         records = records.repartition(shuffle_partitions(files.sparkSession), "file_id", "record_no")
 
-    slots = [f"field_{index}" for index in range(most_fields)]
-    schema = literal(", ".join(f"{slot} string" for slot in slots))
+    schema = ", ".join(f"field_{index} string" for index in range(most_fields))
     # Records of narrower files are padded to the schema's width, which keeps them off the slow error path.
-    padded = f"record || repeat(',', {most_fields} - fields)"
+    padded = F.expr(f"record || repeat(',', {most_fields} - fields)")
+    texts = F.col("texts")
+    in_order = F.transform("positions", lambda at: F.when(~texts[at].isin(*MISSING_MARKERS), texts[at]))
     return (
         records.withColumn("record", finish_decoding("record", encoding))
-        .withColumn("parsed", F.expr(f"""from_csv({padded}, {schema}, map('escape', '"'))"""))
-        .withColumn("slots", F.expr(f"array({', '.join(f'parsed.{slot}' for slot in slots)})"))
+        .withColumn("parsed", F.from_csv(padded, schema, READ_OPTIONS))
+        .withColumn("texts", F.expr("array(parsed.*)"))
+        .withColumn("in_order", in_order)
         .selectExpr(
             "file_id",
             "bigint(record_no) AS record_no",
-            *(f"slots[positions[{index}]] AS {name}" for index, name in enumerate(ORDER_COLUMNS)),
+            *(f"get(in_order, {index}) AS {name}" for index, name in enumerate(ORDER_COLUMNS)),
         )
-        .transform(normalize_nulls)
     )

@@ -56,3 +56,10 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
         raise FileExistsError(location)
     system.mkdirs(path)
     system.deleteOnExit(path)
+
+
+def release_temporary_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder early. Only one that ``make_temporary_folder`` made in this application qualifies."""
+    system, path = _resolve(spark, location)
+    if system.cancelDeleteOnExit(path):
+        system.delete(path, True)

@@ -120,6 +120,9 @@ class Snapshot(Mapping[str, DataFrame]):
         rows = self._store.spark.read.schema(schema).parquet(*paths)
         return rows if paths else rows.where("false")
 
+    def folder_count(self, name: str) -> int:
+        return len(self._version.folders[name])
+
     def only_appended(self, earlier: Snapshot, name: str) -> bool:
         """Whether a table still holds everything that it held in an earlier snapshot."""
         return set(earlier._version.folders.get(name, ())) <= set(self._version.folders[name])

@@ -1,4 +1,4 @@
-"""Plain Parquet tables. A data folder holds each table as ``<name>.parquet``."""
+"""Plain Parquet tables. A data folder holds each table as ``<name>.parquet``, or is a ``TableStore``."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import WAREHOUSE, Table, require_columns
+from tillhouse.sources import files
+from tillhouse.sources.store import TableStore
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -20,6 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     Their own schema is therefore checked. All other tables are read as declared, which costs no job.
     """
     path = table_path(data_dir, table)
+    if not files.exists(spark, path):
+        stored = TableStore(spark, data_dir).tables()
+        if table.name not in stored:
+            raise FileNotFoundError(f"{data_dir} holds no table {table.name}")
+        return stored[table.name]
     if not table.raw:
         return spark.read.schema(table.ddl).parquet(path)
     rows = spark.read.parquet(path)
