@@ -6,7 +6,7 @@ from tillhouse.plans import clean_sql
 from tillhouse.plans.clean import clean, clean_order_lines, quarantine
 from tillhouse.schema import ORDER_LINES, MissingColumnsError
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_output, read_table
 
 
 @pytest.fixture
@@ -31,7 +31,7 @@ def test_a_second_run_replaces_staging_and_reports(spark, raw, awkward_dir, tmp_
     assert_matches_sql(clean(raw, str(tmp_path)), awkward_dir, clean_sql.CLEAN_ORDER_LINES)
     reports = {"invalid_order_dates": clean_sql.INVALID_ORDER_DATES, "invalid_regions": clean_sql.INVALID_REGIONS}
     for name, sql in reports.items():
-        assert_matches_sql(spark.read.parquet(f"{tmp_path}/reports/{name}"), awkward_dir, sql)
+        assert_matches_sql(read_output(spark, f"{tmp_path}/reports/{name}"), awkward_dir, sql)
 
 
 def test_every_line_is_either_cleaned_or_rejected(raw):

@@ -12,9 +12,10 @@ from tillhouse import schema
 from tillhouse.cli import main
 from tillhouse.plans import steps
 from tillhouse.plans.clean_sql import CLEAN_ORDER_LINES
-from tillhouse.plans.daily import SourceKind, daily_etl_run, run_daily
+from tillhouse.plans.daily import daily_etl_run, run_daily
 from tillhouse.plans.load_sql import loaded
 from tillhouse.sources.store import TableStore
+from tillhouse.sources.tables import read_output
 
 # The orders, the people and the faults are made up for the tests.
 FIRST_DAY = """\
@@ -62,7 +63,7 @@ def sizes(store):
     return [len(rows) for rows in contents(store).values()]
 
 
-@pytest.mark.parametrize("kind", [kind.value for kind in SourceKind])
+@pytest.mark.parametrize("kind", ["deliveries", "bulk", "splittable"])
 def test_command_line_turns_a_file_into_the_dashboard(spark, tmp_path, capsys, kind):
     deliver(tmp_path, "day1.csv", FIRST_DAY)
     places = ["--warehouse", f"{tmp_path}/warehouse", "--work-dir", f"{tmp_path}/work"]
@@ -70,7 +71,7 @@ def test_command_line_turns_a_file_into_the_dashboard(spark, tmp_path, capsys, k
     main(["dashboard", *places])
     main(["query", "sales_by_region", "--data-dir", f"{tmp_path}/warehouse"])
 
-    lines = [line for path in tmp_path.glob("work/dashboard/*.json") for line in path.read_text().splitlines()]
+    lines = [line for path in tmp_path.glob("work/dashboard/*/*.json") for line in path.read_text().splitlines()]
     exported = {chart["series"]: list(zip(chart["labels"], chart["values"])) for chart in map(json.loads, lines)}
     assert exported == {name: list(points.items()) for name, points in FIRST_DAY_SERIES.items()}
     assert "100.5000" in capsys.readouterr().out
@@ -79,8 +80,9 @@ def test_command_line_turns_a_file_into_the_dashboard(spark, tmp_path, capsys, k
 def test_a_second_day_adds_only_unseen_keys(spark, tmp_path):
     deliver(tmp_path, "day1.csv", FIRST_DAY)
     assert sizes(run(spark, tmp_path)) == [3, 5, 6, 3, 4, 5, 5, 5]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/work/reports/invalid_order_dates")) == [(1, 4, "O3", "2/30/2021")]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/work/reports/invalid_regions"), "order_id") == [("O5",)]
+    bad_dates = read_output(spark, f"{tmp_path}/work/reports/invalid_order_dates")
+    assert rows_of(bad_dates) == [(f"file:{tmp_path}/source/day1.csv", 4, "O3", "2/30/2021")]
+    assert rows_of(read_output(spark, f"{tmp_path}/work/reports/invalid_regions"), "order_id") == [("O5",)]
 
     deliver(tmp_path, "day2.csv", SECOND_DAY)
     store = run(spark, tmp_path)

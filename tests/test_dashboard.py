@@ -7,6 +7,7 @@ from tillhouse.plans.load import load_atomically, working_copy
 from tillhouse.plans.merges import corrected_orders, merge_into
 from tillhouse.schema import FACT_SALES, STAGED_LINES
 from tillhouse.sources.charts import EXPORT_SCHEMA
+from tillhouse.sources.outputs import current_output
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table, read_warehouse
 
@@ -20,7 +21,7 @@ def test_ordered_metrics_come_in_order(spark, awkward_dir, query):
 def test_an_empty_warehouse_replaces_the_export_with_empty_lists(spark, awkward_dir, empty_dir, tmp_path):
     dashboard.export_dashboard(read_warehouse(spark, awkward_dir), str(tmp_path))
     assert dashboard.export_dashboard(read_warehouse(spark, empty_dir), str(tmp_path)).isEmpty()
-    exported = spark.read.json(f"{tmp_path}/dashboard", EXPORT_SCHEMA)
+    exported = spark.read.json(current_output(spark, f"{tmp_path}/dashboard"), EXPORT_SCHEMA)
     assert rows_of(exported) == [(name, [], []) for name in sorted(SERIES)]
 
 

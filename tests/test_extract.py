@@ -11,7 +11,8 @@ from tillhouse.plans import steps
 from tillhouse.plans.extract import extract, extract_order_files, extract_windows_1252, file_intake_report
 from tillhouse.schema import ORDER_COLUMNS, ORDER_FILES, ORDER_HEADERS, MissingColumnsError
 from tillhouse.sources.csv_files import SCAN_ORDER, scan_order_csv
-from tillhouse.sources.deliveries import LARGE_FILE_BYTES, read_deliveries, read_records
+from tillhouse.sources.deliveries import LARGE_FILE_BYTES, read_delivery_folder, read_records
+from tillhouse.sources.tables import read_output
 
 HEADER = ",".join(ORDER_HEADERS).encode()
 
@@ -70,11 +71,11 @@ def test_files_without_a_header_are_reported_and_output_is_replaced(spark, tmp_p
     extract(frame(spark, ORDER_FILES, deliveries(HEADER + b"\nold")), str(tmp_path))
     files = deliveries(HEADER.replace(b"Region", b"region") + b"\nO1", b"", HEADER + b"\nRen\xe9")
     assert rows_of(extract(frame(spark, ORDER_FILES, files), str(tmp_path)), "order_id") == [("René",)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/rejected_files")) == [
+    assert rows_of(read_output(spark, f"{tmp_path}/reports/rejected_files").drop("received_on")) == [
         (0, "0.csv", ["Region"]),
         (1, "1.csv", list(ORDER_HEADERS)),
     ]
-    written = "".join(path.read_text("utf-8") for path in sorted(tmp_path.glob("extracted/*.csv")))
+    written = "".join(path.read_text("utf-8") for path in sorted(tmp_path.glob("extracted/00000002/*.csv")))
     assert written.startswith("file_id,record_no,order_id,") and "2,1,René," in written
 
 
@@ -104,10 +105,10 @@ def test_intake_report(spark_at_scale, request, folder):
     assert_same_rows(file_intake_report(spark_at_scale, data_dir), expected)
 
 
-def test_a_folder_is_numbered_by_file_name(spark, tmp_path):
-    for name in ("b.csv", "a.csv", "notes.txt"):
+def test_only_the_csv_files_of_a_folder_are_deliveries(spark, tmp_path):
+    for name in ("B.CSV", "a.csv", "notes.txt"):
         (tmp_path / name).write_text(name)
-    assert rows_of(read_deliveries(spark, str(tmp_path)), "file_id", "content") == [(1, b"a.csv"), (2, b"b.csv")]
+    assert rows_of(read_delivery_folder(spark.read, str(tmp_path)), "content") == [(b"B.CSV",), (b"a.csv",)]
 
 
 def test_a_file_read_by_many_tasks_keeps_its_order(spark, tmp_path):

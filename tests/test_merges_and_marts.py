@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -7,6 +8,7 @@ from tillhouse.plans.load import working_copy
 from tillhouse.plans.marts import MONTHLY_SUMMARY, build_summary, export_order_mart, refresh_summary
 from tillhouse.plans.merges import corrected_orders, current_products, load_order_lines, merge_into
 from tillhouse.schema import DIM_PRODUCT, FACT_SALES, STAGED_LINES
+from tillhouse.sources.outputs import current_output
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table, read_warehouse
 
@@ -58,5 +60,6 @@ def test_a_refresh_rewrites_only_touched_months_and_counts_no_order_twice(spark,
 def test_the_mart_has_a_folder_per_year_and_replaces_the_old_ones(spark, small_dir, awkward_dir, tmp_path):
     export_order_mart(read_warehouse(spark, small_dir), str(tmp_path))
     export_order_mart(read_warehouse(spark, awkward_dir), str(tmp_path))
-    years = sorted(path.name.removeprefix("year=") for path in tmp_path.glob("order_mart/year=*"))
+    mart = Path(current_output(spark, f"{tmp_path}/order_mart"))
+    years = sorted(path.name.removeprefix("year=") for path in mart.glob("year=*"))
     assert years == ["2019", "2020", "2021", "__HIVE_DEFAULT_PARTITION__"]

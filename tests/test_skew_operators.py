@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.support import final_plan, rows_of
 from tillhouse.operators import ordered
 from tillhouse.operators.components import connected_components, shared_value_edges
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import unseen
 from tillhouse.operators.pairs import frequent_pairs
+from tillhouse.operators.sizing import fits_broadcast, spread_if_small
 
 
 @pytest.fixture
@@ -49,6 +50,12 @@ def test_a_small_batch_does_not_shuffle_the_stored_keys(spark):
     assert rows_of(new) == [(5_000_000,), (5_000_001,)]
 
 
+def test_only_small_inputs_are_spread(spark):
+    small, large = (spark.range(0, rows, numPartitions=1) for rows in (10**6, 10**12))
+    assert "Exchange" in final_plan(spread_if_small(small, "id"))
+    assert spread_if_small(large, "id") is large
+
+
 def test_slices_split_the_hot_key(skewed):
     sizes = skewed.groupBy("key", ordered._slices(skewed, ["key"], ["id"]).number).count()
     assert sizes.agg(F.max("count")).first()[0] < 30_000 / 8 * 1.6

@@ -3,13 +3,15 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import rows_of
 from tillhouse.runtime import concurrently, shared_folder, temporary_folder
 from tillhouse.schema import DIM_DATE, FACT_SALES
 from tillhouse.sources import files
+from tillhouse.sources.outputs import replace_output
 from tillhouse.sources.store import ConcurrentChangeError, TableStore
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_output, read_table, write_table
 
 
 @pytest.fixture
@@ -54,6 +56,20 @@ def test_the_slower_of_two_writers_publishes_nothing(spark, store):
     assert rows_of(store.tables()["numbers"]) == [(0,)]
 
 
+def test_an_output_is_replaced_only_by_a_finished_run_and_nothing_is_deleted(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("someone else's")
+    with pytest.raises(FileNotFoundError):
+        read_output(spark, str(tmp_path))
+    write_table(spark.range(1), str(tmp_path))
+    with pytest.raises(SparkRuntimeException):
+        replace_output(spark, str(tmp_path), spark.range(1).selectExpr("bigint(raise_error('lost'))").write.parquet)
+    assert rows_of(read_output(spark, str(tmp_path))) == [(0,)]
+
+    write_table(spark.range(5, 6), str(tmp_path))
+    assert rows_of(read_output(spark, str(tmp_path))) == [(5,)]
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_block(spark):
     with temporary_folder(spark, "test") as folder:
         assert folder.startswith(shared_folder(spark)) and Path(urlparse(folder).path).is_dir()

@@ -1,3 +1,5 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -9,7 +11,7 @@ from tillhouse.plans.dashboard import read_dashboard
 from tillhouse.plans.load_sql import offered, total_sales
 from tillhouse.schema import DIM_PRODUCT, FACT_SALES, ORDER_LINES, STAGED_LINES, WAREHOUSE
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_output, read_table
 from tillhouse.streaming import cleaning_sql, orders, orders_sql
 from tillhouse.streaming.cleaning import clean_stream, daily_counts
 from tillhouse.streaming.loading import keep_dashboard_current, load_landing_folder, stream_landing_folder_load
@@ -56,6 +58,25 @@ def test_a_new_stream_is_not_mistaken_for_a_repeat_of_an_old_one(spark, tmp_path
     assert rows_of(store.tables()[orders.CUSTOMER_VALUE], "customer_id", "order_count") == [("C1", 2)]
 
 
+def test_a_polling_stream_takes_up_files_until_it_is_stopped(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    store, lines = TableStore(spark, f"{tmp_path}/tables"), read_inbox(spark, f"{tmp_path}/inbox", STAGED_LINES)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(orders.track_customer_value, lines, store, f"{tmp_path}/checkpoint", poll_seconds=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for number in (1, 2):
+                write_rows(tmp_path / "arriving.parquet", STAGED_LINES, [line(number)])
+                (tmp_path / "arriving.parquet").rename(tmp_path / f"inbox/{number}.parquet")
+                query.processAllAvailable()
+                assert rows_of(store.tables()[orders.CUSTOMER_VALUE], "order_count") == [(number,)]
+        finally:
+            query.stop()
+    job.result()
+
+
 def test_cleaning_writes_no_line_twice(spark, awkward_dir, tmp_path):
     raw = read_rows(awkward_dir, ORDER_LINES)
     for number, batch in enumerate([raw[:100], raw[100:]]):
@@ -105,5 +126,5 @@ def test_a_bad_file_is_set_aside_and_a_repeated_batch_adds_nothing(spark, tmp_pa
     run()
     assert store.latest_version() == version
     assert rows_of(store.tables()["fact_sales"], "order_id", "sales") == [("O1", 1)]
-    [(name,)] = rows_of(spark.read.parquet(f"{tmp_path}/reports/rejected_files"), "file_name")
+    [(name,)] = rows_of(read_output(spark, f"{tmp_path}/reports/rejected_files/batch-0"), "file_path")
     assert name.endswith("/0.csv")

@@ -10,10 +10,11 @@ from tillhouse.catalog import find_queries
 from tillhouse.functions.text import LATIN_1
 from tillhouse.plans.daily import STAGES, SourceKind, run_daily
 from tillhouse.plans.dashboard import export_dashboard, refresh_dashboard
-from tillhouse.plans.maintenance import MAX_FOLDERS, compact
+from tillhouse.plans.maintenance import MAX_FOLDERS, adopt, compact
 from tillhouse.session import build_session
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.warehouse import open_warehouse
+from tillhouse.sources.tables import read_warehouse
+from tillhouse.sources.warehouse import is_database, open_warehouse
 from tillhouse.streaming.loading import load_landing_folder
 
 
@@ -25,8 +26,8 @@ def _daily(args: argparse.Namespace) -> None:
 
 def _landing(args: argparse.Namespace) -> None:
     """Load the CSV files that are new in a landing folder."""
-    store = TableStore(build_session(), args.warehouse)
-    load_landing_folder(args.source, store, args.work_dir, args.encoding, args.files_per_batch)
+    warehouse = open_warehouse(build_session(), args.warehouse)
+    load_landing_folder(args.source, warehouse, args.work_dir, args.encoding, args.files_per_batch, args.poll_seconds)
 
 
 def _dashboard(args: argparse.Namespace) -> None:
@@ -37,6 +38,16 @@ def _dashboard(args: argparse.Namespace) -> None:
         export_dashboard(open_warehouse(build_session(), args.warehouse).tables(), args.work_dir)
 
 
+def _adopt(args: argparse.Namespace) -> None:
+    """Start a warehouse from the tables of an existing one."""
+    spark = build_session()
+    if is_database(args.source):
+        tables = open_warehouse(spark, args.source).tables()
+    else:
+        tables = read_warehouse(spark, args.source)
+    adopt(tables, open_warehouse(spark, args.warehouse))
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Rewrite the tables that many loads have scattered."""
     for name in compact(TableStore(build_session(), args.warehouse), args.max_folders):
@@ -67,22 +78,26 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    daily, landing = command("daily", _daily), command("landing", _landing)
-    dashboard, compaction = command("dashboard", _dashboard), command("compact", _compact)
+    daily = command("daily", _daily)
+    landing = command("landing", _landing)
+    dashboard = command("dashboard", _dashboard)
+    adoption = command("adopt", _adopt)
+    compaction = command("compact", _compact)
     for job in (daily, landing):
         job.add_argument("--source", required=True, help="where the CSV files are")
         job.add_argument("--encoding", default=LATIN_1, help="latin-1 (default), windows-1252 or utf-8")
-    for job in (daily, dashboard):
+    for job in (daily, landing, dashboard, adoption):
         job.add_argument("--warehouse", required=True, help="a folder or a jdbc: address")
-    for job in (landing, compaction):
-        job.add_argument("--warehouse", required=True, help="a folder")
     for job in (daily, landing, dashboard):
         job.add_argument("--work-dir", required=True, help="where the job keeps its outputs and reports")
 
     daily.add_argument("--kind", choices=[kind.value for kind in SourceKind], default=SourceKind.DELIVERIES.value)
     daily.add_argument("--stage", choices=STAGES, action="append", help="run only this stage; may be repeated")
     landing.add_argument("--files-per-batch", type=int)
+    landing.add_argument("--poll-seconds", type=int, help="keep watching, instead of stopping once caught up")
     dashboard.add_argument("--incremental", action="store_true", help="sum only new facts (folders only)")
+    adoption.add_argument("--source", required=True, help="a data folder or a jdbc: address")
+    compaction.add_argument("--warehouse", required=True, help="a folder")
     compaction.add_argument("--max-folders", type=int, default=MAX_FOLDERS)
 
     query = command("query", _query)

@@ -13,14 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import number_rows
-from tillhouse.runtime import concurrently, materialize
+from tillhouse.runtime import concurrently, materialize, shuffle_partitions
 from tillhouse.schema import MISSING_TEXT, STAGED_LINES
 from tillhouse.sources.tables import read_table
 
@@ -28,6 +28,7 @@ FIRST_UNSEEN_DAY = date(2024, 7, 1)
 SUGGESTIONS = 5
 # The taste of all customers weighs as much as this many own products.
 PRIOR_PRODUCTS = 10.0
+BLOCK_PLACES = 1000
 
 
 def _catalogue(purchases: DataFrame) -> DataFrame:
@@ -45,16 +46,38 @@ def _catalogue(purchases: DataFrame) -> DataFrame:
 
 
 def _ranking(catalogue: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The catalogue with each product's ``place`` by buyers, overall or ``within`` a group."""
     most_bought_first = catalogue.withColumn("rarity", -F.col("buyers"))
     return materialize(number_rows(most_bought_first, within, ["rarity", "product_id"], "place"))
 
 
+def _ranking_by_kind(catalogue: DataFrame) -> DataFrame:
+    kinds = materialize(catalogue.groupBy("sub_category").agg(F.sum("buyers").alias("kind_buyers")))
+    return _ranking(lookup(catalogue, kinds, ["sub_category"], spread_by="product_id"), ["sub_category"])
+
+
 def _candidates(owned: DataFrame, ranking: DataFrame, within: Sequence[str], k: int) -> DataFrame:
-    """For each customer and ranking that they own ``count`` products of, its first ``count + k`` products."""
-    places = owned.groupBy("customer_id", *within).count().selectExpr("*", f"explode(sequence(1, count + {k})) AS place")
+    """For each customer and ranking that they own ``count`` products of, its first ``count + k`` products.
+
+    The places are dealt out in blocks, so no task lists all those of a customer who owns very much.
+    """
+    blocks = materialize(
+        owned.groupBy("customer_id", *within)
+        .count()
+        .selectExpr("*", f"explode(sequence(1, count + {k}, {BLOCK_PLACES})) AS place")
+    )
+    places = blocks.repartition(shuffle_partitions(owned.sparkSession), "customer_id", *within, "place").withColumn(
+        "place", F.expr(f"explode(sequence(place, least(place + {BLOCK_PLACES - 1}, count + {k})))")
+    )
     return lookup(places, ranking, [*within, "place"], spread_by="customer_id")
 
 
+def _best(candidates: DataFrame, k: int) -> DataFrame:
+    """Spark applies the limit before the window's shuffle too, so each task sends ``k`` rows per customer."""
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return candidates.withColumn("rank_no", F.row_number().over(best_first)).where(F.col("rank_no") <= k)
+
+
 def recommend(lines: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """For each customer of ``lines``, the ``k`` best products of ``lines`` that they haven't bought."""
     purchases = materialize(
@@ -62,30 +85,25 @@ def recommend(lines: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
         .groupBy("customer_id", "product_id")
         .agg(F.max("sub_category").alias("sub_category"))
     )
-    catalogue = materialize(_catalogue(purchases))
-    overall, by_kind, all_purchases = concurrently(
-        lines.sparkSession,
-        [partial(_ranking, catalogue, []), partial(_ranking, catalogue, ["sub_category"]), purchases.count],
-    )
-    owned = purchases.drop("sub_category")
-    owned_kinds = lookup(owned, catalogue, ["product_id"], spread_by="customer_id")
-    kind_buyers = catalogue.groupBy("sub_category").agg(F.sum("buyers").alias("kind_buyers"))
+    catalogue, owned = materialize(_catalogue(purchases)), purchases.drop("sub_category")
+    prior = f"{PRIOR_PRODUCTS}D / {max(purchases.count(), 1)}"
 
-    prior = f"{PRIOR_PRODUCTS}D / {max(all_purchases, 1)}"
-    popular = _candidates(owned, overall, [], k).selectExpr("customer_id", "product_id", f"buyers * ({prior}) AS score")
-    to_taste = _candidates(
-        owned_kinds, materialize(lookup(by_kind, kind_buyers, ["sub_category"], spread_by="product_id")), ["sub_category"], k
-    ).selectExpr("customer_id", "product_id", f"buyers * ({prior} + count / kind_buyers) AS score")
+    def popular() -> DataFrame:
+        found = _candidates(owned, _ranking(catalogue, []), [], k)
+        return found.selectExpr("customer_id", "product_id", f"buyers * ({prior}) AS score")
 
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        popular.unionByName(to_taste)
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"))
+    def to_taste() -> DataFrame:
+        owned_kinds = lookup(owned, catalogue, ["product_id"], spread_by="customer_id")
+        found = _candidates(owned_kinds, _ranking_by_kind(catalogue), ["sub_category"], k)
+        return found.selectExpr("customer_id", "product_id", f"buyers * ({prior} + count / kind_buyers) AS score")
+
+    scored = (
+        union_all(concurrently(lines.sparkSession, [popular, to_taste]))
         .join(owned, ["customer_id", "product_id"], "left_anti")
-        .select("customer_id", F.row_number().over(best_first).alias("rank_no"), "product_id")
-        .where(F.col("rank_no") <= k)
     )
+    # A product can come from both rankings, so the best 2k candidates hold the best k products.
+    distinct = _best(scored, 2 * k).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    return _best(distinct, k).select("customer_id", "rank_no", "product_id")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, before: date = FIRST_UNSEEN_DAY) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import identifier
 from tillhouse.operators.frequent import frequent_values
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.runtime import shuffle_partitions
 
 # Keys with at least this share of the rows are salted. Milder skew is left to adaptive execution.
@@ -18,12 +19,6 @@ HOT_SHARE = 0.002
 SALTS_PER_PARTITION = 32
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold. Runs no job."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import identifier
-from tillhouse.operators.joins import fits_broadcast
+from tillhouse.operators.sizing import fits_broadcast
 
 LINE_ORDER = ("line_id",)
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import null_if_missing
 from tillhouse.operators.cleaning import clean_lines, order_date_report, region_report, rejected_lines
 from tillhouse.operators.keyed import LINE_ORDER, unseen
+from tillhouse.operators.sizing import spread_if_small
 from tillhouse.runtime import concurrently, scratch_folder
 from tillhouse.schema import ORDER_LINES
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import read_table, write_table
+from tillhouse.sources.tables import read_output, read_table, write_table
 
 STAGING = "staging"
 QUARANTINE = "quarantine"
@@ -25,7 +26,7 @@ def clean(raw: DataFrame, work_dir: str, origin: Sequence[str] = LINE_ORDER) ->
 
     ``origin`` names the columns by which a report points to a line.
     """
-    lines = clean_lines(raw)
+    lines = clean_lines(spread_if_small(raw, origin[-1]))
     reports = {"invalid_order_dates": order_date_report(raw, origin), "invalid_regions": region_report(raw, origin)}
     concurrently(
         raw.sparkSession,
@@ -36,7 +37,7 @@ def clean(raw: DataFrame, work_dir: str, origin: Sequence[str] = LINE_ORDER) ->
 
 def read_staging(spark: SparkSession, work_dir: str) -> DataFrame:
     """The lines that ``clean`` last staged under ``work_dir``."""
-    return spark.read.parquet(f"{work_dir}/{STAGING}")
+    return read_output(spark, f"{work_dir}/{STAGING}")
 
 
 def quarantine(raw: DataFrame, store: TableStore, origin: Sequence[str] = LINE_ORDER) -> DataFrame:

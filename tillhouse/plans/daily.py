@@ -12,12 +12,12 @@ from tillhouse.functions.text import LATIN_1
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.clean import clean, read_staging
 from tillhouse.plans.dashboard import export_dashboard
-from tillhouse.plans.extract import FILE_ORDER, extract, extract_bulk, read_extracted
+from tillhouse.plans.extract import ARCHIVE_ORDER, FOLDER_ORDER, extract, extract_bulk, read_extracted
 from tillhouse.plans.load import load_atomically, working_copy
 from tillhouse.runtime import scratch_folder
 from tillhouse.schema import FACT_SALES, ORDER_FILES, ORDER_LINES
 from tillhouse.sources.csv_files import SCAN_ORDER
-from tillhouse.sources.deliveries import read_deliveries
+from tillhouse.sources.deliveries import read_delivery_folder
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table, table_path
 from tillhouse.sources.warehouse import open_warehouse
@@ -30,8 +30,10 @@ STAGES = ("extract", "clean", "load")
 class SourceKind(Enum):
     """What the daily job may assume about its CSV files."""
 
-    # Files of any layouts, each small enough for a task's memory: a folder, or a Parquet table of files.
+    # Files of any layouts, each small enough for a task's memory, in the order of their names.
     DELIVERIES = "deliveries"
+    # The same as rows of a Parquet table, in the order of their ids.
+    ARCHIVE = "archive"
     # Files of one layout and any size, each streamed by one task.
     BULK = "bulk"
     # The same without line breaks inside fields, so that many tasks share each file.
@@ -55,12 +57,14 @@ def run_daily(
     unknown = set(stages) - set(STAGES)
     if unknown:
         raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
-    origin = FILE_ORDER if kind is SourceKind.DELIVERIES else SCAN_ORDER
+    origin = {SourceKind.DELIVERIES: FOLDER_ORDER, SourceKind.ARCHIVE: ARCHIVE_ORDER}.get(kind, SCAN_ORDER)
 
     if "extract" in stages:
         log.info("extracting %s", source)
         if kind is SourceKind.DELIVERIES:
-            extract(read_deliveries(spark, source), work_dir, encoding)
+            extract(read_delivery_folder(spark.read, source), work_dir, encoding)
+        elif kind is SourceKind.ARCHIVE:
+            extract(spark.read.schema(ORDER_FILES.ddl).parquet(source), work_dir, encoding)
         else:
             extract_bulk(spark, source, work_dir, encoding, quoted_line_breaks=kind is SourceKind.BULK)
     if "clean" in stages:
@@ -87,7 +91,8 @@ def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job from the delivered files into a copy of the warehouse; return the orders it adds."""
     store = working_copy(spark, data_dir)
     before = store.tables()
-    run_daily(spark, table_path(data_dir, ORDER_FILES), scratch_folder(spark, "daily"), store.location)
+    archive = table_path(data_dir, ORDER_FILES)
+    run_daily(spark, archive, scratch_folder(spark, "daily"), store.location, kind=SourceKind.ARCHIVE)
     after = store.tables()
     return describe_orders(after.since(before)[FACT_SALES.name], after)
 

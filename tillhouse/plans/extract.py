@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import LATIN_1, WINDOWS_1252
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import spread_if_small
 from tillhouse.runtime import cached, materialize, scratch_folder
 from tillhouse.schema import ORDER_COLUMNS, ORDER_FILES, Table
 from tillhouse.sources.csv_files import SCAN_ORDER, read_csv, scan_order_csv, write_csv
@@ -18,29 +19,31 @@ from tillhouse.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
-FILE_ORDER = ("file_id", "record_no")
+# The source order of records from a table of deliveries, and from a folder of them.
+ARCHIVE_ORDER = ("file_id", "record_no")
+FOLDER_ORDER = ("file_path", "record_no")
 EXTRACTED = "extracted"
 
 
 def admit_files(files: DataFrame, report_path: str, encoding: str = LATIN_1) -> DataFrame:
     """Report the deliveries that lack a required header, and return the records of all others."""
-    headers = inspect_files(files, encoding).selectExpr(
-        "file_id", "file_name", "missing_headers", "fields", "length(content) AS bytes"
-    )
+    labels = [name for name in files.columns if name != "content"]
+    headers = inspect_files(files, encoding).selectExpr(*labels, "missing_headers", "fields", "length(content) AS bytes")
     is_rejected = "size(missing_headers) > 0"
     with cached(headers):
         write_table(headers.where(is_rejected).drop("fields", "bytes"), report_path)
         rejected, fields, size = headers.selectExpr(f"count_if({is_rejected})", "max(fields)", "max(bytes)").first()
     if rejected:
         log.warning("%d files lack a required header and were set aside, see %s", rejected, report_path)
-    return read_records(files, encoding, most_fields=max(fields or 0, len(ORDER_COLUMNS)), most_bytes=size or 0)
+    spread = spread_if_small(files, labels[0])
+    return read_records(spread, encoding, most_fields=max(fields or 0, len(ORDER_COLUMNS)), most_bytes=size or 0)
 
 
 def extract(files: DataFrame, work_dir: str, encoding: str = LATIN_1) -> DataFrame:
     """Replace ``extracted`` and ``reports/rejected_files`` under ``work_dir``; return the records as written."""
     records = admit_files(files, f"{work_dir}/reports/rejected_files", encoding)
     write_csv(records, f"{work_dir}/{EXTRACTED}")
-    return read_extracted(files.sparkSession, work_dir)
+    return read_extracted(files.sparkSession, work_dir, (files.columns[0], "record_no"))
 
 
 def extract_bulk(
@@ -51,7 +54,7 @@ def extract_bulk(
     return read_extracted(spark, work_dir, SCAN_ORDER)
 
 
-def read_extracted(spark: SparkSession, work_dir: str, origin: Sequence[str] = FILE_ORDER) -> DataFrame:
+def read_extracted(spark: SparkSession, work_dir: str, origin: Sequence[str]) -> DataFrame:
     """The records last extracted under ``work_dir``, whose source order is in the columns ``origin``."""
     return read_csv(spark, f"{work_dir}/{EXTRACTED}", Table(EXTRACTED, (*origin, *ORDER_COLUMNS), raw=True).ddl)
 

@@ -1,16 +1,31 @@
-"""Upkeep of a Parquet warehouse."""
+"""Moving and tidying a warehouse."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tillhouse.runtime import concurrently
-from tillhouse.schema import WAREHOUSE
+from tillhouse.schema import DIMENSIONS, FACTS, WAREHOUSE
 from tillhouse.sources.store import TableStore
+from tillhouse.sources.warehouse import TransactionalWarehouse
 
 MAX_FOLDERS = 64
 
 
+def adopt(tables: Mapping[str, DataFrame], warehouse: TransactionalWarehouse) -> None:
+    """Start an empty warehouse from the eight tables of an existing one, in one commit."""
+    with warehouse.transaction() as change:
+        change.create(WAREHOUSE)
+        filled = [name for name, rows in change.tables().items() if not rows.isEmpty()]
+        if filled:
+            raise ValueError(f"the warehouse already holds rows in {', '.join(filled)}")
+        for tier in (DIMENSIONS, FACTS):
+            concurrently(warehouse.spark, (partial(change.append, table.name, tables[table.name]) for table in tier))
+
+
 def compact(store: TableStore, max_folders: int = MAX_FOLDERS) -> list[str]:
     """Rewrite the warehouse tables that many loads have scattered, and return their names.
 

@@ -104,18 +104,20 @@ def attribute_history(lines: DataFrame, key: str, attributes: Sequence[str]) ->
     Lines with a null key or attribute say nothing and are skipped.
     """
     known = lines.select(key, *attributes, "line_id", "received_on").dropna(subset=[key, *attributes])
-    # A line that opens a version also closes the one before, so it is counted towards both. That finds
-    # each version's end without a window over all versions of a key.
-    return (
+    versions = (
         number_runs(known, [key], LINE_ORDER, attributes, "run_no")
-        .selectExpr("*", "explode(if(opens_run AND run_no > 1, array(false, true), array(false))) AS closes")
-        .groupBy(key, F.expr("int(run_no) - int(closes) AS version_no"))
+        .groupBy(key, F.expr("int(run_no) AS version_no"), *attributes)
+        .agg(F.expr("max(received_on) FILTER (WHERE opens_run) AS valid_from"), F.count("*").alias("line_count"))
+    )
+    # A version also hands its first day to the one before. That needs no window over all versions of a key.
+    return (
+        versions.selectExpr("*", "explode(if(version_no > 1, array(0, 1), array(0))) AS back")
+        .groupBy(key, F.expr("version_no - back AS version_no"))
         .agg(
-            *(F.expr(f"max({name}) FILTER (WHERE opens_run AND NOT closes) AS {name}") for name in attributes),
-            F.expr("max(received_on) FILTER (WHERE opens_run AND NOT closes) AS valid_from"),
-            F.expr("max(received_on) FILTER (WHERE closes) AS valid_to"),
-            F.expr("NOT bool_or(closes) AS is_current"),
-            F.expr("count_if(NOT closes) AS line_count"),
+            *(F.expr(f"min_by({name}, back) AS {name}") for name in (*attributes, "valid_from")),
+            F.expr("max(valid_from) FILTER (WHERE back = 1) AS valid_to"),
+            F.expr("max(back) = 0 AS is_current"),
+            F.expr("min_by(line_count, back) AS line_count"),
         )
     )
 
@@ -141,4 +143,4 @@ def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a customer's name or segment as a dated version, as written to the history table."""
     history = attribute_history(read_table(spark, data_dir, STAGED_LINES), "customer_id", TRACKED_ATTRIBUTES)
-    return write_table(history, f"{scratch_folder(spark, 'history')}/customer_history")
+    return write_table(history, scratch_folder(spark, "history"))

@@ -39,8 +39,7 @@ _HEADER_OF = {column: header for header, column in ORDER_HEADERS.items()}
 
 def csv_scan(spark: SparkSession, data_dir: str, encoding: str = LATIN_1) -> DataFrame:
     """The records of the delivered files as text, straight from their bytes."""
-    files = read_table(spark, data_dir, ORDER_FILES)
-    return admit_files(files, f"{scratch_folder(spark, 'scan')}/rejected_files", encoding)
+    return admit_files(read_table(spark, data_dir, ORDER_FILES), scratch_folder(spark, "rejected"), encoding)
 
 
 def csv_scan_cp1252(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +49,8 @@ def csv_scan_cp1252(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records rewritten as UTF-8 under their original headers, and scanned from there."""
-    path = f"{scratch_folder(spark, 'transcode')}/orders"
-    write_csv(cleaning.project_columns(csv_scan(spark, data_dir), _HEADER_OF), path)
-    return scan_order_csv(spark, path, UTF_8, line_end="\n").select(*ORDER_COLUMNS)
+    folder = write_csv(cleaning.project_columns(csv_scan(spark, data_dir), _HEADER_OF), scratch_folder(spark, "csv"))
+    return scan_order_csv(spark, folder, UTF_8, line_end="\n").select(*ORDER_COLUMNS)
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +102,7 @@ def derive_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records, cleaned, as they come back from a staging table with their types intact."""
-    return write_table(cleaning.clean_lines(csv_scan(spark, data_dir)), f"{scratch_folder(spark, 'stage')}/staging")
+    return write_table(cleaning.clean_lines(csv_scan(spark, data_dir)), scratch_folder(spark, "staging"))
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.text import LATIN_1, finish_decoding, spark_charset
 from tillhouse.operators.cleaning import normalize_nulls, project_columns
 from tillhouse.schema import ORDER_COLUMNS, ORDER_HEADERS
+from tillhouse.sources.outputs import current_output, replace_output
 
 # The columns by which scanned lines sort into the order they had in their files.
 SCAN_ORDER = ("file_path", "block_start", "scan_position")
@@ -19,6 +20,8 @@ RECORDS_PER_FILE = 1_000_000
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Left unset, the reader's escape for escapes is NUL, which it then drops from quoted fields.
 READ_OPTIONS = _DIALECT | {"charToEscapeQuoteEscaping": "\uffff"}
+# Naming the line end keeps a CRLF inside a field as it was when the files are read back.
+_WRITTEN = {"header": "true", "encoding": "UTF-8", "lineSep": "\n"}
 
 
 def scan_order_csv(
@@ -53,15 +56,13 @@ def scan_order_csv(
     return normalize_nulls(lines.withColumns({name: finish_decoding(name, encoding) for name in ORDER_COLUMNS}))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write UTF-8 CSV with a header in place of earlier output."""
-    rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
-        path, mode="overwrite", encoding="UTF-8", lineSep="\n", header=True, **_DIALECT
-    )
+def write_csv(rows: DataFrame, location: str) -> str:
+    """Replace a job's output by ``rows`` as UTF-8 CSV with a header, and return the folder of the files."""
+    writer = rows.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **_WRITTEN, **_DIALECT)
+    return replace_output(rows.sparkSession, location, writer.csv)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read what ``write_csv`` wrote. Naming the line end keeps a CRLF inside a field as it was."""
-    return spark.read.csv(
-        path, schema, encoding="UTF-8", lineSep="\n", multiLine=True, header=True, mode="FAILFAST", **READ_OPTIONS
-    )
+def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The rows that ``write_csv`` last wrote."""
+    reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_WRITTEN, **READ_OPTIONS)
+    return reader.csv(current_output(spark, location), schema)

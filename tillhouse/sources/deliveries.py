@@ -1,28 +1,29 @@
 """Delivered CSV files, one per row, each with a column layout of its own.
 
 Spark's file reader applies one layout to all files. Here every file's header decides where its order
-columns are, and ``from_csv`` reads the fields by position. A delivery has a ``file_id`` that sorts in
-order of arrival, a ``file_name`` and its bytes as ``content``. For single files too large for one
-cell, see ``csv_files.scan_order_csv``.
+columns are, and ``from_csv`` reads the fields by position. A delivery's first column identifies it and
+sorts in source order, and ``content`` holds its bytes. For files too large for one cell, see
+``csv_files.scan_order_csv``.
 """
 
 from __future__ import annotations
 
 import codecs
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.quoting import literal
 from tillhouse.functions.text import LATIN_1, finish_decoding, spark_charset
-from tillhouse.operators.ordered import number_rows
 from tillhouse.runtime import shuffle_partitions
-from tillhouse.schema import MISSING_MARKERS, ORDER_COLUMNS, ORDER_FILES, ORDER_HEADERS
+from tillhouse.schema import MISSING_MARKERS, ORDER_COLUMNS, ORDER_HEADERS
 from tillhouse.sources.csv_files import READ_OPTIONS
 
-FILE_PATTERN = "*.csv"
+FILE_PATTERN = "*.{csv,CSV}"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Once a file is larger than this, records are dealt out to all tasks before their fields are read.
-LARGE_FILE_BYTES = 32 * 1024 * 1024
+LARGE_FILE_BYTES = 16 * 1024 * 1024
 
 # A field is an optional quoted part, which may span lines, and what follows up to the next separator.
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -34,13 +35,10 @@ _BYTE_ORDER_MARK = literal(codecs.BOM_UTF8.decode())
 _REQUIRED = f"array({', '.join(map(literal, ORDER_HEADERS))})"
 
 
-def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """The deliveries in a ``.parquet`` table, or the CSV files of a folder numbered in order of name."""
-    if source.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(ORDER_FILES.ddl).parquet(source)
-    files = spark.read.format("binaryFile").load(source, pathGlobFilter=FILE_PATTERN)
-    numbered = number_rows(files.select("path"), [], ["path"], "file_id")
-    return files.join(numbered, "path").selectExpr("file_id", "path AS file_name", "content")
+def read_delivery_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The CSV files of a folder as deliveries, identified and ordered by their ``file_path``."""
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", FILE_PATTERN).load(folder)
+    return files.selectExpr("path AS file_path", "content")
 
 
 def _with_header(files: DataFrame, encoding: str) -> DataFrame:
@@ -73,16 +71,17 @@ def read_records(files: DataFrame, encoding: str, most_fields: int, most_bytes:
     ``record_no`` counts a file's data records from 1. Missing markers and the fields that a short
     record lacks are null. ``most_fields`` and ``most_bytes`` describe the widest and the largest file.
     """
+    file_key = files.columns[0]
     records = (
         _with_header(files, encoding)
         .selectExpr(
-            "file_id",
+            file_key,
             "size(header) AS fields",
             f"transform({_REQUIRED}, name -> int(array_position(header, name)) - 1) AS positions",
             "if(size(missing_headers) = 0, text, '') AS text",
         )
         .selectExpr(
-            "file_id",
+            file_key,
             "fields",
             "positions",
             f"posexplode(regexp_extract_all(text, {_RECORDS}, 0)) AS (record_no, record)",
@@ -90,7 +89,7 @@ def read_records(files: DataFrame, encoding: str, most_fields: int, most_bytes:
         .where("record_no > 0")
     )
     if most_bytes > LARGE_FILE_BYTES:
-        records = records.repartition(shuffle_partitions(files.sparkSession), "file_id", "record_no")
+        records = records.repartition(shuffle_partitions(files.sparkSession), file_key, "record_no")
 
     schema = ", ".join(f"field_{index} string" for index in range(most_fields))
     # Records of narrower files are padded to the schema's width, which keeps them off the slow error path.
@@ -103,7 +102,7 @@ def read_records(files: DataFrame, encoding: str, most_fields: int, most_bytes:
         .withColumn("texts", F.expr("array(parsed.*)"))
         .withColumn("in_order", in_order)
         .selectExpr(
-            "file_id",
+            file_key,
             "bigint(record_no) AS record_no",
             *(f"get(in_order, {index}) AS {name}" for index, name in enumerate(ORDER_COLUMNS)),
         )

@@ -21,9 +21,9 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def list_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last path component of everything that matches a glob pattern."""
-    system, path = _resolve(spark, pattern)
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern. A folder that doesn't exist has none."""
+    system, path = _resolve(spark, f"{folder}/{pattern}")
     return [status.getPath().getName() for status in system.globStatus(path) or ()]
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import WAREHOUSE, Table, require_columns
 from tillhouse.sources import files
+from tillhouse.sources.outputs import current_output, replace_output
 from tillhouse.sources.store import TableStore
 
 
@@ -46,8 +48,13 @@ def read_warehouse(
     return {table.name: read_table(spark, data_dir, table) for table in tables}
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` in place of a job's earlier output and return them as written."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_table(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
+    """Replace a job's Parquet output by ``rows`` and return them as written."""
+    folder = replace_output(rows.sparkSession, location, partial(rows.write.parquet, partitionBy=partition_by))
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return written.select(*rows.columns) if partition_by else written
+
+
+def read_output(spark: SparkSession, location: str) -> DataFrame:
+    """The rows that ``write_table`` last wrote."""
+    return spark.read.parquet(current_output(spark, location))

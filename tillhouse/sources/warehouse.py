@@ -31,12 +31,20 @@ class Warehouse(Protocol):
 
 
 class TransactionalWarehouse(Warehouse, Protocol):
+    """A ``TableStore`` or a ``DatabaseWarehouse``."""
+
+    spark: SparkSession
+
     def transaction(self) -> AbstractContextManager[Warehouse]:
         """A warehouse whose changes become visible together when the block ends."""
 
 
+def is_database(location: str) -> bool:
+    return location.startswith("jdbc:")
+
+
 def open_warehouse(spark: SparkSession, location: str) -> TransactionalWarehouse:
     """The warehouse in a folder, or at a ``jdbc:`` address with the credentials from the environment."""
-    if location.startswith("jdbc:"):
+    if is_database(location):
         return DatabaseWarehouse(spark, location, os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE))
     return TableStore(spark, location)

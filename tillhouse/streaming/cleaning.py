@@ -13,10 +13,10 @@ from tillhouse.runtime import concurrently, scratch_folder
 from tillhouse.schema import ORDER_LINES
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.replay import PARTS, replay
-from tillhouse.streaming.runner import catch_up
+from tillhouse.streaming.runner import run_stream
 
 
-def clean_stream(raw: DataFrame, work_dir: str) -> None:
+def clean_stream(raw: DataFrame, work_dir: str, poll_seconds: int | None = None) -> None:
     """Append each line of a stream either to ``staging`` or to ``quarantine`` under ``work_dir``.
 
     Each table has a query of its own. Spark's file sink logs what it has committed, so a restart
@@ -26,7 +26,7 @@ def clean_stream(raw: DataFrame, work_dir: str) -> None:
 
     def append(name: str) -> None:
         writer = outputs[name].writeStream.format("parquet").option("path", f"{work_dir}/{name}")
-        catch_up(writer, f"{work_dir}/checkpoints/{name}")
+        run_stream(writer, f"{work_dir}/checkpoints/{name}", poll_seconds)
 
     concurrently(raw.sparkSession, (partial(append, name) for name in outputs))
 

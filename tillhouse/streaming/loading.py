@@ -9,52 +9,58 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.text import LATIN_1
 from tillhouse.operators.cleaning import clean_lines
 from tillhouse.plans.dashboard import read_dashboard, refresh_dashboard
-from tillhouse.plans.extract import FILE_ORDER, admit_files
+from tillhouse.plans.extract import FOLDER_ORDER, admit_files
 from tillhouse.plans.load import load_atomically, table_totals, working_copy
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import cached, materialize, scratch_folder, temporary_folder
 from tillhouse.schema import ORDER_FILES, STAGED_LINES, WAREHOUSE
-from tillhouse.sources.deliveries import FILE_PATTERN
+from tillhouse.sources.deliveries import read_delivery_folder
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import read_table, write_table
+from tillhouse.sources.tables import read_table
+from tillhouse.sources.warehouse import TransactionalWarehouse
 from tillhouse.streaming.replay import PARTS, in_parts, land_files, replay
-from tillhouse.streaming.runner import catch_up
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from tillhouse.streaming.runner import run_stream
 
 
 def load_landing_folder(
-    landing: str, store: TableStore, work_dir: str, encoding: str = LATIN_1, files_per_batch: int | None = None
+    landing: str,
+    warehouse: TransactionalWarehouse,
+    work_dir: str,
+    encoding: str = LATIN_1,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> None:
     """Extract, clean and load each CSV file that is new in ``landing``, one atomic load per batch.
 
-    Within a batch, source order is the order of the file names. With ``files_per_batch``, older files
-    go into earlier batches. Files that lack a header are listed per batch in ``reports/rejected_files``
-    under ``work_dir``. A batch that is repeated after a crash finds its keys stored and adds nothing.
+    Files must appear there whole, by a rename. Within a batch, source order is the order of their names;
+    with ``files_per_batch``, older files go into earlier batches. Files that lack a header are listed per
+    batch under ``reports/rejected_files``. A batch that is repeated after a crash adds nothing.
     """
 
     def load(files: DataFrame, batch_id: int) -> None:
-        records = admit_files(files, f"{work_dir}/reports/rejected_files/batch={batch_id}", encoding)
-        load_atomically(write_table(clean_lines(records), f"{work_dir}/staging"), store, FILE_ORDER)
+        records = admit_files(files, f"{work_dir}/reports/rejected_files/batch-{batch_id}", encoding)
+        with temporary_folder(warehouse.spark, "batch") as scratch:
+            load_atomically(materialize(clean_lines(records), scratch), warehouse, FOLDER_ORDER)
 
-    store.create(WAREHOUSE)
-    reader = store.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", FILE_PATTERN)
+    warehouse.create(WAREHOUSE)
+    reader = warehouse.spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    deliveries = reader.load(landing).selectExpr("path AS file_id", "path AS file_name", "content")
-    catch_up(deliveries.writeStream.foreachBatch(load), f"{work_dir}/checkpoint")
+    deliveries = read_delivery_folder(reader, landing)
+    run_stream(deliveries.writeStream.foreachBatch(load), f"{work_dir}/checkpoint", poll_seconds)
 
 
-def keep_dashboard_current(lines: DataFrame, store: TableStore, work_dir: str) -> None:
+def keep_dashboard_current(lines: DataFrame, store: TableStore, work_dir: str, poll_seconds: int | None = None) -> None:
     """Load each batch of a stream of staged lines, and replace the dashboard export after it.
 
     Both steps work out from the store what is left to do, so a repeated batch counts nothing twice.
     """
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
-        load_atomically(batch, store)
+        with cached(batch):
+            load_atomically(batch, store)
         refresh_dashboard(store, work_dir)
 
-    catch_up(lines.writeStream.foreachBatch(refresh), f"{work_dir}/checkpoint")
+    run_stream(lines.writeStream.foreachBatch(refresh), f"{work_dir}/checkpoint", poll_seconds)
 
 
 def stream_landing_folder_load(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:

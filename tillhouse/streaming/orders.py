@@ -16,7 +16,7 @@ from tillhouse.schema import DIM_PRODUCT, FACT_SALES, MISSING_TEXT, STAGED_LINES
 from tillhouse.sources.store import TableStore, Transaction
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.replay import PARTS, replay
-from tillhouse.streaming.runner import commit_each_batch
+from tillhouse.streaming.runner import committing_batches, run_stream
 
 NEW_ORDERS = Table("new_orders", ("order_id", "line_id", *FACT_SALES.attributes))
 CUSTOMER_VALUE = "customer_value"
@@ -40,13 +40,15 @@ def _with_stored(rows: DataFrame, change: Transaction, name: str) -> DataFrame:
     return rows if stored is None else rows.unionByName(stored)
 
 
-def pass_new_orders(lines: DataFrame, store: TableStore, checkpoint: str, sales: DataFrame) -> None:
+def pass_new_orders(
+    lines: DataFrame, store: TableStore, checkpoint: str, sales: DataFrame, poll_seconds: int | None = None
+) -> None:
     """Append each order that ``sales`` lacks to ``new_orders`` once, at its first line."""
     orders = keyed_lines(lines).select(*NEW_ORDERS.columns)
-    commit_each_batch(orders, store, checkpoint, partial(_append_new_orders, known=sales))
+    run_stream(committing_batches(orders, store, partial(_append_new_orders, known=sales)), checkpoint, poll_seconds)
 
 
-def track_customer_value(lines: DataFrame, store: TableStore, checkpoint: str) -> None:
+def track_customer_value(lines: DataFrame, store: TableStore, checkpoint: str, poll_seconds: int | None = None) -> None:
     """Keep one current row per customer in ``customer_value``, counting each order at its first line."""
 
     def apply(batch: DataFrame, change: Transaction) -> None:
@@ -70,13 +72,14 @@ def track_customer_value(lines: DataFrame, store: TableStore, checkpoint: str) -
             ),
         )
 
-    commit_each_batch(keyed_lines(lines).select(*NEW_ORDERS.columns), store, checkpoint, apply)
+    orders = keyed_lines(lines).select(*NEW_ORDERS.columns)
+    run_stream(committing_batches(orders, store, apply), checkpoint, poll_seconds)
 
 
 def track_category_windows(
-    lines: DataFrame, store: TableStore, checkpoint: str, products: DataFrame, weeks: int = WINDOW_WEEKS
+    lines: DataFrame, store: TableStore, checkpoint: str, products: DataFrame, poll_seconds: int | None = None
 ) -> None:
-    """Keep sales per category in ``category_windows``, for windows of ``weeks`` that start each Monday.
+    """Keep sales per category in ``category_windows``, for windows of ``WINDOW_WEEKS`` that start each Monday.
 
     Every line counts, however late. A batch is summed per product and week before it meets the
     products, and per category and week before it is spread over the windows.
@@ -86,6 +89,7 @@ def track_category_windows(
         money_sum("total_sales").alias("total_sales"),
         F.sum("total_quantity").alias("total_quantity"),
     ]
+    window_starts = F.array(*(F.date_sub("monday", 7 * weeks) for weeks in range(WINDOW_WEEKS)))
 
     def apply(batch: DataFrame, change: Transaction) -> None:
         additions = (
@@ -95,7 +99,7 @@ def track_category_windows(
             .fillna({"category": MISSING_TEXT})
             .groupBy("category", "monday")
             .agg(*totals)
-            .withColumn("window_start", F.explode(F.array(*(F.date_sub("monday", 7 * n) for n in range(weeks)))))
+            .withColumn("window_start", F.explode(window_starts))
             .drop("monday")
         )
         windows = _with_stored(additions, change, CATEGORY_WINDOWS).groupBy("window_start", "category")
@@ -108,7 +112,7 @@ def track_category_windows(
         "sales AS total_sales",
         "quantity AS total_quantity",
     )
-    commit_each_batch(amounts, store, checkpoint, apply)
+    run_stream(committing_batches(amounts, store, apply), checkpoint, poll_seconds)
 
 
 def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., None], table: str, parts: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running a stream until it has caught up. Each run resumes from the checkpoint of the one before."""
+"""Running streams. Each run resumes from the checkpoint of the one before."""
 
 from __future__ import annotations
 
@@ -10,15 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.sources.store import TableStore, Transaction
 
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has arrived, then stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+def run_stream(writer: DataStreamWriter, checkpoint: str, poll_seconds: int | None = None) -> None:
+    """Process all that has arrived and stop, or with ``poll_seconds`` keep looking for more until stopped."""
+    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
 
 
-def commit_each_batch(
-    stream: DataFrame, store: TableStore, checkpoint: str, apply: Callable[[DataFrame, Transaction], object]
-) -> None:
-    """Catch up so that every batch changes ``store`` exactly once.
+def committing_batches(
+    stream: DataFrame, store: TableStore, apply: Callable[[DataFrame, Transaction], object]
+) -> DataStreamWriter:
+    """A writer with which every batch changes ``store`` exactly once.
 
     A batch's number is committed with its changes. If the stream stops after that commit but before
     its checkpoint, the batch comes again and is skipped.
@@ -31,4 +32,4 @@ def commit_each_batch(
                 apply(batch, change)
                 change.version.marks[stream_id] = batch_id
 
-    catch_up(stream.writeStream.foreachBatch(handle), checkpoint)
+    return stream.writeStream.foreachBatch(handle)
