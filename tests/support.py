@@ -2,6 +2,7 @@
 
 import csv
 import io
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -112,6 +113,13 @@ def assert_matches_sql(result, data_dir, sql):
     assert_same_rows(result, expected)
 
 
+def side_by_side(request, check):
+    """For a fixture: run ``check(name)`` for all selected tests that use it, a few at a time, to save time."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def contents(warehouse):
     """All rows of the eight tables."""
     tables = warehouse.tables()

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import final_plan, side_by_side
 from tillhouse.analytics.products import top_products_per_region
 from tillhouse.catalog import find_queries
 from tillhouse.cli import main
@@ -28,9 +28,14 @@ FIXED_SIZES = {
 }
 
 
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return side_by_side(request, lambda name: QUERIES[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_flow_through(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
+def test_empty_tables_flow_through(empty_runs, name):
+    assert len(empty_runs[name].result()) == FIXED_SIZES.get(name, 0)
 
 
 def test_the_command_line_lists_every_query_with_its_purpose(capsys):

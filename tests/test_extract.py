@@ -6,13 +6,14 @@ import random
 import pytest
 
 from tests.brute_force import extract_records, parse_file
-from tests.support import assert_same_rows, csv_bytes, frame, read_rows, rows_of
+from tests.support import assert_same_rows, csv_bytes, final_plan, frame, read_rows, rows_of
+from tillhouse.operators.cleaning import clean_lines
 from tillhouse.plans import steps
 from tillhouse.plans.extract import extract, extract_order_files, extract_windows_1252, file_intake_report
 from tillhouse.schema import ORDER_COLUMNS, ORDER_FILES, ORDER_HEADERS, MissingColumnsError
 from tillhouse.sources.csv_files import SCAN_ORDER, scan_order_csv
 from tillhouse.sources.deliveries import LARGE_FILE_BYTES, read_delivery_folder, read_records
-from tillhouse.sources.tables import read_output
+from tillhouse.sources.tables import read_output, read_table
 
 HEADER = ",".join(ORDER_HEADERS).encode()
 
@@ -91,6 +92,11 @@ def test_records_of_a_large_file_are_spread_over_tasks(spark):
     assert records.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_a_later_filter_does_not_parse_records_again(spark, small_dir):
+    records = read_records(read_table(spark, small_dir, ORDER_FILES), "latin-1", 21, 0)
+    assert final_plan(clean_lines(records)).count("from_csv") == 1
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_intake_report(spark_at_scale, request, folder):
     data_dir = request.getfixturevalue(folder)

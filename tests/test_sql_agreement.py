@@ -2,10 +2,11 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 from tillhouse.catalog import find_queries
 
 
@@ -17,11 +18,25 @@ def _sql_beside(query):
 STATED = {name: query for name, query in find_queries().items() if _sql_beside(query)}
 
 
+def compare(spark, data_dir, name):
+    assert_matches_sql(STATED[name](spark, data_dir), data_dir, _sql_beside(STATED[name]))
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark_at_scale, awkward_dir):
+    return side_by_side(request, partial(compare, spark_at_scale, awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, small_dir):
+    return side_by_side(request, partial(compare, spark, small_dir))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_without_broadcasts(spark_at_scale, awkward_dir, name):
-    assert_matches_sql(STATED[name](spark_at_scale, awkward_dir), awkward_dir, _sql_beside(STATED[name]))
+def test_on_awkward_rows_without_broadcasts(awkward_comparisons, name):
+    awkward_comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_sql(STATED[name](spark, small_dir), small_dir, _sql_beside(STATED[name]))
+def test_on_the_sample_tables(sample_comparisons, name):
+    sample_comparisons[name].result()

@@ -29,6 +29,13 @@ def test_a_created_table_is_empty_and_typed(spark, store):
         read_table(spark, store.location, FACT_SALES)
 
 
+def test_rows_of_another_shape_are_not_published(spark, store):
+    store.append("numbers", spark.range(1))
+    with pytest.raises(TypeError, match="id bigint"):
+        store.append("numbers", spark.range(1).selectExpr("string(id) AS id"))
+    assert rows_of(store.tables()["numbers"]) == [(0,)]
+
+
 def test_the_latest_of_many_versions_is_found(store):
     for number in range(1, 40):
         with store.transaction() as change:

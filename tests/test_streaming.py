@@ -1,3 +1,4 @@
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -58,6 +59,16 @@ def test_a_new_stream_is_not_mistaken_for_a_repeat_of_an_old_one(spark, tmp_path
     assert rows_of(store.tables()[orders.CUSTOMER_VALUE], "customer_id", "order_count") == [("C1", 2)]
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    store = TableStore(spark, f"{tmp_path}/tables")
+    for number, modified in enumerate([time.time(), time.time() - 400 * 86400]):
+        write_rows(tmp_path / f"inbox/{number}.parquet", STAGED_LINES, [line(number)])
+        os.utime(tmp_path / f"inbox/{number}.parquet", (modified, modified))
+        lines = read_inbox(spark, f"{tmp_path}/inbox", STAGED_LINES)
+        orders.track_customer_value(lines, store, f"{tmp_path}/checkpoint")
+    assert rows_of(store.tables()[orders.CUSTOMER_VALUE], "order_count") == [(2,)]
+
+
 def test_a_polling_stream_takes_up_files_until_it_is_stopped(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     store, lines = TableStore(spark, f"{tmp_path}/tables"), read_inbox(spark, f"{tmp_path}/inbox", STAGED_LINES)

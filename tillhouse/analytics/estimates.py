@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_known
-from tillhouse.operators.frequent import frequent_values
+from tillhouse.operators.frequent import MERGE_GROUP, frequent_values
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import DIM_CUSTOMER, FACT_CUSTOMER_BEHAVIOR, FACT_SALES, MONEY, STAGED_LINES
 from tillhouse.sources.tables import read_table, read_tables
@@ -50,11 +50,11 @@ def estimate_order_values(behavior: DataFrame, customers: DataFrame) -> DataFram
     )
     return (
         lookup(orders, customers.select("customer_id", "segment"), ["customer_id"], spread_by="order_id")
-        .groupBy("segment", F.year("date_id").alias("year"))
-        .agg(
-            F.count("*").alias("order_count"),
-            F.expr(f"kll_sketch_agg_bigint(bigint(sales * 10000), {KLL_SIZE}) AS amounts"),
-        )
+        .selectExpr("segment", "year(date_id) AS year", "bigint(sales * 10000) AS amount", MERGE_GROUP)
+        .groupBy("segment", "year", "merge_group")
+        .agg(F.count("*").alias("orders"), F.kll_sketch_agg_bigint("amount", KLL_SIZE).alias("amounts"))
+        .groupBy("segment", "year")
+        .agg(F.sum("orders").alias("order_count"), F.kll_merge_agg_bigint("amounts", KLL_SIZE).alias("amounts"))
         .selectExpr("segment", "year", "order_count", *quantiles)
     )
 

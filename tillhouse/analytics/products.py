@@ -11,7 +11,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.metrics import TOP_PRODUCT_COUNT
 from tillhouse.operators.ordered import running_totals
 from tillhouse.operators.pairs import frequent_pairs
-from tillhouse.runtime import materialize
+from tillhouse.runtime import concurrently, materialize
 from tillhouse.schema import DIM_PRODUCT, FACT_SALES, MONEY_TOTAL, STAGED_LINES
 from tillhouse.sources.tables import read_table, read_tables
 
@@ -90,18 +90,18 @@ def trailing_demand(sales: DataFrame, days: int = DEMAND_DAYS) -> DataFrame:
 def bought_together(lines: DataFrame, min_baskets: int = MIN_SHARED_BASKETS) -> DataFrame:
     """The product pairs that share at least ``min_baskets`` orders, with confidence and lift."""
     members = materialize(lines.selectExpr("order_id AS basket", "product_id AS item").dropna().distinct())
-    baskets = members.select("basket").distinct().count()
-    baskets_of_item = members.groupBy("item").count()
-    pairs = frequent_pairs(members, min_baskets).toDF("product_a", "product_b", "pair_orders")
+    frequent, baskets_of_item, baskets = concurrently(
+        lines.sparkSession,
+        [
+            lambda: materialize(frequent_pairs(members, min_baskets)),
+            lambda: materialize(members.groupBy("item").count()),
+            members.select("basket").distinct().count,
+        ],
+    )
+    pairs = frequent = frequent.toDF("product_a", "product_b", "pair_orders")
     for side, other in ("ab", "ba"):
-        product = f"product_{side}"
-        pairs = lookup(
-            pairs,
-            baskets_of_item.toDF(product, f"orders_{side}"),
-            [product],
-            spread_by=f"product_{other}",
-            key_source=members.toDF("basket", product),
-        )
+        counts = baskets_of_item.toDF(f"product_{side}", f"orders_{side}")
+        pairs = lookup(pairs, counts, [f"product_{side}"], spread_by=f"product_{other}", key_source=frequent)
     return pairs.selectExpr(
         "product_a",
         "product_b",

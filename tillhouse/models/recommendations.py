@@ -61,13 +61,12 @@ def _candidates(owned: DataFrame, ranking: DataFrame, within: Sequence[str], k:
 
     The places are dealt out in blocks, so no task lists all those of a customer who owns very much.
     """
-    blocks = materialize(
+    places = (
         owned.groupBy("customer_id", *within)
         .count()
-        .selectExpr("*", f"explode(sequence(1, count + {k}, {BLOCK_PLACES})) AS place")
-    )
-    places = blocks.repartition(shuffle_partitions(owned.sparkSession), "customer_id", *within, "place").withColumn(
-        "place", F.expr(f"explode(sequence(place, least(place + {BLOCK_PLACES - 1}, count + {k})))")
+        .selectExpr("*", f"explode(sequence(1, count + {k}, {BLOCK_PLACES})) AS block")
+        .repartition(shuffle_partitions(owned.sparkSession), "customer_id", "block")
+        .selectExpr("*", f"explode(sequence(block, least(block + {BLOCK_PLACES - 1}, count + {k}))) AS place")
     )
     return lookup(places, ranking, [*within, "place"], spread_by="customer_id")
 
@@ -97,10 +96,8 @@ def recommend(lines: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
         found = _candidates(owned_kinds, _ranking_by_kind(catalogue), ["sub_category"], k)
         return found.selectExpr("customer_id", "product_id", f"buyers * ({prior} + count / kind_buyers) AS score")
 
-    scored = (
-        union_all(concurrently(lines.sparkSession, [popular, to_taste]))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-    )
+    candidates = union_all(concurrently(lines.sparkSession, [popular, to_taste]))
+    scored = candidates.join(owned, ["customer_id", "product_id"], "left_anti")
     # A product can come from both rankings, so the best 2k candidates hold the best k products.
     distinct = _best(scored, 2 * k).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
     return _best(distinct, k).select("customer_id", "rank_no", "product_id")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same column names.
+    """All rows of frames that have the same columns in the same order.
 
     Spark analyses the whole plan at every union, so halves are combined instead of one frame at a time.
     """
     frames = list(frames)
     half = len(frames) // 2
-    return union_all(frames[:half]).unionByName(union_all(frames[half:])) if half else frames[0]
+    return union_all(frames[:half]).union(union_all(frames[half:])) if half else frames[0]

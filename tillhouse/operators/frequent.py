@@ -12,8 +12,8 @@ from tillhouse.functions.quoting import identifier, literal
 
 # With this many counters a frequent-items sketch is never off by more than 0.03% of the rows.
 TRACKED_VALUES = 10_000
-# The tasks' sketches are merged in this many groups first, so that no one task receives them all.
-MERGE_GROUPS = 256
+# The tasks' sketches are merged within these groups first, so that no one task receives them all.
+MERGE_GROUP = "spark_partition_id() % 256 AS merge_group"
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -33,7 +33,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         merged += [f"approx_top_k_combine({sketch}, {TRACKED_VALUES}) AS {sketch}", f"sum({filled}) AS {filled}"]
         results.append(f"{literal(name)}, {sketch}, {filled}")
     return (
-        rows.selectExpr(*map(identifier, columns), f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
+        rows.selectExpr(*map(identifier, columns), MERGE_GROUP)
         .groupBy("merge_group")
         .agg(*map(F.expr, partial))
         # A constant group has no row on empty input, where there would be no sketch to merge.

@@ -37,8 +37,10 @@ def lookup(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     key_source = rows if key_source is None else key_source
-    if fits_broadcast(table) or fits_broadcast(key_source):
+    if fits_broadcast(key_source):
         return rows.join(table, list(keys), how)
 
     key_hash = f"xxhash64({', '.join(map(identifier, keys))})"

@@ -70,10 +70,12 @@ def _block_pairs(members: DataFrame, block_items: int) -> DataFrame:
     )
     lower = blocks.selectExpr("basket", "block AS low", "explode(sequence(block, blocks - 1)) AS high", "items AS xs")
     upper = blocks.selectExpr("basket", "explode(sequence(0, block)) AS low", "block AS high", "items AS ys")
+    # These rows look small to Spark, but each yields many pairs. So they must be neither broadcast nor
+    # packed into few tasks.
+    width, block_pair = shuffle_partitions(members.sparkSession), ["basket", "low", "high"]
     return (
-        lower.join(upper, ["basket", "low", "high"])
-        # An explicit width keeps adaptive execution from packing these small but fertile rows into one task.
-        .repartition(shuffle_partitions(members.sparkSession), "basket", "low", "high")
+        lower.repartition(width, *block_pair)
+        .join(upper.repartition(width, *block_pair).hint("merge"), block_pair)
         .selectExpr("low < high AS apart", "explode(xs) AS x", "ys")
         .selectExpr("apart", "x", "explode(ys) AS y")
         .where("apart OR x < y")

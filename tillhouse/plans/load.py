@@ -69,8 +69,11 @@ def load_lines(lines: DataFrame, warehouse: Warehouse, order_by: Sequence[str] =
             spark, [new_orders, *(partial(new_dimension_rows, table) for table in DIMENSIONS)]
         )
         new = {table.name: rows for table, rows in zip(DIMENSIONS, dimension_rows)}
+        lacking = orders.selectExpr(*(f"count_if(in_{fact.name} IS NULL) AS {fact.name}" for fact in FACTS))
+        new_keys, new_facts = concurrently(spark, [partial(check_keys, orders, new, stored), lacking.first])
+        added = {table.name: new_keys[table.key] for table in DIMENSIONS} | new_facts.asDict()
+
         new |= {fact.name: orders.where(f"in_{fact.name} IS NULL").selectExpr(*fact.columns) for fact in FACTS}
-        _, added = concurrently(spark, [partial(check_keys, orders, new, stored), partial(_count_rows, new)])
         for tier in (DIMENSIONS, FACTS):
             names = [table.name for table in tier if added[table.name]]
             concurrently(spark, (partial(warehouse.append, name, new[name]) for name in names))
@@ -87,11 +90,6 @@ def _orders_to_add(orders: DataFrame, stored: Mapping[str, DataFrame]) -> DataFr
     return marked.where(" OR ".join(f"in_{fact.name} IS NULL" for fact in FACTS))
 
 
-def _count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    labelled = union_all(rows.selectExpr(f"'{name}' AS table_name") for name, rows in tables.items())
-    return dict.fromkeys(tables, 0) | dict(labelled.groupBy("table_name").count().collect())
-
-
 def load_atomically(
     lines: DataFrame, warehouse: TransactionalWarehouse, order_by: Sequence[str] = LINE_ORDER
 ) -> dict[str, int]:

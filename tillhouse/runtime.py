@@ -19,12 +19,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 T = TypeVar("T")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return spark.sparkContext.getCheckpointDir()

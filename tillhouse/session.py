@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark renders the plan for its web page at every adaptive step, even with the page off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site costs about ten JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load compiles more classes than the default cache holds, and a stream repeats it per batch.

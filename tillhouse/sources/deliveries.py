@@ -100,7 +100,9 @@ def read_records(files: DataFrame, encoding: str, most_fields: int, most_bytes:
         records.withColumn("record", finish_decoding("record", encoding))
         .withColumn("parsed", F.from_csv(padded, schema, READ_OPTIONS))
         .withColumn("texts", F.expr("array(parsed.*)"))
-        .withColumn("in_order", in_order)
+        # Spark can't push a later filter through a generator. Through a projection it would, and the
+        # filter would then parse the record anew for every mention of a field.
+        .withColumn("in_order", F.explode_outer(F.array(in_order)))
         .selectExpr(
             file_key,
             "bigint(record_no) AS record_no",

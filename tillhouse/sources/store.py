@@ -18,6 +18,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.schema import Table
 from tillhouse.sources import files
@@ -187,6 +188,8 @@ class Transaction:
 
     def include(self, name: str, rows: DataFrame, folders: list[str]) -> None:
         """List folders written from ``rows`` under a table. An undeclared table takes their schema."""
-        if name not in self.version.schemas:
-            self.version.schemas[name] = rows.schema.toNullable().toDDL()
+        declared = StructType.fromDDL(self.version.schemas.setdefault(name, rows.schema.toNullable().toDDL()))
+        unmet = {(column.name, column.dataType.simpleString()) for column in declared} - set(rows.dtypes)
+        if unmet:
+            raise TypeError(f"rows for {name} lack {', '.join(map(' '.join, sorted(unmet)))}")
         self.version.folders.setdefault(name, []).extend(folders)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import clean_lines, rejected_lines
 from tillhouse.plans.clean import QUARANTINE, STAGING
-from tillhouse.runtime import concurrently, scratch_folder
+from tillhouse.runtime import scratch_folder
 from tillhouse.schema import ORDER_LINES
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.replay import PARTS, replay
-from tillhouse.streaming.runner import run_stream
+from tillhouse.streaming.runner import run_streams
 
 
 def clean_stream(raw: DataFrame, work_dir: str, poll_seconds: int | None = None) -> None:
@@ -23,12 +23,11 @@ def clean_stream(raw: DataFrame, work_dir: str, poll_seconds: int | None = None)
     writes no line twice.
     """
     outputs = {STAGING: clean_lines(raw), QUARANTINE: rejected_lines(raw)}
-
-    def append(name: str) -> None:
-        writer = outputs[name].writeStream.format("parquet").option("path", f"{work_dir}/{name}")
-        run_stream(writer, f"{work_dir}/checkpoints/{name}", poll_seconds)
-
-    concurrently(raw.sparkSession, (partial(append, name) for name in outputs))
+    writers = {
+        f"{work_dir}/checkpoints/{name}": lines.writeStream.format("parquet").option("path", f"{work_dir}/{name}")
+        for name, lines in outputs.items()
+    }
+    run_streams(writers, poll_seconds)
 
 
 def daily_counts(spark: SparkSession, work_dir: str) -> DataFrame:

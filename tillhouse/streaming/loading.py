@@ -18,7 +18,7 @@ from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import TransactionalWarehouse
 from tillhouse.streaming.replay import PARTS, in_parts, land_files, replay
-from tillhouse.streaming.runner import run_stream
+from tillhouse.streaming.runner import file_stream, run_streams
 
 
 def load_landing_folder(
@@ -42,11 +42,11 @@ def load_landing_folder(
             load_atomically(materialize(clean_lines(records), scratch), warehouse, FOLDER_ORDER)
 
     warehouse.create(WAREHOUSE)
-    reader = warehouse.spark.readStream
+    reader = file_stream(warehouse.spark)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     deliveries = read_delivery_folder(reader, landing)
-    run_stream(deliveries.writeStream.foreachBatch(load), f"{work_dir}/checkpoint", poll_seconds)
+    run_streams({f"{work_dir}/checkpoint": deliveries.writeStream.foreachBatch(load)}, poll_seconds)
 
 
 def keep_dashboard_current(lines: DataFrame, store: TableStore, work_dir: str, poll_seconds: int | None = None) -> None:
@@ -60,7 +60,7 @@ def keep_dashboard_current(lines: DataFrame, store: TableStore, work_dir: str, p
             load_atomically(batch, store)
         refresh_dashboard(store, work_dir)
 
-    run_stream(lines.writeStream.foreachBatch(refresh), f"{work_dir}/checkpoint", poll_seconds)
+    run_streams({f"{work_dir}/checkpoint": lines.writeStream.foreachBatch(refresh)}, poll_seconds)
 
 
 def stream_landing_folder_load(spark: SparkSession, data_dir: str, parts: int = PARTS) -> DataFrame:

@@ -16,7 +16,7 @@ from tillhouse.schema import DIM_PRODUCT, FACT_SALES, MISSING_TEXT, STAGED_LINES
 from tillhouse.sources.store import TableStore, Transaction
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.replay import PARTS, replay
-from tillhouse.streaming.runner import committing_batches, run_stream
+from tillhouse.streaming.runner import committing_batches, run_streams
 
 NEW_ORDERS = Table("new_orders", ("order_id", "line_id", *FACT_SALES.attributes))
 CUSTOMER_VALUE = "customer_value"
@@ -45,7 +45,7 @@ def pass_new_orders(
 ) -> None:
     """Append each order that ``sales`` lacks to ``new_orders`` once, at its first line."""
     orders = keyed_lines(lines).select(*NEW_ORDERS.columns)
-    run_stream(committing_batches(orders, store, partial(_append_new_orders, known=sales)), checkpoint, poll_seconds)
+    run_streams({checkpoint: committing_batches(orders, store, partial(_append_new_orders, known=sales))}, poll_seconds)
 
 
 def track_customer_value(lines: DataFrame, store: TableStore, checkpoint: str, poll_seconds: int | None = None) -> None:
@@ -73,7 +73,7 @@ def track_customer_value(lines: DataFrame, store: TableStore, checkpoint: str, p
         )
 
     orders = keyed_lines(lines).select(*NEW_ORDERS.columns)
-    run_stream(committing_batches(orders, store, apply), checkpoint, poll_seconds)
+    run_streams({checkpoint: committing_batches(orders, store, apply)}, poll_seconds)
 
 
 def track_category_windows(
@@ -112,7 +112,7 @@ def track_category_windows(
         "sales AS total_sales",
         "quantity AS total_quantity",
     )
-    run_stream(committing_batches(amounts, store, apply), checkpoint, poll_seconds)
+    run_streams({checkpoint: committing_batches(amounts, store, apply)}, poll_seconds)
 
 
 def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., None], table: str, parts: int) -> DataFrame:

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.runtime import scratch_folder
 from tillhouse.schema import Table
+from tillhouse.streaming.runner import file_stream
 
 PARTS = 2
 
 
 def read_inbox(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(table.ddl).parquet(folder)
+    return file_stream(spark).schema(table.ddl).parquet(folder)
 
 
 def in_parts(rows: DataFrame, position: str, parts: int) -> Iterator[DataFrame]:

@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tillhouse.sources.store import TableStore, Transaction
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, poll_seconds: int | None = None) -> None:
-    """Process all that has arrived and stop, or with ``poll_seconds`` keep looking for more until stopped."""
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def run_streams(writers: Mapping[str, DataStreamWriter], poll_seconds: int | None = None) -> None:
+    """Run each writer from the checkpoint folder under which it is listed. If one fails, all stop.
+
+    They process what has arrived and end, or with ``poll_seconds`` keep looking for more until stopped.
+    """
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+    running = []
+    try:
+        for checkpoint, writer in writers.items():
+            running.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
 
 
 def committing_batches(
