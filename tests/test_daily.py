@@ -70,11 +70,13 @@ def test_command_line_turns_a_file_into_the_dashboard(spark, tmp_path, capsys, k
     main(["daily", "--source", f"{tmp_path}/source", "--kind", kind, *places])
     main(["dashboard", *places])
     main(["query", "sales_by_region", "--data-dir", f"{tmp_path}/warehouse"])
+    assert "100.5000" in capsys.readouterr().out
+    main(["sql", "SELECT sum(sales) FROM fact_sales", "--warehouse", f"{tmp_path}/warehouse"])
+    assert "190.5000" in capsys.readouterr().out
 
     lines = [line for path in tmp_path.glob("work/dashboard/*/*.json") for line in path.read_text().splitlines()]
     exported = {chart["series"]: list(zip(chart["labels"], chart["values"])) for chart in map(json.loads, lines)}
     assert exported == {name: list(points.items()) for name, points in FIRST_DAY_SERIES.items()}
-    assert "100.5000" in capsys.readouterr().out
 
 
 def test_a_second_day_adds_only_unseen_keys(spark, tmp_path):

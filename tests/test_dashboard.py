@@ -30,7 +30,8 @@ def test_products_without_sales_lead_and_ties_go_by_name(spark, tmp_path):
     lines = [line(n, product_id=name, product_name=name, sales=sales[name]) for n, name in enumerate(sales)]
     store = TableStore(spark, str(tmp_path))
     load_atomically(frame(spark, STAGED_LINES, lines), store)
-    assert rows_of(dashboard.top_products(spark, store.location, k=3)) == [(1, "unsold", None), (2, "best", 9), (3, "a", 5)]
+    best = dashboard.top_products(spark, store.location, k=3)
+    assert rows_of(best) == [(1, "unsold", None), (2, "best", 9), (3, "a", 5)]
     points = dashboard_points(store.tables()).where("series = 'product'")
     assert [label for _, label in rows_of(points, "position", "label")] == ["unsold", "best", "a", "b"]
 

@@ -45,7 +45,8 @@ def test_order_value_quantiles(spark_at_scale, data_dir):
 def test_frequent_keys(spark, data_dir):
     reported = approx_frequent_keys(spark, data_dir).collect()
     for column in ("customer_id", "product_id"):
-        exact = dict(run_sql(data_dir, f"SELECT {column}, count(*) FROM staged_lines WHERE {column} IS NOT NULL GROUP BY 1")[1])
+        counts = f"SELECT {column}, count(*) FROM staged_lines WHERE {column} IS NOT NULL GROUP BY 1"
+        exact = dict(run_sql(data_dir, counts)[1])
         total = sum(exact.values())
         found = {row.key_value: row.approx_lines for row in reported if row.column_name == column}
         assert {key for key, lines in exact.items() if lines >= 0.005 * total} <= set(found)

@@ -29,7 +29,8 @@ def test_later_products_continue_an_orders_line_numbers(spark_at_scale, tmp_path
     load_order_lines(frame(spark_at_scale, STAGED_LINES, lines[:3]), store)
     for _ in range(2):
         fact = load_order_lines(frame(spark_at_scale, STAGED_LINES, lines), store)
-        assert rows_of(fact, "line_no", "product_id", "line_id") == [(1, "A", 10), (2, "B", 20), (3, "C", 5), (4, "D", 40)]
+        numbered = rows_of(fact, "line_no", "product_id", "line_id")
+        assert numbered == [(1, "A", 10), (2, "B", 20), (3, "C", 5), (4, "D", 40)]
 
 
 def test_a_refresh_rewrites_only_touched_months_and_counts_no_order_twice(spark, tmp_path):

@@ -92,7 +92,7 @@ def test_later_outcomes_do_not_change_predictions(spark_at_scale, awkward_dir):
     more_units = altered(sales, "quantity", "7", demand.FIRST_FORECAST_MONTH)
     assert_unmoved(demand.backtest_demand(sales), demand.backtest_demand(more_units), "actual_units")
     slower = altered(shipping, "ship_date", "ship_date + 9", delivery.FIRST_PREDICTED_DAY)
-    assert_unmoved(delivery.backtest_delivery(shipping, sales), delivery.backtest_delivery(slower, sales), "actual_time")
+    assert_unmoved(*(delivery.backtest_delivery(rows, sales) for rows in (shipping, slower)), "actual_time")
     poorer = altered(sales, "profit", "-profit", losses.FIRST_SCORED_DAY)
     assert_unmoved(losses.backtest_losses(sales, products), losses.backtest_losses(poorer, products), "is_loss")
 
@@ -112,7 +112,8 @@ def test_later_outcomes_do_not_change_predictions(spark_at_scale, awkward_dir):
         (
             clusters.customer_value_clusters,
             """SELECT customer_id, max(max(date_id)) OVER () - max(date_id), count(*), sum(sales)
-               FROM fact_customer_behavior WHERE date_id IS NOT NULL AND sales > 0 AND customer_id != 'nan' GROUP BY 1""",
+               FROM fact_customer_behavior
+               WHERE date_id IS NOT NULL AND sales > 0 AND customer_id != 'nan' GROUP BY 1""",
         ),
         (
             demand.product_demand_forecast,
@@ -149,9 +150,9 @@ def checked_suggestions(found, owned):
     return suggested
 
 
-def test_suggestions_beat_the_best_sellers(spark, large_dir):
-    owned, later = purchases(large_dir)
-    suggested = checked_suggestions(recommendations.product_recommendations(spark, large_dir), owned)
+def test_suggestions_beat_the_best_sellers(spark, data_dir):
+    owned, later = purchases(data_dir)
+    suggested = checked_suggestions(recommendations.product_recommendations(spark, data_dir), owned)
     buyers = Counter(product for products in owned.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     hits = sum(not later[customer].isdisjoint(suggested[customer]) for customer in owned)

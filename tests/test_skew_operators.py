@@ -96,7 +96,8 @@ def count_pairs(baskets, min_support):
 
 
 def members_of(spark, baskets):
-    return spark.createDataFrame([(n, item) for n, items in enumerate(baskets) for item in items], "basket int, item int")
+    members = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    return spark.createDataFrame(members, "basket int, item int")
 
 
 @pytest.mark.parametrize(("min_support", "block_items"), [(1, 4), (2, 10), (3, 1), (3, 4), (3, 100)])

@@ -31,7 +31,12 @@ def forget_last_batch(checkpoint):
     [
         (orders.pass_new_orders, [FACT_SALES], orders.NEW_ORDERS.name, orders_sql.STREAM_NEW_ORDERS),
         (orders.track_customer_value, [], orders.CUSTOMER_VALUE, orders_sql.STREAM_CUSTOMER_VALUE),
-        (orders.track_category_windows, [DIM_PRODUCT], orders.CATEGORY_WINDOWS, orders_sql.STREAM_SLIDING_CATEGORY_SALES),
+        (
+            orders.track_category_windows,
+            [DIM_PRODUCT],
+            orders.CATEGORY_WINDOWS,
+            orders_sql.STREAM_SLIDING_CATEGORY_SALES,
+        ),
     ],
     ids=["new orders", "customer value", "category windows"],
 )

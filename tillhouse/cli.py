@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from tillhouse.catalog import find_queries
 from tillhouse.functions.text import LATIN_1
@@ -56,7 +58,18 @@ def _compact(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a query on a data folder or a Parquet warehouse."""
-    result = find_queries()[args.name](build_session(), args.data_dir)
+    _deliver(find_queries()[args.name](build_session(), args.data_dir), args)
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Run Spark SQL on the tables of a warehouse."""
+    spark = build_session()
+    for name, rows in open_warehouse(spark, args.warehouse).tables().items():
+        rows.createOrReplaceTempView(name)
+    _deliver(spark.sql(args.statement), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -73,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail sales warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
@@ -83,13 +96,20 @@ def build_parser() -> argparse.ArgumentParser:
     dashboard = command("dashboard", _dashboard)
     adoption = command("adopt", _adopt)
     compaction = command("compact", _compact)
+    query = command("query", _query)
+    sql = command("sql", _sql)
+    command("list", _list)
+
     for job in (daily, landing):
         job.add_argument("--source", required=True, help="where the CSV files are")
         job.add_argument("--encoding", default=LATIN_1, help="latin-1 (default), windows-1252 or utf-8")
-    for job in (daily, landing, dashboard, adoption):
+    for job in (daily, landing, dashboard, adoption, sql):
         job.add_argument("--warehouse", required=True, help="a folder or a jdbc: address")
     for job in (daily, landing, dashboard):
         job.add_argument("--work-dir", required=True, help="where the job keeps its outputs and reports")
+    for job in (query, sql):
+        job.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
+        job.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
     daily.add_argument("--kind", choices=[kind.value for kind in SourceKind], default=SourceKind.DELIVERIES.value)
     daily.add_argument("--stage", choices=STAGES, action="append", help="run only this stage; may be repeated")
@@ -99,13 +119,9 @@ def build_parser() -> argparse.ArgumentParser:
     adoption.add_argument("--source", required=True, help="a data folder or a jdbc: address")
     compaction.add_argument("--warehouse", required=True, help="a folder")
     compaction.add_argument("--max-folders", type=int, default=MAX_FOLDERS)
-
-    query = command("query", _query)
     query.add_argument("name", choices=sorted(find_queries()), metavar="name")
     query.add_argument("--data-dir", required=True)
-    query.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    command("list", _list)
+    sql.add_argument("statement")
     return parser
 
 

@@ -34,10 +34,11 @@ def _with_features(shipping: DataFrame, sales: DataFrame) -> DataFrame:
 def fit_medians(orders: DataFrame) -> DataFrame:
     """The ``median`` time for each combination of the first ``depth`` features that has enough orders."""
     cell = ["depth", *FEATURES]
+    histograms = [["actual_time", *FEATURES[:depth]] for depth in range(len(FEATURES) + 1)]
     return (
         orders.groupBy("actual_time", *FEATURES)
         .count()
-        .groupingSets([["actual_time", *FEATURES[:depth]] for depth in range(len(FEATURES) + 1)], "actual_time", *FEATURES)
+        .groupingSets(histograms, "actual_time", *FEATURES)
         .agg(F.expr(f"{len(FEATURES)} - bit_count(grouping_id()) AS depth"), F.sum("count").alias("count"))
         .transform(cumulate, cell, "actual_time")
         .where(f"group_count >= {MIN_ORDERS} OR depth = 0")

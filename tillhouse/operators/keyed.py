@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import identifier
 from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.schema import MONEY
 
 LINE_ORDER = ("line_id",)
 
+_FIXED_WIDTH = ("int", "bigint", "date", MONEY)
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = LINE_ORDER) -> DataFrame:
-    """The earliest whole row of each key, nulls included.
+    """The earliest whole row of each key, nulls included. No two rows of a key may tie in ``order_by``.
 
     It is an aggregate, so every task sends at most one row per key however often the key repeats.
     """
@@ -27,14 +30,15 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] =
 
 
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: str) -> DataFrame:
-    columns = rows.columns
-    others = ", ".join(identifier(name) for name in columns if name not in keys)
-    position = ", ".join(map(identifier, order_by))
-    return (
-        rows.groupBy(*keys)
-        .agg(F.expr(f"{pick}(struct({others}), ({position})) AS picked"))
-        .selectExpr(*(identifier(name) if name in keys else f"picked.{identifier(name)}" for name in columns))
-    )
+    types = dict(rows.dtypes)
+    others = [identifier(name) for name in types if name not in keys]
+    position = f"({', '.join(map(identifier, order_by))})"
+    # Spark hashes when all that it keeps per key has a fixed width. Otherwise it sorts, and is fastest on one struct.
+    if len(order_by) == 1 and all(types[name] in _FIXED_WIDTH for name in types if name not in keys):
+        picked = rows.groupBy(*keys).agg(*(F.expr(f"{pick}({name}, {position}) AS {name}") for name in others))
+        return picked.selectExpr(*map(identifier, types))
+    picked = rows.groupBy(*keys).agg(F.expr(f"{pick}(struct({', '.join(others)}), {position}) AS picked"))
+    return picked.selectExpr(*(identifier(name) if name in keys else f"picked.{identifier(name)}" for name in types))
 
 
 def latest_known(lines: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

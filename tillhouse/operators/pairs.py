@@ -95,7 +95,8 @@ def _with_set_aside(proposed: DataFrame, set_aside: DataFrame, in_large: DataFra
         f"transform({aside_a}, basket -> struct(basket, item_b AS item)) || "
         f"transform(array_except({aside_b}, {aside_a}), basket -> struct(basket, item_a AS item))"
     )
-    hopeful = pairs.selectExpr(*PAIR, "support", f"{probes} AS probes").where(f"support + size(probes) >= {min_support}")
+    probed = pairs.selectExpr(*PAIR, "support", f"{probes} AS probes")
+    hopeful = probed.where(f"support + size(probes) >= {min_support}")
     confirmed = hopeful.selectExpr(*PAIR, "inline(probes)").join(in_large, ["basket", "item"], "left_semi")
     return (
         hopeful.drop("probes")

@@ -25,15 +25,15 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
 def first_lines(
     keyed: DataFrame, facts: Sequence[Table] = FACTS, order_by: Sequence[str] = LINE_ORDER
 ) -> DataFrame:
-    """Each order's first line, with its source position and just the columns that ``facts`` store."""
+    """Each order's first line, with just the columns that ``facts`` store."""
     columns = dict.fromkeys([*(name for fact in facts for name in fact.columns), *order_by])
-    return first_per_key(keyed.selectExpr(*columns), ["order_id"], order_by)
+    return first_per_key(keyed.selectExpr(*columns), ["order_id"], order_by).drop(*order_by)
 
 
 def table_rows(keyed: DataFrame, table: Table, order_by: Sequence[str] = LINE_ORDER) -> DataFrame:
     """One row per key of a dimension or fact, from ``keyed_lines``."""
     if table in FACTS:
-        return first_lines(keyed, [table], order_by).drop(*order_by)
+        return first_lines(keyed, [table], order_by)
     if table == DIM_DATE:
         return keyed.select("date_id").distinct().withColumns(calendar_fields("date_id"))
     if table == DIM_SHIPMODE:

@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import null_if_missing
-from tillhouse.operators.cleaning import clean_lines, order_date_report, region_report, rejected_lines
+from tillhouse.operators.cleaning import (
+    ESSENTIAL_COLUMNS,
+    clean_lines,
+    order_date_report,
+    region_report,
+    rejected_lines,
+)
 from tillhouse.operators.keyed import LINE_ORDER, unseen
 from tillhouse.operators.sizing import spread_if_small
-from tillhouse.runtime import concurrently, scratch_folder
+from tillhouse.runtime import cached, concurrently, scratch_folder
 from tillhouse.schema import ORDER_LINES
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_output, read_table, write_table
@@ -27,11 +33,15 @@ def clean(raw: DataFrame, work_dir: str, origin: Sequence[str] = LINE_ORDER) ->
     ``origin`` names the columns by which a report points to a line.
     """
     lines = clean_lines(spread_if_small(raw, origin[-1]))
-    reports = {"invalid_order_dates": order_date_report(raw, origin), "invalid_regions": region_report(raw, origin)}
-    concurrently(
-        raw.sparkSession,
-        (partial(write_table, report, f"{work_dir}/reports/{name}") for name, report in reports.items()),
-    )
+    # One narrow pass over the raw lines feeds both reports.
+    with cached(rejected_lines(raw.select(*origin, "order_id", *ESSENTIAL_COLUMNS))) as rejected:
+        concurrently(
+            raw.sparkSession,
+            [
+                partial(write_table, order_date_report(rejected, origin), f"{work_dir}/reports/invalid_order_dates"),
+                partial(write_table, region_report(rejected, origin), f"{work_dir}/reports/invalid_regions"),
+            ],
+        )
     return write_table(lines, f"{work_dir}/{STAGING}")
 
 

@@ -11,7 +11,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import metrics
-from tillhouse.operators.series import SERIES, add_key_totals, chart_points, dashboard_points, key_totals
+from tillhouse.operators.series import (
+    SERIES,
+    add_key_totals,
+    chart_points,
+    dashboard_points,
+    key_totals,
+    series_coverage,
+)
 from tillhouse.runtime import scratch_folder
 from tillhouse.schema import FACTS
 from tillhouse.sources.charts import read_charts, write_charts
@@ -58,6 +65,11 @@ def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_dashboard(read_warehouse(spark, data_dir), scratch_folder(spark, "dashboard"))
 
 
+def dashboard_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each series silently leaves out for a null or unknown key, which is why charts' totals differ."""
+    return series_coverage(read_warehouse(spark, data_dir))
+
+
 def _tables(spark: SparkSession, data_dir: str, metric: metrics.Metric) -> dict[str, DataFrame]:
     return read_warehouse(spark, data_dir, (metric.link.fact, metric.link.dimension))
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from tillhouse.functions.expressions_sql import delivery_time
+from tillhouse.operators.series import SERIES
 from tillhouse.schema import WAREHOUSE, Table
 
 
@@ -59,6 +60,18 @@ DASHBOARD_DATASET = " UNION ALL ".join(
     for name, query, label, value, order in _SERIES
 )
 
+DASHBOARD_COVERAGE = " UNION ALL ".join(
+    f"""SELECT '{name}' AS series, count(measure) FILTER (is_linked) AS linked_facts,
+               count(measure) FILTER (NOT is_linked) AS unlinked_facts,
+               (sum(measure) FILTER (NOT is_linked))::DECIMAL(28,4) AS unlinked_total
+        FROM (SELECT {_TIME if metric.measure == "delivery_time" else metric.measure} AS measure,
+                     ({metric.link.column} IN (SELECT {metric.link.dimension.key} FROM {metric.link.dimension.name}))
+                     IS TRUE AS is_linked
+              FROM {metric.link.fact.name})
+        HAVING count(*) > 0"""
+    for name, metric in SERIES.items()
+)
+
 
 def dashboard_of(contents: Callable[[Table], str]) -> str:
     """The dataset of a warehouse in which each table holds ``contents(table)``."""

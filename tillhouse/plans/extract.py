@@ -28,7 +28,9 @@ EXTRACTED = "extracted"
 def admit_files(files: DataFrame, report_path: str, encoding: str = LATIN_1) -> DataFrame:
     """Report the deliveries that lack a required header, and return the records of all others."""
     labels = [name for name in files.columns if name != "content"]
-    headers = inspect_files(files, encoding).selectExpr(*labels, "missing_headers", "fields", "length(content) AS bytes")
+    headers = inspect_files(files, encoding).selectExpr(
+        *labels, "missing_headers", "fields", "length(content) AS bytes"
+    )
     is_rejected = "size(missing_headers) > 0"
     with cached(headers):
         write_table(headers.where(is_rejected).drop("fields", "bytes"), report_path)

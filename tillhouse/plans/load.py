@@ -51,36 +51,41 @@ RUN_CUTOFFS = (date(2022, 12, 31), date(2023, 12, 31), date.max)
 def load_lines(lines: DataFrame, warehouse: Warehouse, order_by: Sequence[str] = LINE_ORDER) -> dict[str, int]:
     """Add the unseen keys of ``lines`` to all eight tables and return how many rows each gained.
 
-    Absent tables are created. Nothing is written until the new rows have passed the key checks, and
+    Absent tables are created. No table is written until the new rows have passed the key checks, and
     no fact until all dimensions are in. ``order_by`` is the source order, which decides who is first.
     """
     spark = lines.sparkSession
     warehouse.create(WAREHOUSE)
-    stored, keyed = warehouse.tables(), keyed_lines(lines)
-
-    def new_dimension_rows(table: Table) -> DataFrame:
-        return materialize(unseen(table_rows(keyed, table, order_by), stored[table.name], [table.key]), scratch)
-
-    def new_orders() -> DataFrame:
-        return materialize(_orders_to_add(first_lines(keyed, FACTS, order_by).drop(*order_by), stored), scratch)
-
+    stored = warehouse.tables()
     with temporary_folder(spark, "load") as scratch:
-        orders, *dimension_rows = concurrently(
-            spark, [new_orders, *(partial(new_dimension_rows, table) for table in DIMENSIONS)]
-        )
-        new = {table.name: rows for table, rows in zip(DIMENSIONS, dimension_rows)}
-        lacking = orders.selectExpr(*(f"count_if(in_{fact.name} IS NULL) AS {fact.name}" for fact in FACTS))
-        new_keys, new_facts = concurrently(spark, [partial(check_keys, orders, new, stored), lacking.first])
+        orders, dimensions = _find_new_rows(keyed_lines(lines), stored, order_by, scratch)
+        facts = {fact.name: orders.where(f"in_{fact.name} IS NULL").selectExpr(*fact.columns) for fact in FACTS}
+
+        fact_sizes = orders.selectExpr(*(f"count_if(in_{name} IS NULL) AS {name}" for name in facts))
+        new_keys, new_facts = concurrently(spark, [partial(check_keys, orders, dimensions, stored), fact_sizes.first])
         added = {table.name: new_keys[table.key] for table in DIMENSIONS} | new_facts.asDict()
 
-        new |= {fact.name: orders.where(f"in_{fact.name} IS NULL").selectExpr(*fact.columns) for fact in FACTS}
-        for tier in (DIMENSIONS, FACTS):
-            names = [table.name for table in tier if added[table.name]]
-            concurrently(spark, (partial(warehouse.append, name, new[name]) for name in names))
+        for tier in (dimensions, facts):
+            concurrently(spark, (partial(warehouse.append, name, rows) for name, rows in tier.items() if added[name]))
     log.info("rows added: %s", added)
     return added
 
 
+def _find_new_rows(
+    keyed: DataFrame, stored: Mapping[str, DataFrame], order_by: Sequence[str], scratch: str
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Work out the new orders and each dimension's new rows once, for the check and the writes to share."""
+
+    def new_orders() -> DataFrame:
+        return materialize(_orders_to_add(first_lines(keyed, FACTS, order_by), stored), scratch)
+
+    def new_rows(table: Table) -> DataFrame:
+        return materialize(unseen(table_rows(keyed, table, order_by), stored[table.name], [table.key]), scratch)
+
+    orders, *rows = concurrently(keyed.sparkSession, [new_orders, *(partial(new_rows, table) for table in DIMENSIONS)])
+    return orders, {table.name: found for table, found in zip(DIMENSIONS, rows)}
+
+
 def _orders_to_add(orders: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     """The orders that some fact lacks, marked with the facts that have them. All joins share one shuffle."""
     marked = orders

@@ -118,8 +118,9 @@ class Snapshot(Mapping[str, DataFrame]):
     def read(self, name: str, schema: str) -> DataFrame:
         """A table's files under the given schema."""
         paths = [f"{self._store.location}/{folder}" for folder in self._version.folders[name]]
-        rows = self._store.spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.where("false")
+        if not paths:
+            return self._store.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+        return self._store.spark.read.schema(schema).parquet(*paths)
 
     def folder_count(self, name: str) -> int:
         return len(self._version.folders[name])
