@@ -79,6 +79,13 @@ def test_command_line_turns_a_file_into_the_dashboard(spark, tmp_path, capsys, k
     assert exported == {name: list(points.items()) for name, points in FIRST_DAY_SERIES.items()}
 
 
+def test_command_line_explains_a_wrong_warehouse(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no tables"):
+        main(["dashboard", "--warehouse", f"{tmp_path}/nowhere", "--work-dir", str(tmp_path)])
+    with pytest.raises(SystemExit, match="in a folder"):
+        main(["compact", "--warehouse", "jdbc:derby:sales"])
+
+
 def test_a_second_day_adds_only_unseen_keys(spark, tmp_path):
     deliver(tmp_path, "day1.csv", FIRST_DAY)
     assert sizes(run(spark, tmp_path)) == [3, 5, 6, 3, 4, 5, 5, 5]

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from tests.support import rows_of
 from tillhouse.runtime import concurrently, shared_folder, temporary_folder
@@ -25,7 +25,7 @@ def test_a_created_table_is_empty_and_typed(spark, store):
     assert store.latest_version().number == 1
     days = read_table(spark, store.location, DIM_DATE)
     assert days.isEmpty() and days.dtypes[:2] == [("date_id", "date"), ("year", "int")]
-    with pytest.raises(FileNotFoundError, match="fact_sales"):
+    with pytest.raises(AnalysisException, match="fact_sales"):
         read_table(spark, store.location, FACT_SALES)
 
 

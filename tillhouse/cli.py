@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +20,20 @@ from tillhouse.sources.warehouse import is_database, open_warehouse
 from tillhouse.streaming.loading import load_landing_folder
 
 
+def _existing_tables(location: str) -> Mapping[str, DataFrame]:
+    tables = open_warehouse(build_session(), location).tables()
+    if not tables:
+        raise SystemExit("tillhouse: that warehouse has no tables; check its location, or load it first")
+    return tables
+
+
+def _existing_store(location: str) -> TableStore:
+    if is_database(location):
+        raise SystemExit("tillhouse: this works only on a warehouse in a folder")
+    _existing_tables(location)
+    return TableStore(build_session(), location)
+
+
 def _daily(args: argparse.Namespace) -> None:
     """Extract, clean and load CSV files."""
     kind, stages = SourceKind(args.kind), args.stage or STAGES
@@ -35,24 +49,21 @@ def _landing(args: argparse.Namespace) -> None:
 def _dashboard(args: argparse.Namespace) -> None:
     """Export the ten dashboard series as JSON."""
     if args.incremental:
-        refresh_dashboard(TableStore(build_session(), args.warehouse), args.work_dir)
+        refresh_dashboard(_existing_store(args.warehouse), args.work_dir)
     else:
-        export_dashboard(open_warehouse(build_session(), args.warehouse).tables(), args.work_dir)
+        export_dashboard(_existing_tables(args.warehouse), args.work_dir)
 
 
 def _adopt(args: argparse.Namespace) -> None:
     """Start a warehouse from the tables of an existing one."""
     spark = build_session()
-    if is_database(args.source):
-        tables = open_warehouse(spark, args.source).tables()
-    else:
-        tables = read_warehouse(spark, args.source)
+    tables = _existing_tables(args.source) if is_database(args.source) else read_warehouse(spark, args.source)
     adopt(tables, open_warehouse(spark, args.warehouse))
 
 
 def _compact(args: argparse.Namespace) -> None:
     """Rewrite the tables that many loads have scattered."""
-    for name in compact(TableStore(build_session(), args.warehouse), args.max_folders):
+    for name in compact(_existing_store(args.warehouse), args.max_folders):
         print(f"compacted {name}")
 
 
@@ -63,10 +74,9 @@ def _query(args: argparse.Namespace) -> None:
 
 def _sql(args: argparse.Namespace) -> None:
     """Run Spark SQL on the tables of a warehouse."""
-    spark = build_session()
-    for name, rows in open_warehouse(spark, args.warehouse).tables().items():
+    for name, rows in _existing_tables(args.warehouse).items():
         rows.createOrReplaceTempView(name)
-    _deliver(spark.sql(args.statement), args)
+    _deliver(build_session().sql(args.statement), args)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

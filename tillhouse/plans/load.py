@@ -39,7 +39,7 @@ from tillhouse.schema import (
     Table,
 )
 from tillhouse.sources.store import Snapshot, TableStore
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_table, read_warehouse
 from tillhouse.sources.warehouse import TransactionalWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
@@ -112,12 +112,9 @@ def load_table(lines: DataFrame, warehouse: Warehouse, table: Table, order_by: S
 
 def copy_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE) -> None:
     """Fill an empty warehouse with the stored tables of a data folder."""
-
-    def copy(table: Table) -> None:
-        warehouse.append(table.name, read_table(spark, data_dir, table))
-
     warehouse.create(tables)
-    concurrently(spark, (partial(copy, table) for table in tables))
+    stored = read_warehouse(spark, data_dir, tables)
+    concurrently(spark, (partial(warehouse.append, name, rows) for name, rows in stored.items()))
 
 
 def working_copy(spark: SparkSession, data_dir: str, tables: Sequence[Table] = WAREHOUSE) -> TableStore:

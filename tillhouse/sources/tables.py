@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import WAREHOUSE, Table, require_columns
-from tillhouse.sources import files
 from tillhouse.sources.outputs import current_output, replace_output
 from tillhouse.sources.store import TableStore
 
@@ -17,35 +16,29 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read one table of a data folder.
-
-    Raw lines come from outside, and a declared schema would turn an absent column into silent nulls.
-    Their own schema is therefore checked. All other tables are read as declared, which costs no job.
-    """
-    path = table_path(data_dir, table)
-    if not files.exists(spark, path):
-        stored = TableStore(spark, data_dir).tables()
-        if table.name not in stored:
-            raise FileNotFoundError(f"{data_dir} holds no table {table.name}")
-        return stored[table.name]
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Read tables of a data folder, in the order given. Those of a store all come from one commit."""
+    stored = TableStore(spark, data_dir).tables()
+    return [stored[table.name] if table.name in stored else _read_file(spark, data_dir, table) for table in tables]
+
+
+def _read_file(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     if not table.raw:
-        return spark.read.schema(table.ddl).parquet(path)
-    rows = spark.read.parquet(path)
+        return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    # Raw lines come from outside, and a declared schema would turn an absent column into silent nulls.
+    rows = spark.read.parquet(table_path(data_dir, table))
     require_columns(rows.columns, table.columns)
     return rows.selectExpr(*table.columns)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Read several tables of a data folder, in the order given."""
-    return [read_table(spark, data_dir, table) for table in tables]
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read one table of a data folder."""
+    return read_tables(spark, data_dir, table)[0]
 
 
-def read_warehouse(
-    spark: SparkSession, data_dir: str, tables: Iterable[Table] = WAREHOUSE
-) -> dict[str, DataFrame]:
+def read_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[Table] = WAREHOUSE) -> dict[str, DataFrame]:
     """Read the star schema of a data folder, by table name."""
-    return {table.name: read_table(spark, data_dir, table) for table in tables}
+    return {table.name: rows for table, rows in zip(tables, read_tables(spark, data_dir, *tables))}
 
 
 def write_table(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
