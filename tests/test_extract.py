@@ -9,10 +9,10 @@ from tests.brute_force import extract_records, parse_file
 from tests.support import assert_same_rows, csv_bytes, final_plan, frame, read_rows, rows_of
 from tillhouse.operators.cleaning import clean_lines
 from tillhouse.plans import steps
-from tillhouse.plans.extract import extract, extract_order_files, extract_windows_1252, file_intake_report
+from tillhouse.plans.extract import admit_files, extract, extract_order_files, extract_windows_1252, file_intake_report
 from tillhouse.schema import ORDER_COLUMNS, ORDER_FILES, ORDER_HEADERS, MissingColumnsError
 from tillhouse.sources.csv_files import SCAN_ORDER, scan_order_csv
-from tillhouse.sources.deliveries import LARGE_FILE_BYTES, read_delivery_folder, read_records
+from tillhouse.sources.deliveries import read_delivery_folder, read_records
 from tillhouse.sources.tables import read_output, read_table
 
 HEADER = ",".join(ORDER_HEADERS).encode()
@@ -85,15 +85,15 @@ def test_utf_8_may_start_with_a_byte_order_mark(spark, tmp_path):
     assert rows_of(extract(frame(spark, ORDER_FILES, files), str(tmp_path), "utf-8"), "order_id") == [("€",)]
 
 
-def test_records_of_a_large_file_are_spread_over_tasks(spark):
-    files = deliveries(csv_bytes({"order_id": f"O{n}"} for n in range(200)))
-    records = read_records(frame(spark, ORDER_FILES, files), "latin-1", 19, LARGE_FILE_BYTES + 1)
+def test_records_of_a_dominant_file_are_spread_over_tasks(spark, tmp_path):
+    files = deliveries(csv_bytes({"order_id": f"O{n}", "city": "x" * 1000} for n in range(2000)), b"," * 50_000)
+    records = admit_files(frame(spark, ORDER_FILES, files), str(tmp_path))
     assert_same_rows(records, extract_records(files))
     assert records.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
 def test_a_later_filter_does_not_parse_records_again(spark, small_dir):
-    records = read_records(read_table(spark, small_dir, ORDER_FILES), "latin-1", 21, 0)
+    records = read_records(read_table(spark, small_dir, ORDER_FILES), "latin-1", 21)
     assert final_plan(clean_lines(records)).count("from_csv") == 1
 
 

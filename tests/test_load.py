@@ -3,12 +3,12 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import contents, frame, line, rows_of
+from tests.support import contents, frame, line, rows_of, write_data_folder
 from tillhouse.operators.integrity import IntegrityError, check_keys, orphan_keys
 from tillhouse.operators.star import first_lines, keyed_lines, table_rows
 from tillhouse.plans.load import load_atomically, load_lines
 from tillhouse.plans.maintenance import compact
-from tillhouse.plans.recovery import InterruptedWarehouse, LoadInterrupted
+from tillhouse.plans.recovery import InterruptedWarehouse, LoadInterrupted, atomic_load_commit
 from tillhouse.schema import DIM_PRODUCT, DIMENSIONS, FACT_SALES, FACT_SHIPPING, FACTS, STAGED_LINES, WAREHOUSE
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
@@ -81,6 +81,12 @@ def test_a_failed_atomic_load_shows_nothing(lines, store, one_load, tmp_path):
     assert contents(store) == one_load
 
 
+def test_the_commit_drill_fails_even_if_no_fact_gains_a_row(spark, tmp_path):
+    tables = dict.fromkeys(DIMENSIONS, []) | dict.fromkeys(FACTS, [{"order_id": "O1"}]) | {STAGED_LINES: [line(1)]}
+    customers = atomic_load_commit(spark, write_data_folder(tmp_path, tables)).where("table_name = 'dim_customer'")
+    assert rows_of(customers, "phase", "row_count") == [("after_commit", 1), ("after_failure", 0)]
+
+
 def test_rows_that_break_a_key_are_not_written(spark, store):
     with pytest.raises(IntegrityError, match="date_id: 1 null"):
         load_lines(frame(spark, STAGED_LINES, [line(1), line(2, order_date=None)]), store)

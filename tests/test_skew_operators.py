@@ -33,13 +33,21 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, how):
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
-def test_a_lookup_spreads_the_hot_key_evenly(spark):
+@pytest.fixture
+def hot_rows(spark):
+    """Rows with one key on a third of them, in a session that keeps its eight shuffle partitions."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    joined = lookup(rows, session.range(30_000).toDF("key"), ["key"], spread_by="id")
-    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 30_000 / 8 * 1.2
+    return session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+
+
+def assert_even_tasks(rows):
+    assert max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()) < 30_000 / 8 * 1.2
+
+
+def test_a_lookup_spreads_the_hot_key_evenly(hot_rows):
+    assert_even_tasks(lookup(hot_rows, hot_rows.selectExpr("id AS key"), ["key"], spread_by="id"))
 
 
 def test_a_small_batch_does_not_shuffle_the_stored_keys(spark):
@@ -56,9 +64,8 @@ def test_only_small_inputs_are_spread(spark):
     assert spread_if_small(large, "id") is large
 
 
-def test_slices_split_the_hot_key(skewed):
-    sizes = skewed.groupBy("key", ordered._slices(skewed, ["key"], ["id"]).number).count()
-    assert sizes.agg(F.max("count")).first()[0] < 30_000 / 8 * 1.6
+def test_numbering_spreads_the_hot_key_evenly(hot_rows):
+    assert_even_tasks(ordered.number_rows(hot_rows, ["key"], ["id"], "place").where("place > 0"))
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])

@@ -19,44 +19,54 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.runtime import shuffle_partitions
 
+# Slices fall on partitions at random, so it takes several on each to even them out.
+SLICES_PER_PARTITION = 16
 MAX_SLICES = 8192
 SAMPLES_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
 class _Slices:
+    """Expressions for a row's slice, and for whether its group may span several."""
+
     number: Column
     is_cut_group: Column
 
 
 def _slices(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> _Slices:
     """Choose cuts from a sample of bounded size. They affect only the balance, never the result."""
-    wanted = min(shuffle_partitions(rows.sparkSession), MAX_SLICES)
+
+    def group_hash(prefix: str = "") -> str:
+        return f"xxhash64({', '.join(['0', *(prefix + key for key in keys)])})"
+
+    wanted = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
     positions = rows.select(*keys, *order_by)
     fraction = min(1.0, wanted * SAMPLES_PER_SLICE / max(positions.count(), 1))
     evenly_spaced = f"filter(sort_array(collect_list(struct(*))), (cut, i) -> (i + 1) % {SAMPLES_PER_SLICE} = 0)"
-    group_of_cut = f"xxhash64({', '.join(['0', *(f'cut.{key}' for key in keys)])})"
     cuts_json, cut_groups = (
         positions.sample(fraction, seed=0)
         .selectExpr(f"{evenly_spaced} AS cuts")
-        .selectExpr("to_json(cuts)", f"transform(cuts, cut -> {group_of_cut})")
+        .selectExpr("to_json(cuts)", f"transform(cuts, cut -> {group_hash('cut.')})")
         .first()
     )
     if not cut_groups:
         return _Slices(F.lit(0), F.lit(False))
 
     cuts = F.from_json(F.lit(cuts_json), ArrayType(positions.schema))
-    position = F.struct(*keys, *order_by)
-    steps = F.lit([1 << bit for bit in reversed(range(len(cut_groups).bit_length()))])
-    cuts_passed = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed),
-    )
-    is_cut_group = F.expr(f"xxhash64({', '.join(['0', *keys])}) IN ({', '.join(f'{h}L' for h in set(cut_groups))})")
+    cuts_passed = _count_at_most(cuts, len(cut_groups), F.struct(*keys, *order_by))
+    is_cut_group = F.expr(f"{group_hash()} IN ({', '.join(f'{value}L' for value in set(cut_groups))})")
     return _Slices(F.when(is_cut_group, cuts_passed).otherwise(0), is_cut_group)
 
 
+def _count_at_most(ascending: Column, size: int, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(ascending, count + step) <= value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(size.bit_length()))]), F.lit(0), advance)
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -70,12 +80,11 @@ def running_totals(
     """
     slices = _slices(rows if cut_source is None else cut_source, keys, order_by)
     sliced = rows.withColumn("_slice", slices.number)
-    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.where(slices.is_cut_group)
         .groupBy(*keys, "_slice")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .withColumn("_group", F.struct(*keys) if keys else F.isnull("_slice"))
         .select(*keys, "_slice", *(F.sum(name).over(earlier_slices).alias(f"_carried_{name}") for name in amounts))
     )
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 ARCHIVE_ORDER = ("file_id", "record_no")
 FOLDER_ORDER = ("file_path", "record_no")
 EXTRACTED = "extracted"
+# A file beyond this size and beyond one core's share of all bytes would hold the job up if one task parsed it.
+SMALL_FILE_BYTES = 1024 * 1024
 
 
 def admit_files(files: DataFrame, report_path: str, encoding: str = LATIN_1) -> DataFrame:
@@ -31,14 +33,19 @@ def admit_files(files: DataFrame, report_path: str, encoding: str = LATIN_1) ->
     headers = inspect_files(files, encoding).selectExpr(
         *labels, "missing_headers", "fields", "length(content) AS bytes"
     )
-    is_rejected = "size(missing_headers) > 0"
     with cached(headers):
-        write_table(headers.where(is_rejected).drop("fields", "bytes"), report_path)
-        rejected, fields, size = headers.selectExpr(f"count_if({is_rejected})", "max(fields)", "max(bytes)").first()
-    if rejected:
-        log.warning("%d files lack a required header and were set aside, see %s", rejected, report_path)
-    spread = spread_if_small(files, labels[0])
-    return read_records(spread, encoding, most_fields=max(fields or 0, len(ORDER_COLUMNS)), most_bytes=size or 0)
+        write_table(headers.where("size(missing_headers) > 0").drop("fields", "bytes"), report_path)
+        found = headers.selectExpr(
+            "count_if(size(missing_headers) > 0) AS rejected",
+            f"coalesce(max(fields) FILTER (WHERE size(missing_headers) = 0), {len(ORDER_COLUMNS)}) AS most_fields",
+            "coalesce(max(bytes), 0) AS largest",
+            f"coalesce(sum(bytes), 0) / {files.sparkSession.sparkContext.defaultParallelism} AS bytes_per_core",
+        ).first()
+    if found.rejected:
+        log.warning("%d files lack a required header and were set aside, see %s", found.rejected, report_path)
+    if found.largest > max(found.bytes_per_core, SMALL_FILE_BYTES):
+        return read_records(files, encoding, found.most_fields, deal_out=True)
+    return read_records(spread_if_small(files, labels[0]), encoding, found.most_fields)
 
 
 def extract(files: DataFrame, work_dir: str, encoding: str = LATIN_1) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import unseen
 from tillhouse.operators.star import keyed_lines, table_rows
-from tillhouse.runtime import cached, scratch_folder, shuffle_partitions
+from tillhouse.runtime import cached, scratch_folder
 from tillhouse.schema import (
     DIMENSIONS,
     FACT_SALES,
@@ -77,7 +77,7 @@ def _write_months(change: Transaction, rows: DataFrame) -> None:
         *(F.sum(name).alias(name) for name in ("order_count", "new_orders")),
         *(F.sum(name).cast(MONEY_TOTAL).alias(name) for name in ("total_sales", "total_profit")),
     )
-    one_file_per_month = totals.repartition(shuffle_partitions(rows.sparkSession), "month_start")
+    one_file_per_month = totals.repartition(rows.sparkSession.sparkContext.defaultParallelism, "month_start")
     change.replace_partitions(MONTHLY_SUMMARY, one_file_per_month, "month_start")
 
 

@@ -72,6 +72,7 @@ def atomic_load_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     reader = TableStore(spark, store.location)
     with suppress(LoadInterrupted), store.transaction() as change:
         load_lines(lines, InterruptedWarehouse(change, stop_at=[FACT_SHIPPING]))
+        raise LoadInterrupted("the eighth table had nothing to write, so the failure comes just before the commit")
     after_failure = reader.tables()
 
     load_atomically(lines, store)

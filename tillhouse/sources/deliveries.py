@@ -22,8 +22,6 @@ from tillhouse.sources.csv_files import READ_OPTIONS
 
 FILE_PATTERN = "*.{csv,CSV}"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Once a file is larger than this, records are dealt out to all tasks before their fields are read.
-LARGE_FILE_BYTES = 16 * 1024 * 1024
 
 # A field is an optional quoted part, which may span lines, and what follows up to the next separator.
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -36,7 +34,10 @@ _REQUIRED = f"array({', '.join(map(literal, ORDER_HEADERS))})"
 
 
 def read_delivery_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The CSV files of a folder as deliveries, identified and ordered by their ``file_path``."""
+    """The CSV files of a folder as deliveries, identified and ordered by their ``file_path``.
+
+    Spark doesn't list files of zero bytes, so they are neither read nor reported.
+    """
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", FILE_PATTERN).load(folder)
     return files.selectExpr("path AS file_path", "content")
 
@@ -65,11 +66,12 @@ def inspect_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame, encoding: str, most_fields: int, most_bytes: int) -> DataFrame:
+def read_records(files: DataFrame, encoding: str, most_fields: int, deal_out: bool = False) -> DataFrame:
     """One row of untrimmed text per data record of each file that has all required headers.
 
     ``record_no`` counts a file's data records from 1. Missing markers and the fields that a short
-    record lacks are null. ``most_fields`` and ``most_bytes`` describe the widest and the largest file.
+    record lacks are null. ``most_fields`` is the width of the widest such file. With ``deal_out``, records
+    are spread over all tasks before their fields are read.
     """
     file_key = files.columns[0]
     records = (
@@ -88,7 +90,7 @@ def read_records(files: DataFrame, encoding: str, most_fields: int, most_bytes:
         )
         .where("record_no > 0")
     )
-    if most_bytes > LARGE_FILE_BYTES:
+    if deal_out:
         records = records.repartition(shuffle_partitions(files.sparkSession), file_key, "record_no")
 
     schema = ", ".join(f"field_{index} string" for index in range(most_fields))

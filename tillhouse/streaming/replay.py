@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.runtime import scratch_folder
@@ -47,9 +48,7 @@ def land_files(files: DataFrame, folder: str) -> None:
     The executors write the files. A repeated task writes the same bytes under the same names.
     """
 
-    def write(deliveries) -> None:
-        from pyarrow.fs import FileSystem
-
+    def write(deliveries: Iterator[Row]) -> None:
         system, path = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
         for file_id, content in deliveries:
             # Shifting makes every bigint positive, so that padded names sort like the numbers.
