@@ -8,11 +8,13 @@ from tests.support import final_plan, side_by_side
 from tillhouse.analytics.products import top_products_per_region
 from tillhouse.catalog import find_queries
 from tillhouse.cli import main
+from tillhouse.models.recommendations import product_recommendations
 from tillhouse.operators.cleaning import clean_lines
+from tillhouse.operators.series import dashboard_points
 from tillhouse.plans.dashboard import sales_by_category, top_products
 from tillhouse.plans.steps import fact_sales
 from tillhouse.schema import ORDER_LINES
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_table, read_warehouse
 
 QUERIES = find_queries()
 # Reports with one row per table, column or run. Everything else has no rows without input.
@@ -59,7 +61,14 @@ def test_first_lines_are_chosen_before_their_one_shuffle(spark, small_dir):
 
 def test_rankings_are_cut_before_they_are_shuffled(spark, small_dir):
     assert "TakeOrderedAndProject" in final_plan(top_products(spark, small_dir))
-    assert re.search("WindowGroupLimit.*Partial", final_plan(top_products_per_region(spark, small_dir)))
+    for query in (top_products_per_region, product_recommendations):
+        assert re.search("WindowGroupLimit.*Partial", final_plan(query(spark, small_dir)))
+
+
+def test_the_ten_series_take_one_fact_scan_per_foreign_key(spark, small_dir):
+    plan = final_plan(dashboard_points(read_warehouse(spark, small_dir)))
+    assert len(re.findall(r"FileScan parquet \[[^]]*(?:sales|profit)#", plan)) == 6
+    assert re.search("WindowGroupLimit.*Partial", plan) and "isnotnull(cast(" not in plan
 
 
 def test_cleaning_is_one_stage_that_the_jvm_can_compile(spark, small_dir, capsys):

@@ -3,13 +3,22 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import contents, frame, line, rows_of, write_data_folder
+from tests.support import contents, frame, line, read_rows, rows_of, write_data_folder
 from tillhouse.operators.integrity import IntegrityError, check_keys, orphan_keys
 from tillhouse.operators.star import first_lines, keyed_lines, table_rows
 from tillhouse.plans.load import load_atomically, load_lines
 from tillhouse.plans.maintenance import compact
 from tillhouse.plans.recovery import InterruptedWarehouse, LoadInterrupted, atomic_load_commit
-from tillhouse.schema import DIM_PRODUCT, DIMENSIONS, FACT_SALES, FACT_SHIPPING, FACTS, STAGED_LINES, WAREHOUSE
+from tillhouse.schema import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIMENSIONS,
+    FACT_SALES,
+    FACT_SHIPPING,
+    FACTS,
+    STAGED_LINES,
+    WAREHOUSE,
+)
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
 
@@ -52,6 +61,7 @@ def test_two_batches_equal_one_and_compaction_changes_no_row(lines, store, one_l
     assert contents(store) == one_load
     assert orphan_keys(store.tables()).isEmpty()
 
+    assert compact(store, max_folders=1, small_bytes=1) == []
     assert "fact_sales" in compact(store, max_folders=1)
     assert compact(store, max_folders=1) == []
     assert contents(store) == one_load
@@ -68,6 +78,21 @@ def test_a_restart_finishes_the_load_wherever_it_stopped(lines, store, one_load,
     assert contents(store) == one_load
 
 
+def test_a_small_batch_into_large_tables_gives_the_same_rows(spark, awkward_dir, store, one_load, tmp_path_factory):
+    rows = sorted(read_rows(awkward_dir, STAGED_LINES), key=lambda row: row["line_id"])
+    filler = spark.range(200_000).selectExpr(*(f"'filler' || id AS {key}" for key in ("order_id", "customer_id")))
+    for table in (DIM_CUSTOMER, *FACTS):
+        store.append(table.name, frame(spark, table, []).unionByName(filler.select(table.key), True))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    for batch in (rows[:500], rows[400:]):
+        batch_dir = write_data_folder(tmp_path_factory.mktemp("batch"), {STAGED_LINES: batch})
+        load_atomically(read_table(session, batch_dir, STAGED_LINES), TableStore(session, store.location))
+    for table in WAREHOUSE:
+        assert rows_of(store.tables()[table.name].where(f"{table.key} NOT LIKE 'filler%'")) == one_load[table.name]
+
+
 def test_a_failed_atomic_load_shows_nothing(lines, store, one_load, tmp_path):
     store.create(WAREHOUSE)
     with pytest.raises(LoadInterrupted), store.transaction() as change:

@@ -5,7 +5,8 @@ import pytest
 
 from tests.support import frame, line, rows_of
 from tillhouse.plans.load import working_copy
-from tillhouse.plans.marts import MONTHLY_SUMMARY, build_summary, export_order_mart, refresh_summary
+from tillhouse.plans.maintenance import compact
+from tillhouse.plans.marts import FOLDED_ORDERS, MONTHLY_SUMMARY, build_summary, export_order_mart, refresh_summary
 from tillhouse.plans.merges import corrected_orders, current_products, load_order_lines, merge_into
 from tillhouse.schema import DIM_PRODUCT, FACT_SALES, STAGED_LINES
 from tillhouse.sources.outputs import current_output
@@ -49,6 +50,7 @@ def test_a_refresh_rewrites_only_touched_months_and_counts_no_order_twice(spark,
     assert [folder.rpartition("=")[2] for folder in built & refreshed] == ["2021-01-01"]
 
     refresh_summary(store, orders(C=2, D=3))
+    assert compact(store, max_folders=1) == [FOLDED_ORDERS.name]
     assert folders() == refreshed
     refresh_summary(store, orders(D=3, E=3))
     assert rows_of(store.tables()[MONTHLY_SUMMARY], "month_start", "order_count", "new_orders", "total_sales") == [

@@ -62,7 +62,7 @@ def _adopt(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite the tables that many loads have scattered."""
+    """Merge the small folders that many loads have left."""
     for name in compact(_existing_store(args.warehouse), args.max_folders):
         print(f"compacted {name}")
 
@@ -121,16 +121,21 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
         job.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
-    daily.add_argument("--kind", choices=[kind.value for kind in SourceKind], default=SourceKind.DELIVERIES.value)
+    daily.add_argument(
+        "--kind",
+        choices=[kind.value for kind in SourceKind],
+        default=SourceKind.DELIVERIES.value,
+        help="files of any layout in a folder (default) or a Parquet archive, or large files of one layout",
+    )
     daily.add_argument("--stage", choices=STAGES, action="append", help="run only this stage; may be repeated")
-    landing.add_argument("--files-per-batch", type=int)
+    landing.add_argument("--files-per-batch", type=int, help="load at most this many files at a time, oldest first")
     landing.add_argument("--poll-seconds", type=int, help="keep watching, instead of stopping once caught up")
     dashboard.add_argument("--incremental", action="store_true", help="sum only new facts (folders only)")
     adoption.add_argument("--source", required=True, help="a data folder or a jdbc: address")
     compaction.add_argument("--warehouse", required=True, help="a folder")
-    compaction.add_argument("--max-folders", type=int, default=MAX_FOLDERS)
+    compaction.add_argument("--max-folders", type=int, default=MAX_FOLDERS, help="small folders to tolerate")
     query.add_argument("name", choices=sorted(find_queries()), metavar="name")
-    query.add_argument("--data-dir", required=True)
+    query.add_argument("--data-dir", required=True, help="a data folder or a warehouse folder")
     sql.add_argument("statement")
     return parser
 

@@ -12,7 +12,8 @@ from tillhouse.schema import DIMENSIONS, FACTS, WAREHOUSE
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import TransactionalWarehouse
 
-MAX_FOLDERS = 64
+MAX_FOLDERS = 32
+SMALL_FOLDER_BYTES = 1024**3
 
 
 def adopt(tables: Mapping[str, DataFrame], warehouse: TransactionalWarehouse) -> None:
@@ -26,15 +27,11 @@ def adopt(tables: Mapping[str, DataFrame], warehouse: TransactionalWarehouse) ->
             concurrently(warehouse.spark, (partial(change.append, table.name, tables[table.name]) for table in tier))
 
 
-def compact(store: TableStore, max_folders: int = MAX_FOLDERS) -> list[str]:
-    """Rewrite the warehouse tables that many loads have scattered, and return their names.
+def compact(store: TableStore, max_folders: int = MAX_FOLDERS, small_bytes: int = SMALL_FOLDER_BYTES) -> list[str]:
+    """Merge the small folders of each table that has more than ``max_folders`` of them; return those tables.
 
-    Every load adds a folder to a table, and every read lists them all. The rewritten tables have
-    files of even size and are published together. The old folders stay, for readers still using them.
+    Every load and stream batch adds a folder, and every read lists them all. Large folders are left
+    alone, so the cost doesn't grow with the table. The merged ones stay on disk for readers still using them.
     """
     with store.transaction() as change:
-        tables = change.tables()
-        names = [table.name for table in WAREHOUSE if table.name in tables]
-        scattered = [name for name in names if tables.folder_count(name) > max_folders]
-        concurrently(store.spark, (partial(change.replace, name, tables[name].hint("rebalance")) for name in scattered))
-    return scattered
+        return [name for name in change.tables() if change.merge_small_folders(name, small_bytes, max_folders)]

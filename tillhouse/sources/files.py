@@ -27,6 +27,11 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(path) or ()]
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, path = _resolve(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     system, path = _resolve(spark, location)
     stream = system.open(path)

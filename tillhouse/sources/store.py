@@ -122,9 +122,6 @@ class Snapshot(Mapping[str, DataFrame]):
             return self._store.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
         return self._store.spark.read.schema(schema).parquet(*paths)
 
-    def folder_count(self, name: str) -> int:
-        return len(self._version.folders[name])
-
     def only_appended(self, earlier: Snapshot, name: str) -> bool:
         """Whether a table still holds everything that it held in an earlier snapshot."""
         return set(earlier._version.folders.get(name, ())) <= set(self._version.folders[name])
@@ -187,6 +184,22 @@ class Transaction:
         ]
         self.include(name, rows, [f"{folder}/{part}" for part in sorted(parts)])
 
+    def merge_small_folders(self, name: str, below_bytes: int, tolerated: int) -> bool:
+        """Rewrite a table's small folders as one if there are more than ``tolerated``. Partitions stay apart."""
+        folders = self.version.folders[name]
+        small = [
+            folder
+            for folder in folders
+            if "/part=" not in folder
+            and files.total_bytes(self._store.spark, f"{self._store.location}/{folder}") < below_bytes
+        ]
+        if len(small) <= tolerated:
+            return False
+        rows = Snapshot(self._store, Version(schemas=self.version.schemas, folders={name: small}))[name]
+        merged = self._store.write_folder(name, rows.hint("rebalance"))
+        self.version.folders[name] = [*sorted(set(folders) - set(small)), merged]
+        return True
+
     def include(self, name: str, rows: DataFrame, folders: list[str]) -> None:
         """List folders written from ``rows`` under a table. An undeclared table takes their schema."""
         declared = StructType.fromDDL(self.version.schemas.setdefault(name, rows.schema.toNullable().toDDL()))
