@@ -39,7 +39,7 @@ def hot_rows(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    return session.range(0, 30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
 
 
 def assert_even_tasks(rows):
