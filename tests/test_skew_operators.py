@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, rows_of
 from tillhouse.operators import ordered
+from tillhouse.operators.bloom import possibly_among
 from tillhouse.operators.components import connected_components, shared_value_edges
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import unseen
@@ -58,6 +59,21 @@ def test_a_small_batch_does_not_shuffle_the_stored_keys(spark):
     assert rows_of(new) == [(5_000_000,), (5_000_001,)]
 
 
+def test_a_batch_too_large_to_broadcast_is_compared_through_a_bloom_filter(spark_at_scale):
+    stored, batch = spark_at_scale.range(1_000_000), spark_at_scale.range(990_000, 1_000_003)
+    new = unseen(batch, stored, ["id"])
+    assert "bit_or" in final_plan(new)
+    assert rows_of(new) == [(1_000_000,), (1_000_001,), (1_000_002,)]
+
+
+@pytest.mark.parametrize(("words", "most_others"), [(1000, 0.04), (1, 1)])
+def test_a_bloom_filter_loses_no_wanted_key_however_full_it_is(spark, words, most_others):
+    rows = spark.range(107_000).selectExpr("id", "'order ' || id AS key")
+    kept = possibly_among(rows, rows.where("id < 7000"), ["key"], words)
+    assert kept.where("id < 7000").count() == 7000
+    assert kept.where("id >= 7000").count() <= most_others * 100_000
+
+
 def test_only_small_inputs_are_spread(spark):
     small, large = (spark.range(0, rows, numPartitions=1) for rows in (10**6, 10**12))
     assert "Exchange" in final_plan(spread_if_small(small, "id"))

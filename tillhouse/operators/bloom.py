@@ -1,0 +1,32 @@
+"""Narrowing a very large table to the keys of a batch at the scan, before anything is shuffled."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.quoting import identifier
+
+# The bound on the broadcast, in rows of two longs. With 30 million keys about 3% of all other rows get through.
+FILTER_WORDS = 2**22
+BITS_PER_KEY = 4
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """All ``rows`` whose key occurs in ``wanted``, and a few others.
+
+    This is a blocked Bloom filter: each wanted key sets a few bits in one of a fixed number of words.
+    More keys make it less selective, but never larger and never wrong.
+    """
+    hashed = f"xxhash64({', '.join(map(identifier, keys))})"
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {58 - 6 * n}) & 63))" for n in range(BITS_PER_KEY))
+    signature = (f"pmod({hashed}, {words}) AS _word", f"{' | '.join(bits)} AS _bits")
+    bloom = wanted.selectExpr(*signature).groupBy("_word").agg(F.bit_or("_bits").alias("_set_bits"))
+    return (
+        rows.selectExpr("*", *signature)
+        .join(F.broadcast(bloom), "_word")
+        .where("_set_bits & _bits = _bits")
+        .select(*rows.columns)
+    )
