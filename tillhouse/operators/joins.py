@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import identifier
 from tillhouse.operators.frequent import frequent_values
-from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.operators.sizing import fits_broadcast, looks_small
 from tillhouse.runtime import shuffle_partitions
 
 # Keys with at least this share of the rows are salted. Milder skew is left to adaptive execution.
 HOT_SHARE = 0.002
 # Salts fall on partitions at random, so it takes several on each to even them out.
 SALTS_PER_PARTITION = 32
+# Rows of up to this many times the broadcast threshold are less than one task's share, however they are skewed.
+ONE_TASK = 8
 
 
 def lookup(
@@ -30,7 +32,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, by an ``inner`` or a ``left`` join.
 
-    If a side is within the broadcast threshold, this is a plain join. Otherwise one pass over the keys
+    A table that is small when decoded is broadcast. Otherwise, unless the rows are few, one pass over the keys
     finds the hot ones, null among them. Their rows are dealt out by a hash of the column ``spread_by``,
     and only their few table rows are copied. In a chain of lookups, ``key_source`` names the frame from
     before the joins, on which that pass is cheaper. The keys must have the same types on both sides.
@@ -39,8 +41,11 @@ def lookup(
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if looks_small(table):
+        # Spark would broadcast it by its compressed size.
+        table = table.hint("merge")
     key_source = rows if key_source is None else key_source
-    if fits_broadcast(key_source):
+    if looks_small(key_source, ONE_TASK):
         return rows.join(table, list(keys), how)
 
     key_hash = f"xxhash64({', '.join(map(identifier, keys))})"

@@ -1,10 +1,14 @@
-"""Decisions by Spark's size estimate of a frame, which costs no job."""
+"""Decisions by the size of a frame. They change plans, never results."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from tillhouse.functions.quoting import identifier
 
 # Up to this size a table may be a single Parquet row group, which only one task can read.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -12,12 +16,34 @@ MIN_BYTES_PER_TASK = 256 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which costs no job but goes by the compressed size of files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def looks_small(rows: DataFrame, times: int = 1) -> bool:
+    """Whether the estimate is within so many ``times`` the broadcast threshold."""
+    return estimated_bytes(rows) <= times * broadcast_threshold(rows)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a frame is within the session's broadcast threshold."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the decoded values are within the broadcast threshold. Only a frame that looks small is read."""
+    if not looks_small(rows):
+        return False
+    row_bytes = sum(_decoded_bytes(F.col(identifier(field.name)), field.dataType) for field in rows.schema)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_threshold(rows)
+
+
+def _decoded_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum(_decoded_bytes(value[field.name], field.dataType) for field in kind)
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, ArrayType):
+        return F.zeroifnull(F.aggregate(value, slot, lambda size, item: size + _decoded_bytes(item, kind.elementType)))
+    return slot + F.zeroifnull(F.octet_length(value)) if isinstance(kind, StringType | BinaryType) else slot
 
 
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
