@@ -59,13 +59,15 @@ def test_neither_partitioning_nor_the_size_of_the_head_changes_a_score(spark, sp
 
 def test_probabilities_add_up_and_the_counts_are_the_gradient():
     draw = np.random.default_rng(1)
-    weights = draw.normal(size=(len(maxent.FEATURES), maxent.WIDTH, 8)).astype(np.float32)
-    bias = maxent.unigram_bias(draw.uniform(1, 9, maxent.OUTCOMES))
+    weights = draw.normal(size=(len(maxent.FEATURES), 8, maxent.WIDTH)).astype(np.float32)
+    priors = maxent.unigram_priors(draw.uniform(1, 9, maxent.OUTCOMES))
     outcomes = np.array([[5, 700, last] for last in range(maxent.OUTCOMES)]).ravel()
     lengths = np.full(maxent.OUTCOMES, 3)
-    assert (10 ** maxent.log10_probabilities(weights, bias, outcomes, lengths)[2::3]).sum() == pytest.approx(1, 1e-5)
+    assert (10 ** maxent.log10_probabilities(weights, priors, outcomes, lengths)[2::3]).sum() == pytest.approx(1, 1e-5)
 
-    counts, direction = np.zeros((2, *weights.shape)), draw.normal(size=weights.shape).astype(np.float32) / 50
-    maxent.count_features(counts, weights, bias, outcomes, lengths)
-    up, down = (maxent.log10_probabilities(weights + way * direction, bias, outcomes, lengths).sum() for way in (1, -1))
+    counts = maxent.count_features(weights, priors, outcomes, lengths)
+    direction = draw.normal(size=weights.shape).astype(np.float32) / 50
+    up, down = (
+        maxent.log10_probabilities(weights + way * direction, priors, outcomes, lengths).sum() for way in (1, -1)
+    )
     assert (up - down) / 2 * math.log(10) == pytest.approx(((counts[0] - counts[1]) * direction).sum(), rel=1e-2)

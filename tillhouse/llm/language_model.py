@@ -79,8 +79,9 @@ def train_language_model(
     masses[: len(own)] = own["count"].to_numpy() + 1
     np.subtract.at(masses, OWN_OUTCOMES + _endings(own["word"].combine_chunks()), masses[: len(own)].copy())
 
-    weights = _fit_weights(texts, own["word"].to_pylist(), maxent.unigram_bias(masses), updates, hash_bits)
-    return LanguageModel(sum(row[1] for row in by_ending), sum(row[2] for row in by_ending), head, tail, masses, weights)
+    weights = _fit_weights(texts, own["word"].to_pylist(), maxent.unigram_priors(masses), updates, hash_bits)
+    tokens, words = sum(row[1] for row in by_ending), sum(row[2] for row in by_ending)
+    return LanguageModel(tokens, words, head, tail, masses, weights)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -151,15 +152,17 @@ def _split_vocabulary(counts: DataFrame, size: int) -> tuple[pa.Table, DataFrame
     return head, counts.where(~is_short | comes_later)
 
 
-def _fit_weights(texts: DataFrame, own_words: list[str], bias: np.ndarray, updates: int, hash_bits: int) -> np.ndarray:
+def _fit_weights(
+    texts: DataFrame, own_words: list[str], priors: np.ndarray, updates: int, hash_bits: int
+) -> np.ndarray:
     """Online Newton ascent with a diagonal curvature, which accumulates so that later steps refine earlier ones."""
     context = texts.sparkSession.sparkContext
-    weights = np.zeros((len(maxent.FEATURES), maxent.WIDTH, 2**hash_bits), np.float32)
+    weights = np.zeros((len(maxent.FEATURES), 2**hash_bits, maxent.WIDTH), np.float32)
     curvature = np.full_like(weights, REGULARISATION)
     # A task sends a whole gradient however little it read, so each takes as many splits as there are parts.
     tasks = max(context.defaultParallelism, texts.rdd.getNumPartitions() // (2 * updates))
     for update in range(updates):
-        shared = context.broadcast((own_words, bias, weights))
+        shared = context.broadcast((own_words, priors, weights))
         slices = (
             texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(updates)) == update)
             .select("text")
@@ -179,14 +182,12 @@ def _fit_weights(texts: DataFrame, own_words: list[str], bias: np.ndarray, updat
 
 
 def _count_features(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    own_words, bias, weights = shared.value
+    own_words, priors, weights = shared.value
     totals = np.zeros((2, *weights.shape))
     for batch in text_chunks(batches):
         tokens = _tokens(batch["text"])
         ranks = pc.index_in(tokens.vocabulary, pa.array(own_words, pa.string())).fill_null(-1).to_numpy()
-        counts = np.zeros_like(totals, np.float32)
-        maxent.count_features(counts, weights, bias, _outcomes(tokens, ranks), tokens.counts)
-        totals += counts
+        totals += maxent.count_features(weights, priors, _outcomes(tokens, ranks), tokens.counts)
     if totals.any():
         flat = totals.ravel()
         yield _slice_batch({start: flat[start : start + SLICE_VALUES] for start in range(0, len(flat), SLICE_VALUES)})
@@ -209,13 +210,13 @@ def _slice_batch(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
 def _score_texts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """Everything but the counts of the tokens outside the head, which are passed on as ``rest``."""
     head, masses, weights = shared.value
-    bias, mass_logs = maxent.unigram_bias(masses), np.log10(np.maximum(masses, 1))
+    priors, mass_logs = maxent.unigram_priors(masses), np.log10(np.maximum(masses, 1))
     count_logs = np.append(np.log10(head["count"].to_numpy() + 1), 0.0)
     for batch in text_chunks(batches, BATCH_BYTES):
         tokens = _tokens(batch["text"])
         ranks = pc.index_in(tokens.vocabulary, head["word"]).fill_null(-1).to_numpy()
         outcomes, token_ranks, starts = _outcomes(tokens, ranks), ranks[tokens.indices], offsets_of(tokens.counts)[:-1]
-        context_logs = maxent.log10_probabilities(weights, bias, outcomes, tokens.counts) - mass_logs[outcomes]
+        context_logs = maxent.log10_probabilities(weights, priors, outcomes, tokens.counts) - mass_logs[outcomes]
         in_head = np.add.reduceat(token_ranks >= 0, starts, dtype=np.int64)
         rest = tokens.vocabulary.take(tokens.indices[token_ranks < 0])
         yield pa.record_batch(

@@ -18,17 +18,17 @@ WIDTH = 32
 OUTCOMES = WIDTH * WIDTH
 # How far back each feature looks: the bigram, the trigram, and the bigram that skips a word.
 FEATURES = ((1,), (1, 2), (2,))
-# So many tokens at a time keep the logits in the processor's cache.
-STEP = 8192
+# So many tokens at a time keep the odds in the processor's cache.
+STEP = 4096
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def unigram_bias(masses: np.ndarray) -> np.ndarray:
-    """Logits by choice and softmax. Softmax 0 picks the class, and softmax 1 + c the slot in class c."""
+def unigram_priors(masses: np.ndarray) -> np.ndarray:
+    """Odds by softmax and choice. Softmax 0 picks the class, and softmax 1 + c the slot in class c."""
     by_class = np.maximum(masses, 1e-9).reshape(WIDTH, WIDTH)
     table = np.vstack([by_class.sum(1), by_class])
-    return np.log(table / table.sum(1, keepdims=True)).T.astype(np.float32, order="C")
+    return (table / table.sum(1, keepdims=True)).astype(np.float32)
 
 
 def history_hashes(outcomes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -44,38 +44,43 @@ def history_hashes(outcomes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _softmaxes(
-    weights: np.ndarray, bias: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray
+    weights: np.ndarray, priors: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """For both factors of each step of tokens: their span, rows of weights, true choices and distributions."""
-    hashes = history_hashes(outcomes, lengths)
-    spare_bits = np.uint64(65 - weights.shape[2].bit_length())
+    """For both factors of each step of tokens: their span, rows of weights, true choices and the odds of all."""
+    hashes, factors = history_hashes(outcomes, lengths), np.exp(weights)
+    spare_bits = np.uint64(65 - weights.shape[1].bit_length())
     for start in range(0, len(outcomes), STEP):
         span = slice(start, start + STEP)
         classes, slots = np.divmod(outcomes[span], WIDTH)
         for softmax, choices in ((np.zeros_like(classes), classes), (1 + classes, slots)):
             rows = ((hashes[:, span] + softmax.astype(np.uint64)) * _MULTIPLIER >> spare_bits).view(np.int64)
-            logits = bias.take(softmax, axis=1, mode="clip")
-            for table, feature_rows in zip(weights, rows):
-                logits += table.take(feature_rows, axis=1, mode="clip")
-            odds = np.exp(logits - logits.max(0), out=logits)
-            odds /= odds.sum(0)
+            odds = priors.take(softmax, axis=0)
+            for table, feature_rows in zip(factors, rows):
+                odds *= table.take(feature_rows, axis=0)
             yield span, rows, choices, odds
 
 
-def log10_probabilities(weights: np.ndarray, bias: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def log10_probabilities(
+    weights: np.ndarray, priors: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
     """log10 P(outcome | history) for every token."""
     logs = np.zeros(len(outcomes))
-    for span, _, choices, distributions in _softmaxes(weights, bias, outcomes, lengths):
-        logs[span] += np.log10(distributions[choices, np.arange(len(choices))], dtype=np.float64)
+    for span, _, choices, odds in _softmaxes(weights, priors, outcomes, lengths):
+        logs[span] += np.log10(odds[np.arange(len(choices)), choices] / np.einsum("tc->t", odds), dtype=np.float64)
     return logs
 
 
-def count_features(
-    counts: np.ndarray, weights: np.ndarray, bias: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray
-) -> None:
-    """Add how often each weight was observed and expected to ``counts``. Their difference is the gradient."""
-    for _, rows, choices, distributions in _softmaxes(weights, bias, outcomes, lengths):
-        for observed, expected, feature_rows in zip(*counts, rows):
-            np.add.at(observed.reshape(-1), choices * observed.shape[1] + feature_rows, observed.dtype.type(1))
-            for sums, probabilities in zip(expected, distributions):
+def count_features(weights: np.ndarray, priors: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How often each weight was observed, and how often expected. The difference is the gradient."""
+    features, table_rows, _ = weights.shape
+    observed = np.zeros((features, table_rows * WIDTH), np.int64)
+    # ``add.at`` is fast only in one dimension. As complex numbers, two choices are added in each pass.
+    expected = np.zeros((features, WIDTH // 2, table_rows), np.complex64)
+    for _, rows, choices, odds in _softmaxes(weights, priors, outcomes, lengths):
+        odds /= np.einsum("tc->t", odds)[:, None]
+        by_choices = odds.view(np.complex64).T.copy()
+        for feature, feature_rows in enumerate(rows):
+            np.add.at(observed[feature], feature_rows * WIDTH + choices, 1)
+            for sums, probabilities in zip(expected[feature], by_choices):
                 np.add.at(sums, feature_rows, probabilities)
+    return np.stack([observed.reshape(weights.shape), expected.transpose(0, 2, 1).copy().view(np.float32)])
