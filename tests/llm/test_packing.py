@@ -65,6 +65,15 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_the_sequences(spark, corpus_dir
     assert max(filled.values()) <= 4096 and len(filled) <= lower_bound([row.length for row in rows], 4096) + 1
 
 
+def test_tokenizing_by_word_changes_no_id(spark):
+    draw, parts = random.Random(1), [*"abJİßΣяЙé  .,,!?'sst\n\x0b\x1c\xa0\u0301\u030c\u037e1²😀", "<|endoftext|>", "</w>"]
+    rows = documents(spark, [(n, "".join(draw.choices(parts, k=n % 30))) for n in range(10_000)])
+    whole, by_word = (
+        token_pieces(rows, tokenizer_path(TOKENIZER_FILE), end_id=1, max_tokens=16, by_word=way) for way in (False, True)
+    )
+    assert whole.collect() == by_word.collect()
+
+
 def test_sequences_from_many_shards_decode_to_the_texts(spark_in_pieces):
     path, texts = tokenizer_path("byte_bpe_50k.json"), {n: prose(n, n % 30) for n in range(200)}
     pieces = token_pieces(documents(spark_in_pieces, texts.items()), path, end_id=50256, max_tokens=64)

@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,10 @@ CALL_BYTES = 256 << 10
 # Within this much text each distinct word is tokenized once.
 VOCABULARY_BYTES = 40 << 20
 WORDS_PER_OUTPUT_BATCH = 1 << 19
-# Distinct words are tokenized in long strings, with this rare word of one token between them.
-SEPARATOR = "~"
-_PROBE = f"It's  a\tBée,\n{SEPARATOR} 12 's é ́x ΣΑΣ .. !\r\n"
+JOINED_BYTES = 4096
+# Latin and Russian letters, on which all versions of Unicode agree, but for İ, whose lower case ends in a mark.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏА-я]"
+_PROBE = "It's  a\tBée,\n~ 12 's é ́x ΣΑΣ .. !\r\n"
 
 
 def token_pieces(
@@ -35,7 +37,7 @@ def token_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian 32-bit). Only the last
     piece is shorter. ``by_word`` is several times faster and gives the same ids for a tokenizer that splits at
-    white space and drops it; another is refused. The file is read by the application and broadcast.
+    white space and punctuation and marks word ends; another is refused. The file is read once and broadcast.
 
     A null or empty text is just ``end_id``. Every row is a document of its own, also with a null or repeated id.
     Other columns are ignored.
@@ -43,26 +45,33 @@ def token_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if by_word and not _splits_at_spaces(tokenizer):
+    if by_word and not _tokenizes_by_word(tokenizer):
         raise ValueError(f"{tokenizer_file} doesn't tokenize each word on its own")
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    word_ends = _word_ends(tokenizer) if by_word else None
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer.to_str(), word_ends))
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
-        partial(_pieces, shared=shared, end_id=end_id, max_tokens=max_tokens, by_word=by_word),
+        partial(_pieces, shared=shared, end_id=end_id, max_tokens=max_tokens),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+def _tokenizes_by_word(tokenizer: Tokenizer) -> bool:
+    whole, by_word = _encode(tokenizer, [_PROBE]), _encode(tokenizer, _PROBE.replace(",", " ,").split())
+    return bool(getattr(tokenizer.model, "end_of_word_suffix", None)) and np.array_equal(whole[0], by_word[0])
 
-    return len(ids(SEPARATOR)) == 1 and ids(_PROBE) == list(chain.from_iterable(map(ids, _PROBE.split())))
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token ends a word."""
+    ids, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+    ends = np.zeros(max(ids.values()) + 1, bool)
+    ends[[number for token, number in ids.items() if token.endswith(suffix)]] = True
+    return ends
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts, and how many each has."""
     encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.array([len(ids) for ids in encoded])
+    return np.fromiter(chain.from_iterable(encoded), ID_TYPE), np.array([len(ids) for ids in encoded], np.int64)
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -70,37 +79,48 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice
         yield span, *_encode(tokenizer, texts[span].to_pylist())
 
 
-def _encode_vocabulary(tokenizer: Tokenizer, vocabulary: pa.Array) -> pa.LargeListArray:
-    (separator,), _ = _encode(tokenizer, [SEPARATOR])
-    parts = []
-    for span in text_spans(vocabulary, 1024):
-        words = vocabulary[span].to_pylist()
-        ids, _ = _encode(tokenizer, [f" {SEPARATOR} ".join(words)])
-        marks = np.flatnonzero(ids == separator)
-        if len(marks) == len(words) - 1:
-            parts.append((ids[ids != separator], np.diff(marks, prepend=-1, append=len(ids)) - 1))
-        else:
-            parts.append(_encode(tokenizer, words))
-    ids, lengths = map(np.concatenate, zip(*parts))
-    return pa.LargeListArray.from_arrays(offsets_of(lengths), ids)
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def _encode_by_word(
+    tokenizer: Tokenizer, texts: pa.Array, word_ends: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     words = split_words(texts)
-    spellings, word_offsets = _encode_vocabulary(tokenizer, words.vocabulary), offsets_of(words.counts)
+    # Parting words from their closing punctuation leaves far fewer distinct ones.
+    parts = split_words(pc.replace_substring_regex(words.vocabulary, f"({_LETTER})([.,;:!?]+)$", r"\1 \2"))
+    ids, lengths = _spell(_encode_vocabulary(tokenizer, parts.vocabulary, word_ends), parts.indices, parts.counts)
+    spellings, offsets = pa.LargeListArray.from_arrays(offsets_of(lengths), ids), offsets_of(words.counts)
     for span in spans(words.counts, WORDS_PER_OUTPUT_BATCH):
-        bounds = word_offsets[span.start : span.stop + 1]
-        spelled = spellings.take(words.indices[bounds[0] : bounds[-1]])
-        yield span, spelled.flatten().to_numpy(), np.diff(spelled.offsets.to_numpy()[bounds - bounds[0]])
+        yield span, *_spell(spellings, words.indices[offsets[span.start] : offsets[span.stop]], words.counts[span])
+
+
+def _spell(spellings: pa.Array, indices: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of texts that have ``counts`` of the words at ``indices``, and how many each text has."""
+    spelled = spellings.take(indices)
+    return spelled.flatten().to_numpy(), np.diff(spelled.offsets.to_numpy()[offsets_of(counts)])
+
+
+def _encode_vocabulary(tokenizer: Tokenizer, vocabulary: pa.Array, word_ends: np.ndarray) -> pa.Array:
+    """The ids of each word. Words of letters go to the library as one string, and its word ends part them again."""
+    is_plain = pc.match_substring_regex(vocabulary, f"^{_LETTER}+$").to_numpy(zero_copy_only=False)
+    plain, others = vocabulary.filter(is_plain), vocabulary.filter(~is_plain)
+    encoded = [_encode(tokenizer, [])]
+    for span in text_spans(plain, JOINED_BYTES):
+        words = plain[span].to_pylist()
+        ids, _ = _encode(tokenizer, [" ".join(words)])
+        ends = np.flatnonzero(word_ends[ids])
+        encoded.append((ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else _encode(tokenizer, words))
+    encoded += [(ids, lengths) for _, ids, lengths in _encode_texts(tokenizer, others)]
+    ids, lengths = map(np.concatenate, zip(*encoded))
+    places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+    return pa.LargeListArray.from_arrays(offsets_of(lengths), ids).take(places)
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, max_tokens: int, by_word: bool
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, max_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(shared.value)
-    encode = _encode_by_word if by_word else _encode_texts
+    definition, word_ends = shared.value
+    tokenizer = Tokenizer.from_str(definition)
+    encode = _encode_texts if word_ends is None else partial(_encode_by_word, word_ends=word_ends)
     for batch in text_chunks(batches, VOCABULARY_BYTES):
         for span, ids, counts in encode(tokenizer, batch["text"]):
             ids = np.insert(ids, np.cumsum(counts), end_id)
