@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, line, read_rows, rows_of, run_sql
+from tests.support import assert_same_rows, frame, line, read_rows, rows_of, run_sql, write_data_folder
 from tillhouse.functions.expressions_sql import delivery_time
 from tillhouse.models import clusters, delivery, demand, losses, recommendations, stock
 from tillhouse.schema import DIM_PRODUCT, DIM_REGION, FACT_CUSTOMER_BEHAVIOR, FACT_SALES, FACT_SHIPPING, STAGED_LINES
@@ -150,7 +150,8 @@ def checked_suggestions(found, owned):
     return suggested
 
 
-def test_suggestions_beat_the_best_sellers(spark, data_dir):
+def count_hits(spark, data_dir):
+    """How many customers later bought a suggestion, and how many one of the best sellers."""
     owned, later = purchases(data_dir)
     suggested = checked_suggestions(recommendations.product_recommendations(spark, data_dir), owned)
     buyers = Counter(product for products in owned.values() for product in products)
@@ -160,6 +161,11 @@ def test_suggestions_beat_the_best_sellers(spark, data_dir):
         not later[customer].isdisjoint(islice((p for p in best_sellers if p not in products), 5))
         for customer, products in owned.items()
     )
+    return hits, baseline_hits
+
+
+def test_suggestions_beat_the_best_sellers(spark, data_dir):
+    hits, baseline_hits = count_hits(spark, data_dir)
     assert hits > baseline_hits
 
 
@@ -197,3 +203,22 @@ def test_the_stock_plan_covers_every_pair_with_demand(spark_at_scale, awkward_di
     orders = demand.demand_orders(read_table(spark_at_scale, awkward_dir, FACT_SALES))
     assert rows_of(plan, "region_id", "product_id") == rows_of(orders["region_id", "product_id"].dropna().distinct())
     assert all(units >= 0 for (units,) in rows_of(plan, "stock_units"))
+
+
+@pytest.mark.parametrize("stray", [date(2001, 3, 1), date(2022, 6, 1), date(2031, 3, 1)])
+def test_one_mistyped_date_hardly_moves_the_plan_or_the_forecast(spark, data_root, stray):
+    sales, products, regions = read_tables(spark, f"{data_root}/sf0.01", FACT_SALES, DIM_PRODUCT, DIM_REGION)
+    order = {"order_id": "stray", "product_id": "P", "region_id": "R", "order_date": stray, "quantity": 1, "sales": 1}
+
+    def totals(rows):
+        planned, forecast = stock.plan_stock(rows, products, regions), demand.backtest_demand(rows)
+        return planned.agg(F.sum("stock_units")).first()[0], forecast.agg(F.sum("forecast_units")).first()[0]
+
+    assert totals(sales.union(frame(spark, FACT_SALES, [order]))) == pytest.approx(totals(sales), rel=0.01)
+
+
+def test_customers_of_disjoint_markets_get_their_own_market_s_products(spark, data_root, tmp_path):
+    given = [row for row in read_rows(f"{data_root}/sf0.01", STAGED_LINES) if row["customer_id"] and row["product_id"]]
+    lines = [row | {key: f"{m}:{row[key]}" for key in ("customer_id", "product_id")} for m in range(5) for row in given]
+    hits, baseline_hits = count_hits(spark, write_data_folder(tmp_path, {STAGED_LINES: lines}))
+    assert hits > 1.5 * baseline_hits

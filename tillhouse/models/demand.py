@@ -6,8 +6,10 @@ the shop's units are forecast first and then shared out by each product's part o
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ HORIZON_MONTHS = 3
 DECAY = 0.9
 # A product's order size is averaged with this many typical orders, so one bulk order doesn't set its forecast.
 PRIOR_ORDERS = 50
+# A first or last month with less than this share of a typical month's orders is taken for mistyped dates.
+STRAY_SHARE = 0.1
 
 
 def demand_orders(sales: DataFrame) -> DataFrame:
@@ -31,6 +35,19 @@ def demand_orders(sales: DataFrame) -> DataFrame:
     return orders.withColumn("month_no", month_number("order_date"))
 
 
+def trading_months(orders: Mapping[int, int]) -> range:
+    """The months from the first to the last with real volume, given the number of orders in each.
+
+    The typical month is the one of the median order, which no number of stray months can move far.
+    """
+    if not orders:
+        return range(0)
+    sizes = sorted(orders.values())
+    typical = sizes[bisect_left(list(accumulate(sizes)), sum(sizes) / 2)]
+    busy = [month for month, count in orders.items() if count >= STRAY_SHARE * typical]
+    return range(min(busy), max(busy) + 1)
+
+
 def shop_forecast(units: Mapping[int, int], start: int, horizon: int) -> list[float]:
     """The shop's units in ``horizon`` months from month number ``start``, given its units before that.
 
@@ -67,8 +84,11 @@ def forecast_demand(orders: DataFrame, keys: Sequence[str], start: int, horizon:
         F.expr("sum(weight * quantity) AS units"),
         F.expr("sum(weight * quantity * quantity) AS squares"),
     ]
-    months = sorted(history.groupBy("month_no").agg(F.sum("quantity").alias("sold"), *weighted).collect())
-    shop_units = shop_forecast({month.month_no: month.sold for month in months}, start, horizon)
+    plain = [F.count("*").alias("placed"), F.sum("quantity").alias("sold")]
+    months = sorted(history.groupBy("month_no").agg(*plain, *weighted).collect())
+    opened = trading_months({month.month_no: month.placed for month in months}).start
+    sold = {month.month_no: month.sold for month in months if month.month_no >= opened}
+    shop_units = shop_forecast(sold, start, horizon)
     all_orders, all_units, all_squares = (
         sum(month[name] for month in months) or 1.0 for name in ("orders", "units", "squares")
     )

@@ -1,8 +1,9 @@
 """Products to suggest to each customer.
 
-Customers keep to a few sub-categories, and within one they favour what others buy. A product's score
-is the customer's taste for its sub-category times its share of that sub-category's buyers. Taste is
-the number of products owned there, smoothed towards the taste of all customers.
+Customers who buy the same products form a market, found by label propagation on the graph of purchases.
+Within a market they keep to a few sub-categories, and within one they favour what the others buy. A
+product's score is the customer's taste for its sub-category times its share of that sub-category's buyers
+in the market. Taste is the number of products owned there, smoothed towards the taste of the market.
 
 No customer is scored against the whole catalogue and no pairs of products are formed. Someone who owns
 n products of a ranking finds their k best others among its first n + k, so the candidates are linear
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,9 +28,12 @@ from tillhouse.sources.tables import read_table
 
 FIRST_UNSEEN_DAY = date(2024, 7, 1)
 SUGGESTIONS = 5
-# The taste of all customers weighs as much as this many own products.
+# The taste of a market weighs as much as this many own products.
 PRIOR_PRODUCTS = 10.0
 BLOCK_PLACES = 1000
+VOTES = 2
+# A market with fewer customers says too little, and they join the largest.
+SMALLEST_MARKET = 20
 
 
 def _catalogue(purchases: DataFrame) -> DataFrame:
@@ -51,9 +56,20 @@ def _ranking(catalogue: DataFrame, within: Sequence[str]) -> DataFrame:
     return materialize(number_rows(most_bought_first, within, ["rarity", "product_id"], "place"))
 
 
-def _ranking_by_kind(catalogue: DataFrame) -> DataFrame:
-    kinds = materialize(catalogue.groupBy("sub_category").agg(F.sum("buyers").alias("kind_buyers")))
-    return _ranking(lookup(catalogue, kinds, ["sub_category"], spread_by="product_id"), ["sub_category"])
+def _markets(owned: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Each customer's ``market``. It starts as the place of their best seller; then both sides vote in turn."""
+
+    def vote(labels: DataFrame, voter: str, side: str) -> DataFrame:
+        votes = lookup(owned, labels, [voter], spread_by=side).groupBy(side, "market").count()
+        return materialize(votes.groupBy(side).agg(F.expr("max_by(market, struct(count, -market)) AS market")))
+
+    markets = vote(ranking.selectExpr("product_id", "place AS market"), "product_id", "customer_id")
+    for _ in range(VOTES):
+        markets = vote(vote(markets, "customer_id", "product_id"), "product_id", "customer_id")
+    sizes = materialize(markets.groupBy("market").count())
+    largest = sizes.selectExpr("max_by(market, struct(count, -market))").first()[0]
+    market = F.when(F.col("count") >= SMALLEST_MARKET, F.col("market")).otherwise(largest)
+    return lookup(markets, sizes, ["market"], spread_by="customer_id").select("customer_id", market.alias("market"))
 
 
 def _candidates(owned: DataFrame, ranking: DataFrame, within: Sequence[str], k: int) -> DataFrame:
@@ -85,21 +101,30 @@ def recommend(lines: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
         .agg(F.max("sub_category").alias("sub_category"))
     )
     catalogue, owned = materialize(_catalogue(purchases)), purchases.drop("sub_category")
-    prior = f"{PRIOR_PRODUCTS}D / {max(purchases.count(), 1)}"
-
-    def popular() -> DataFrame:
-        found = _candidates(owned, _ranking(catalogue, []), [], k)
-        return found.selectExpr("customer_id", "product_id", f"buyers * ({prior}) AS score")
-
-    def to_taste() -> DataFrame:
-        owned_kinds = lookup(owned, catalogue, ["product_id"], spread_by="customer_id")
-        found = _candidates(owned_kinds, _ranking_by_kind(catalogue), ["sub_category"], k)
-        return found.selectExpr("customer_id", "product_id", f"buyers * ({prior} + count / kind_buyers) AS score")
-
-    candidates = union_all(concurrently(lines.sparkSession, [popular, to_taste]))
+    best_sellers = _ranking(catalogue, [])
+    with_kinds = lookup(owned, catalogue.drop("buyers"), ["product_id"], spread_by="customer_id")
+    placed = materialize(
+        lookup(with_kinds, _markets(owned, best_sellers), ["customer_id"], spread_by="product_id", key_source=owned)
+    )
+    local = placed.groupBy("market", "sub_category", "product_id").agg(F.count("*").alias("buyers"))
+    for group, name in ((["market"], "market_buyers"), (["market", "sub_category"], "kind_buyers")):
+        totals = placed.groupBy(*group).agg(F.count("*").alias(name))
+        local = materialize(lookup(local, totals, group, spread_by="product_id"))
+
+    def scored_within(group: list[str], taste: str) -> DataFrame:
+        found = _candidates(placed, _ranking(local, group), group, k)
+        return found.selectExpr("customer_id", "product_id", f"buyers * ({taste}) AS score")
+
+    def to_fill_up() -> DataFrame:
+        return _candidates(owned, best_sellers, [], k).selectExpr("customer_id", "product_id", "-1D * place AS score")
+
+    prior = f"{PRIOR_PRODUCTS}D / market_buyers"
+    popular = partial(scored_within, ["market"], prior)
+    to_taste = partial(scored_within, ["market", "sub_category"], f"{prior} + count / kind_buyers")
+    candidates = union_all(concurrently(lines.sparkSession, [popular, to_taste, to_fill_up]))
     scored = candidates.join(owned, ["customer_id", "product_id"], "left_anti")
-    # A product can come from both rankings, so the best 2k candidates hold the best k products.
-    distinct = _best(scored, 2 * k).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    # A product can come from all three rankings, so the best 3k candidates hold the best k products.
+    distinct = _best(scored, 3 * k).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
     return _best(distinct, k).select("customer_id", "rank_no", "product_id")
 
 

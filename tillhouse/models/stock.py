@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import LAST_CLASS, classify_products
 from tillhouse.functions.dates import month_number
-from tillhouse.models.demand import HORIZON_MONTHS, demand_orders, forecast_demand
+from tillhouse.models.demand import HORIZON_MONTHS, demand_orders, forecast_demand, trading_months
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import DIM_PRODUCT, DIM_REGION, FACT_SALES
 from tillhouse.sources.tables import read_tables
@@ -19,18 +20,26 @@ SERVICE_LEVELS = {"A": 0.95, "B": 0.85, "C": 0.5}
 
 
 def plan_stock(
-    sales: DataFrame, products: DataFrame, regions: DataFrame, cover_months: int = HORIZON_MONTHS
+    sales: DataFrame,
+    products: DataFrame,
+    regions: DataFrame,
+    cover_months: int = HORIZON_MONTHS,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """The stock that covers the ``cover_months`` after the last order month, per region and product.
+    """The stock that covers the ``cover_months`` after the month of ``as_of``, per region and product.
 
+    ``as_of`` defaults to the last month with real volume, so a mistyped date doesn't move the plan.
     ``stock_units`` is ``expected_units`` plus ``safety_units``, rounded. The reserve is the spread of
     demand times a factor for the product's class by sales over the last twelve months. Every pair that
-    ever had demand is listed, with 0 units where it is no longer worth stocking. Stock on hand isn't
-    known here, so subtract it to get the quantity to order.
+    had demand by then is listed, with 0 units where it is no longer worth stocking. Stock on hand
+    isn't known here, so subtract it to get the quantity to order.
     """
     orders = demand_orders(sales).where("region_id IS NOT NULL")
-    start = (orders.agg(F.max("month_no")).first()[0] or 0) + 1
-    classes = classify_products(sales.where(month_number("order_date") >= start - 12))
+    if as_of:
+        start = as_of.year * 12 + as_of.month
+    else:
+        start = trading_months(dict(orders.groupBy("month_no").count().collect())).stop
+    classes = classify_products(sales.where(month_number("order_date").between(start - 12, start - 1)))
     factors = ", ".join(f"'{name}', {NormalDist().inv_cdf(level)}D" for name, level in SERVICE_LEVELS.items())
     demand = forecast_demand(orders, ["region_id", "product_id"], start, cover_months)
     return (
@@ -55,5 +64,5 @@ def plan_stock(
 
 
 def stock_reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The units to stock per region and product for the three months after the last stored order."""
+    """The units to stock per region and product for the three months after the last month of trade."""
     return plan_stock(*read_tables(spark, data_dir, FACT_SALES, DIM_PRODUCT, DIM_REGION))
