@@ -35,7 +35,9 @@ def spark_at_scale(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail(
+        "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False
+    )
 
 
 @pytest.fixture(scope="session")

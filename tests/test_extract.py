@@ -7,6 +7,7 @@ import pytest
 
 from tests.brute_force import extract_records, parse_file
 from tests.support import assert_same_rows, csv_bytes, final_plan, frame, read_rows, rows_of
+from tillhouse.operators import sizing
 from tillhouse.operators.cleaning import clean_lines
 from tillhouse.plans import steps
 from tillhouse.plans.extract import admit_files, extract, extract_order_files, extract_windows_1252, file_intake_report
@@ -37,9 +38,9 @@ def test_extract_equals_a_plain_csv_reader(spark, request, folder, query, encodi
     assert_same_rows(query(spark, data_dir), extract_records(read_rows(data_dir, ORDER_FILES), encoding))
 
 
-def test_transcoded_files_scan_to_the_same_records(spark, awkward_dir):
-    records = extract_records(read_rows(awkward_dir, ORDER_FILES))
-    assert_same_rows(steps.csv_transcode(spark, awkward_dir), [record[2:] for record in records])
+def test_transcoded_files_keep_their_records_and_order_however_they_are_spread(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "MIN_BYTES_PER_TASK", 1)
+    assert_same_rows(steps.csv_transcode(spark, awkward_dir), extract_records(read_rows(awkward_dir, ORDER_FILES)))
 
 
 @pytest.mark.parametrize("encoding", ["latin-1", "cp1252"])
@@ -50,7 +51,12 @@ def test_any_field_survives_the_trip(spark, tmp_path, encoding):
         {name: "".join(pick.choices(pieces, k=pick.randrange(5))) for name in ORDER_COLUMNS} for _ in range(600)
     ]
     records += [{"order_id": bytes(range(256)).decode("latin-1"), "product_name": '"x,\n' * 50_000}]
-    files = deliveries(csv_bytes(records), csv_bytes(records, quoting=csv.QUOTE_ALL, lineterminator="\n"))
+    wide = pick.sample([*ORDER_HEADERS, *map(str, range(2000))], 2019)
+    files = deliveries(
+        csv_bytes(records),
+        csv_bytes(records, quoting=csv.QUOTE_ALL, lineterminator="\n"),
+        csv_bytes(records, wide) + b"short,record",
+    )
     extracted = extract(frame(spark, ORDER_FILES, files), str(tmp_path), encoding)
     assert_same_rows(extracted, extract_records(files, encoding))
 
@@ -93,7 +99,7 @@ def test_records_of_a_dominant_file_are_spread_over_tasks(spark, tmp_path):
 
 
 def test_a_later_filter_does_not_parse_records_again(spark, small_dir):
-    records = read_records(read_table(spark, small_dir, ORDER_FILES), "latin-1", 21)
+    records = read_records(read_table(spark, small_dir, ORDER_FILES), "latin-1")
     assert final_plan(clean_lines(records)).count("from_csv") == 1
 
 

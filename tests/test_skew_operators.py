@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, rows_of
 from tillhouse.operators import ordered
-from tillhouse.operators.bloom import possibly_among
 from tillhouse.operators.components import connected_components, shared_value_edges
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keyed import unseen
 from tillhouse.operators.pairs import frequent_pairs
-from tillhouse.operators.sizing import fits_broadcast, spread_if_small
+from tillhouse.operators.sizing import fits_broadcast, looks_small, spread_if_small
+from tillhouse.runtime import materialize
 
 
 @pytest.fixture
@@ -59,19 +59,16 @@ def test_a_small_batch_does_not_shuffle_the_stored_keys(spark):
     assert rows_of(new) == [(5_000_000,), (5_000_001,)]
 
 
-def test_a_batch_too_large_to_broadcast_is_compared_through_a_bloom_filter(spark_at_scale):
+def test_a_batch_too_large_to_broadcast_finds_the_same_keys(spark_at_scale):
     stored, batch = spark_at_scale.range(1_000_000), spark_at_scale.range(990_000, 1_000_003)
-    new = unseen(batch, stored, ["id"])
-    assert "bit_or" in final_plan(new)
-    assert rows_of(new) == [(1_000_000,), (1_000_001,), (1_000_002,)]
+    assert rows_of(unseen(batch, stored, ["id"])) == [(1_000_000,), (1_000_001,), (1_000_002,)]
 
 
-@pytest.mark.parametrize(("words", "most_others"), [(1000, 0.04), (1, 1)])
-def test_a_bloom_filter_loses_no_wanted_key_however_full_it_is(spark, words, most_others):
-    rows = spark.range(107_000).selectExpr("id", "'order ' || id AS key")
-    kept = possibly_among(rows, rows.where("id < 7000"), ["key"], words)
-    assert kept.where("id < 7000").count() == 7000
-    assert kept.where("id >= 7000").count() <= most_others * 100_000
+@pytest.mark.parametrize(("name_length", "is_broadcast"), [(4, True), (4000, False)])
+def test_a_table_is_broadcast_by_its_decoded_size(spark, name_length, is_broadcast):
+    table = materialize(spark.range(5000).selectExpr("id", f"repeat('x', {name_length}) AS name"))
+    joined = lookup(spark.range(5_000_000), table, ["id"], spread_by="id", how="left")
+    assert looks_small(table) and ("Broadcast" in final_plan(joined)) == is_broadcast
 
 
 def test_only_small_inputs_are_spread(spark):

@@ -13,15 +13,18 @@ from tillhouse.functions.text import LATIN_1
 from tillhouse.plans.daily import STAGES, SourceKind, run_daily
 from tillhouse.plans.dashboard import export_dashboard, refresh_dashboard
 from tillhouse.plans.maintenance import MAX_FOLDERS, adopt, compact
+from tillhouse.plans.relational import fetch_tables
 from tillhouse.session import build_session
+from tillhouse.sources.database import CONNECTIONS
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_warehouse
 from tillhouse.sources.warehouse import is_database, open_warehouse
 from tillhouse.streaming.loading import load_landing_folder
 
 
-def _existing_tables(location: str) -> Mapping[str, DataFrame]:
-    tables = open_warehouse(build_session(), location).tables()
+def _existing_tables(location: str, connections: int = CONNECTIONS, fetch: bool = False) -> Mapping[str, DataFrame]:
+    warehouse = open_warehouse(build_session(), location, connections)
+    tables = fetch_tables(warehouse) if fetch and is_database(location) else warehouse.tables()
     if not tables:
         raise SystemExit("tillhouse: that warehouse has no tables; check its location, or load it first")
     return tables
@@ -36,29 +39,29 @@ def _existing_store(location: str) -> TableStore:
 
 def _daily(args: argparse.Namespace) -> None:
     """Extract, clean and load CSV files."""
-    kind, stages = SourceKind(args.kind), args.stage or STAGES
-    run_daily(build_session(), args.source, args.work_dir, args.warehouse, args.encoding, kind, stages)
+    options = (args.encoding, SourceKind(args.kind), args.stage or STAGES, args.view, args.connections)
+    run_daily(build_session(), args.source, args.work_dir, args.warehouse, *options)
 
 
 def _landing(args: argparse.Namespace) -> None:
     """Load the CSV files that are new in a landing folder."""
-    warehouse = open_warehouse(build_session(), args.warehouse)
+    warehouse = open_warehouse(build_session(), args.warehouse, args.connections)
     load_landing_folder(args.source, warehouse, args.work_dir, args.encoding, args.files_per_batch, args.poll_seconds)
 
 
 def _dashboard(args: argparse.Namespace) -> None:
     """Export the ten dashboard series as JSON."""
     if args.incremental:
-        refresh_dashboard(_existing_store(args.warehouse), args.work_dir)
+        refresh_dashboard(_existing_store(args.warehouse), args.work_dir, args.view)
     else:
-        export_dashboard(_existing_tables(args.warehouse), args.work_dir)
+        export_dashboard(_existing_tables(args.warehouse, args.connections, fetch=True), args.work_dir, args.view)
 
 
 def _adopt(args: argparse.Namespace) -> None:
     """Start a warehouse from the tables of an existing one."""
-    spark = build_session()
-    tables = _existing_tables(args.source) if is_database(args.source) else read_warehouse(spark, args.source)
-    adopt(tables, open_warehouse(spark, args.warehouse))
+    spark, source = build_session(), args.source
+    tables = _existing_tables(source, args.connections) if is_database(source) else read_warehouse(spark, source)
+    adopt(tables, open_warehouse(spark, args.warehouse, args.connections))
 
 
 def _compact(args: argparse.Namespace) -> None:
@@ -74,7 +77,7 @@ def _query(args: argparse.Namespace) -> None:
 
 def _sql(args: argparse.Namespace) -> None:
     """Run Spark SQL on the tables of a warehouse."""
-    for name, rows in _existing_tables(args.warehouse).items():
+    for name, rows in _existing_tables(args.warehouse, args.connections).items():
         rows.createOrReplaceTempView(name)
     _deliver(build_session().sql(args.statement), args)
 
@@ -115,6 +118,9 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--encoding", default=LATIN_1, help="latin-1 (default), windows-1252 or utf-8")
     for job in (daily, landing, dashboard, adoption, sql):
         job.add_argument("--warehouse", required=True, help="a folder or a jdbc: address")
+        job.add_argument("--connections", type=int, default=CONNECTIONS, help="database connections per table")
+    for job in (daily, dashboard):
+        job.add_argument("--view", help="a catalog view to point at the staged lines or the export of this run")
     for job in (daily, landing, dashboard):
         job.add_argument("--work-dir", required=True, help="where the job keeps its outputs and reports")
     for job in (query, sql):
@@ -128,7 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
         help="files of any layout in a folder (default) or a Parquet archive, or large files of one layout",
     )
     daily.add_argument("--stage", choices=STAGES, action="append", help="run only this stage; may be repeated")
-    landing.add_argument("--files-per-batch", type=int, help="load at most this many files at a time, oldest first")
+    landing.add_argument("--files-per-batch", type=int, help="load at most this many files at a time, in name order")
     landing.add_argument("--poll-seconds", type=int, help="keep watching, instead of stopping once caught up")
     dashboard.add_argument("--incremental", action="store_true", help="sum only new facts (folders only)")
     adoption.add_argument("--source", required=True, help="a data folder or a jdbc: address")

@@ -17,6 +17,7 @@ DATE_LAYOUT = "M/d/yyyy"
 _DATE_PARTS = {"yyyy": "(?!0000)[0-9]{4}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
 
 _NUMBER = literal(r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z")
+_DECIMAL_DIGITS = 38
 _INT_DIGITS = 10
 
 
@@ -69,12 +70,24 @@ def _rounded(text: str, data_type: str) -> str:
     return f"try_cast(if({vanishes}, '0', {text}) AS {data_type})"
 
 
-def _whole_part(text: str) -> str:
-    """Keep the sign and the digits that stand before the point once the exponent has moved it."""
+def cut_number(column: str, decimals: int) -> Column:
+    """Like ``parse_number``, but cut after so many ``decimals``, so that narrowing it later rounds only once."""
+    text = identifier(column)
+    digits = _leading_digits(text, decimals, _DECIMAL_DIGITS)
+    value = f"try_cast({digits} || '.0e-{decimals}' AS decimal({_DECIMAL_DIGITS}, {decimals}))"
+    return F.expr(f"CASE WHEN {text} RLIKE {_NUMBER} THEN {value} END")
+
+
+def _leading_digits(text: str, decimals: int, room: int) -> str:
+    """The sign and the digits up to ``decimals`` places after the point, once the exponent has moved it."""
     mantissa = f"substring_index(lower(trim({text})), 'e', 1)"
     exponent = f"if({_has_exponent(text)}, try_cast(substring_index(lower({text}), 'e', -1) AS double), 0)"
-    point = f"least(instr({mantissa} || '.', '.') - 1 + {exponent}, length({text}) + {_INT_DIGITS})"
-    digits = f"rpad(replace({mantissa}, '.'), int(greatest({point}, 0)), '0')"
+    end = f"least(instr({mantissa} || '.', '.') - 1 + {exponent} + {decimals}, length({text}) + {room})"
+    return f"rpad(replace({mantissa}, '.'), int(greatest({end}, 0)), '0')"
+
+
+def _whole_part(text: str) -> str:
+    digits = _leading_digits(text, 0, _INT_DIGITS)
     return f"coalesce(try_cast({text} AS int), try_cast(try_cast({digits} || '.0' AS decimal({_INT_DIGITS})) AS int))"
 
 

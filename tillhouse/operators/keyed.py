@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import identifier
-from tillhouse.operators.bloom import possibly_among
-from tillhouse.operators.sizing import estimated_bytes, fits_broadcast
+from tillhouse.operators.sizing import fits_broadcast, looks_small
 from tillhouse.schema import MONEY
 
 LINE_ORDER = ("line_id",)
-# Building a Bloom filter takes a further pass over a batch, which pays once a table is this many times larger.
-FILTER_FROM_RATIO = 4
 
 _FIXED_WIDTH = ("int", "bigint", "date", MONEY)
 
@@ -59,21 +56,17 @@ def latest_known(lines: DataFrame, key: str, attributes: Sequence[str]) -> DataF
     )
 
 
-def keys_to_compare(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored keys that a batch must be compared with.
-
-    A daily load shouldn't shuffle every key ever stored. So a large table is filtered at the scan: by
-    the batch's keys if they can be broadcast, or else by a Bloom filter if the table dwarfs the batch.
-    """
-    held = stored.select(*keys)
-    if fits_broadcast(held):
-        return held
+def narrow_to_batch(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the stored rows with a key of the batch. A small batch filters a large table at its scan."""
     wanted = offered.select(*keys)
-    if fits_broadcast(wanted):
-        return held.join(F.broadcast(wanted), list(keys), "left_semi")
-    if estimated_bytes(held) >= FILTER_FROM_RATIO * estimated_bytes(wanted):
-        return possibly_among(held, wanted, keys)
-    return held
+    if not looks_small(stored) and fits_broadcast(wanted):
+        return stored.join(F.broadcast(wanted), list(keys), "left_semi").select(*stored.columns)
+    return stored
+
+
+def keys_to_compare(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored keys that a batch must be compared with."""
+    return narrow_to_batch(stored.select(*keys), offered, keys)
 
 
 def unseen(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -38,8 +38,7 @@ def table_rows(keyed: DataFrame, table: Table, order_by: Sequence[str] = LINE_OR
         return keyed.select("date_id").distinct().withColumns(calendar_fields("date_id"))
     if table == DIM_SHIPMODE:
         return keyed.select("ship_mode_id").distinct().withColumn("ship_mode", F.col("ship_mode_id"))
-    versions = keyed.selectExpr(*table.columns, *order_by)
-    if len(order_by) == 1:
-        # With one number per group Spark can hash lines down to a key's few versions before it has to sort.
-        versions = versions.groupBy(*table.columns).agg(F.min(order_by[0]).alias(order_by[0]))
+    # With one number per group Spark can hash lines down to a key's few versions per file before it has to sort.
+    *file_columns, position = order_by
+    versions = keyed.groupBy(*table.columns, *file_columns).agg(F.min(position).alias(position))
     return first_per_key(versions, [table.key], order_by).drop(*order_by)

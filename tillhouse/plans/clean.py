@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -19,29 +20,36 @@ from tillhouse.operators.cleaning import (
 from tillhouse.operators.keyed import LINE_ORDER, unseen
 from tillhouse.runtime import cached, concurrently, scratch_folder
 from tillhouse.schema import ORDER_LINES
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import TableStore, Transaction
 from tillhouse.sources.tables import read_output, read_table, write_table
 
+log = logging.getLogger(__name__)
+
 STAGING = "staging"
 QUARANTINE = "quarantine"
 
 
-def clean(raw: DataFrame, work_dir: str, origin: Sequence[str] = LINE_ORDER) -> DataFrame:
+def clean(raw: DataFrame, work_dir: str, origin: Sequence[str] = LINE_ORDER, view: str | None = None) -> DataFrame:
     """Replace the two reports and then ``staging`` under ``work_dir``; return the lines as staged.
 
-    ``origin`` names the columns by which a report points to a line.
+    ``origin`` names the columns by which a report points to a line. Dropped lines are counted in a warning.
+    A ``view`` is pointed at the staged lines.
     """
     lines = clean_lines(raw)
     # One narrow pass over the raw lines feeds both reports.
     with cached(rejected_lines(raw.select(*origin, "order_id", *ESSENTIAL_COLUMNS))) as rejected:
-        concurrently(
+        counts = rejected.select(F.count("*"), *map(F.count_if, ("bad_order_date", "bad_ship_date", "missing_region")))
+        dropped, *_ = concurrently(
             raw.sparkSession,
             [
+                counts.first,
                 partial(write_table, order_date_report(rejected, origin), f"{work_dir}/reports/invalid_order_dates"),
                 partial(write_table, region_report(rejected, origin), f"{work_dir}/reports/invalid_regions"),
             ],
         )
-    return write_table(lines, f"{work_dir}/{STAGING}")
+    if dropped[0]:
+        log.warning("%d lines dropped: %d bad order dates, %d bad ship dates, %d missing regions", *dropped)
+    return write_table(lines, f"{work_dir}/{STAGING}", view=view)
 
 
 def read_staging(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -49,12 +57,16 @@ def read_staging(spark: SparkSession, work_dir: str) -> DataFrame:
     return read_output(spark, f"{work_dir}/{STAGING}")
 
 
+def append_unseen(change: Transaction, name: str, lines: DataFrame, origin: Sequence[str]) -> None:
+    """Add those lines to a table, which needn't exist yet, whose ``origin`` it doesn't hold."""
+    held = change.tables().get(name)
+    change.append(name, lines if held is None else unseen(lines, held, origin))
+
+
 def quarantine(raw: DataFrame, store: TableStore, origin: Sequence[str] = LINE_ORDER) -> DataFrame:
     """Add the lines that cleaning drops to the store's quarantine, each only once, and return that table."""
-    rejected = rejected_lines(raw)
     with store.transaction() as change:
-        held = change.tables().get(QUARANTINE)
-        change.append(QUARANTINE, rejected if held is None else unseen(rejected, held, origin))
+        append_unseen(change, QUARANTINE, rejected_lines(raw), origin)
     return store.tables()[QUARANTINE]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Collection, Mapping
 from enum import Enum
 
@@ -10,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.text import LATIN_1
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.keyed import narrow_to_batch
 from tillhouse.plans.clean import clean, read_staging
 from tillhouse.plans.dashboard import export_dashboard
-from tillhouse.plans.extract import ARCHIVE_ORDER, FOLDER_ORDER, extract, extract_bulk, read_extracted
-from tillhouse.plans.load import load_atomically, working_copy
-from tillhouse.runtime import scratch_folder
-from tillhouse.schema import FACT_SALES, ORDER_FILES, ORDER_LINES
+from tillhouse.plans.extract import ARCHIVE_ORDER, FOLDER_ORDER, extract, extract_bulk, read_extracted, report_unread
+from tillhouse.plans.load import for_key_join, load_atomically, working_copy
+from tillhouse.runtime import materialize, scratch_folder
+from tillhouse.schema import FACT_SALES, FACT_SHIPPING, ORDER_FILES, ORDER_LINES
 from tillhouse.sources.csv_files import SCAN_ORDER
+from tillhouse.sources.database import CONNECTIONS
 from tillhouse.sources.deliveries import read_delivery_folder
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table, table_path
@@ -48,6 +51,8 @@ def run_daily(
     encoding: str = LATIN_1,
     kind: SourceKind = SourceKind.DELIVERIES,
     stages: Collection[str] = STAGES,
+    staging_view: str | None = None,
+    connections: int = CONNECTIONS,
 ) -> None:
     """Extract, clean and load the CSV files at ``source`` into ``warehouse``, a folder or a JDBC address.
 
@@ -63,16 +68,18 @@ def run_daily(
         log.info("extracting %s", source)
         if kind is SourceKind.DELIVERIES:
             extract(read_delivery_folder(spark.read, source), work_dir, encoding)
+            report_unread(spark, source, work_dir)
         elif kind is SourceKind.ARCHIVE:
             extract(spark.read.schema(ORDER_FILES.ddl).parquet(source), work_dir, encoding)
         else:
             extract_bulk(spark, source, work_dir, encoding, quoted_line_breaks=kind is SourceKind.BULK)
+            report_unread(spark, source, work_dir, pattern="*")
     if "clean" in stages:
         log.info("cleaning the extracted records")
-        clean(read_extracted(spark, work_dir, origin), work_dir, origin)
+        clean(read_extracted(spark, work_dir, origin), work_dir, origin, staging_view)
     if "load" in stages:
         log.info("loading the staged lines")
-        load_atomically(read_staging(spark, work_dir), open_warehouse(spark, warehouse), origin)
+        load_atomically(read_staging(spark, work_dir), open_warehouse(spark, warehouse, connections), origin)
 
 
 def describe_orders(orders: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,9 +87,11 @@ def describe_orders(orders: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
     customers = tables["dim_customer"].select("customer_id", "customer_name", "segment")
     products = tables["dim_product"].select("product_id", "product_name", "category")
     days = tables["dim_date"].selectExpr("date_id AS order_date", "weekday")
-    described = orders.join(tables["fact_shipping"].select("order_id", "ship_mode_id", "ship_date"), "order_id", "left")
+    shipping = tables["fact_shipping"].select("order_id", "ship_mode_id", "ship_date")
+    described = orders.join(narrow_to_batch(shipping, orders, ["order_id"]), "order_id", "left")
     for key, dimension in (("customer_id", customers), ("product_id", products), ("order_date", days)):
-        described = lookup(described, dimension, [key], spread_by="order_id", how="left", key_source=orders)
+        used = narrow_to_batch(dimension, orders, [key])
+        described = lookup(described, used, [key], spread_by="order_id", how="left", key_source=orders)
     details = ("ship_mode_id", "ship_date", "customer_name", "segment", "product_name", "category", "weekday")
     return described.select(*FACT_SALES.columns, *details)
 
@@ -94,7 +103,9 @@ def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = table_path(data_dir, ORDER_FILES)
     run_daily(spark, archive, scratch_folder(spark, "daily"), store.location, kind=SourceKind.ARCHIVE)
     after = store.tables()
-    return describe_orders(after.since(before)[FACT_SALES.name], after)
+    with for_key_join(after, FACT_SHIPPING) as shipping:
+        tables = ChainMap({FACT_SHIPPING.name: shipping}, after)
+        return materialize(describe_orders(after.since(before)[FACT_SALES.name], tables))
 
 
 def raw_lines_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

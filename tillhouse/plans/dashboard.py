@@ -22,18 +22,20 @@ from tillhouse.operators.series import (
 from tillhouse.runtime import scratch_folder
 from tillhouse.schema import FACTS
 from tillhouse.sources.charts import read_charts, write_charts
+from tillhouse.sources.outputs import publish_output
+from tillhouse.sources.shards import fold_into
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_warehouse
 
 DASHBOARD_TOTALS = "dashboard_totals"
 
 
-def export_dashboard(tables: Mapping[str, DataFrame], work_dir: str) -> DataFrame:
-    """Replace the JSON export ``dashboard`` under ``work_dir`` and return its points."""
-    return _export(dashboard_points(tables), work_dir)
+def export_dashboard(tables: Mapping[str, DataFrame], work_dir: str, view: str | None = None) -> DataFrame:
+    """Replace the JSON export ``dashboard`` under ``work_dir``, point a ``view`` at it, and return its points."""
+    return _export(dashboard_points(tables), work_dir, view)
 
 
-def refresh_dashboard(store: TableStore, work_dir: str) -> DataFrame:
+def refresh_dashboard(store: TableStore, work_dir: str, view: str | None = None) -> DataFrame:
     """Give the same export as ``export_dashboard``, reading only the facts added since the last refresh.
 
     The store keeps totals per dimension key. They are labelled anew each time, so facts that lacked a
@@ -42,16 +44,19 @@ def refresh_dashboard(store: TableStore, work_dir: str) -> DataFrame:
     with store.transaction() as change:
         tables, summed = change.tables(), store.tables(change.version.marks.get(DASHBOARD_TOTALS, 0))
         if DASHBOARD_TOTALS in tables and all(tables.only_appended(summed, fact.name) for fact in FACTS):
-            totals = add_key_totals(tables[DASHBOARD_TOTALS], key_totals(tables.since(summed)))
+            unsummed = tables.since(summed)
         else:
-            totals = key_totals(tables)
-        change.replace(DASHBOARD_TOTALS, totals)
+            unsummed = tables
+            change.version.folders[DASHBOARD_TOTALS] = []
+        fold_into(change, DASHBOARD_TOTALS, key_totals(unsummed), ["series", "key"], add_key_totals)
         change.version.marks[DASHBOARD_TOTALS] = change.version.number
-    return _export(chart_points(change.tables()[DASHBOARD_TOTALS], tables), work_dir)
+    return _export(chart_points(change.tables()[DASHBOARD_TOTALS], tables), work_dir, view)
 
 
-def _export(points: DataFrame, work_dir: str) -> DataFrame:
+def _export(points: DataFrame, work_dir: str, view: str | None) -> DataFrame:
     write_charts(points, SERIES, f"{work_dir}/dashboard")
+    if view:
+        publish_output(points.sparkSession, f"{work_dir}/dashboard", view, "json")
     return read_dashboard(points.sparkSession, work_dir)
 
 

@@ -14,7 +14,7 @@ from tillhouse.operators.sizing import spread_if_small
 from tillhouse.runtime import cached, materialize, scratch_folder
 from tillhouse.schema import ORDER_COLUMNS, ORDER_FILES, Table
 from tillhouse.sources.csv_files import SCAN_ORDER, read_csv, scan_order_csv, write_csv
-from tillhouse.sources.deliveries import inspect_files, read_records
+from tillhouse.sources.deliveries import FILE_PATTERN, inspect_files, read_records, unread_entries
 from tillhouse.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -23,34 +23,40 @@ log = logging.getLogger(__name__)
 ARCHIVE_ORDER = ("file_id", "record_no")
 FOLDER_ORDER = ("file_path", "record_no")
 EXTRACTED = "extracted"
+REJECTED_FILES = "reports/rejected_files"
+UNREAD_FILES = "reports/unread_files"
 # A file beyond this size and beyond one core's share of all bytes would hold the job up if one task parsed it.
 SMALL_FILE_BYTES = 1024 * 1024
 
 
+def report_unread(spark: SparkSession, folder: str, work_dir: str, pattern: str = FILE_PATTERN) -> None:
+    """Replace ``reports/unread_files`` by the folder's entries that aren't read, and warn if there are any."""
+    location = f"{work_dir}/{UNREAD_FILES}"
+    if unread := write_table(unread_entries(spark, folder, pattern), location).count():
+        log.warning("%d entries of %s are not read, see %s", unread, folder, location)
+
+
 def admit_files(files: DataFrame, report_path: str, encoding: str = LATIN_1) -> DataFrame:
     """Report the deliveries that lack a required header, and return the records of all others."""
     labels = [name for name in files.columns if name != "content"]
-    headers = inspect_files(files, encoding).selectExpr(
-        *labels, "missing_headers", "fields", "length(content) AS bytes"
-    )
+    headers = inspect_files(files, encoding).selectExpr(*labels, "missing_headers", "length(content) AS bytes")
     with cached(headers):
-        write_table(headers.where("size(missing_headers) > 0").drop("fields", "bytes"), report_path)
+        write_table(headers.where("size(missing_headers) > 0").drop("bytes"), report_path)
         found = headers.selectExpr(
             "count_if(size(missing_headers) > 0) AS rejected",
-            f"coalesce(max(fields) FILTER (WHERE size(missing_headers) = 0), {len(ORDER_COLUMNS)}) AS most_fields",
             "coalesce(max(bytes), 0) AS largest",
             f"coalesce(sum(bytes), 0) / {files.sparkSession.sparkContext.defaultParallelism} AS bytes_per_core",
         ).first()
     if found.rejected:
         log.warning("%d files lack a required header and were set aside, see %s", found.rejected, report_path)
     if found.largest > max(found.bytes_per_core, SMALL_FILE_BYTES):
-        return read_records(files, encoding, found.most_fields, deal_out=True)
-    return read_records(spread_if_small(files, labels[0]), encoding, found.most_fields)
+        return read_records(files, encoding, deal_out=True)
+    return read_records(spread_if_small(files, labels[0]), encoding)
 
 
 def extract(files: DataFrame, work_dir: str, encoding: str = LATIN_1) -> DataFrame:
     """Replace ``extracted`` and ``reports/rejected_files`` under ``work_dir``; return the records as written."""
-    records = admit_files(files, f"{work_dir}/reports/rejected_files", encoding)
+    records = admit_files(files, f"{work_dir}/{REJECTED_FILES}", encoding)
     write_csv(records, f"{work_dir}/{EXTRACTED}")
     return read_extracted(files.sparkSession, work_dir, (files.columns[0], "record_no"))
 

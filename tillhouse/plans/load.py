@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -19,6 +20,7 @@ from tillhouse.functions.quoting import literal
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.integrity import check_keys
 from tillhouse.operators.keyed import LINE_ORDER, keys_to_compare, unseen
+from tillhouse.operators.sizing import looks_small
 from tillhouse.operators.star import first_lines, keyed_lines, table_rows
 from tillhouse.runtime import concurrently, materialize, scratch_folder, temporary_folder
 from tillhouse.schema import (
@@ -77,7 +79,9 @@ def _find_new_rows(
     """Work out the new orders and each dimension's new rows once, for the check and the writes to share."""
 
     def new_orders() -> DataFrame:
-        return materialize(_orders_to_add(first_lines(keyed, FACTS, order_by), stored), scratch)
+        with ExitStack() as stack:
+            facts = {fact.name: stack.enter_context(for_key_join(stored, fact)) for fact in FACTS}
+            return materialize(orders_to_add(first_lines(keyed, FACTS, order_by), facts), scratch)
 
     def new_rows(table: Table) -> DataFrame:
         return materialize(unseen(table_rows(keyed, table, order_by), stored[table.name], [table.key]), scratch)
@@ -86,8 +90,15 @@ def _find_new_rows(
     return orders, {table.name: found for table, found in zip(DIMENSIONS, rows)}
 
 
-def _orders_to_add(orders: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    """The orders that some fact lacks, marked with the facts that have them. All joins share one shuffle."""
+def for_key_join(stored: Mapping[str, DataFrame], table: Table) -> AbstractContextManager[DataFrame]:
+    """A stored table for one block, read by bucket if it has buckets and too many keys to broadcast."""
+    if isinstance(stored, Snapshot) and not looks_small(stored[table.name].select(table.key)):
+        return stored.by_bucket(table.name)
+    return nullcontext(stored[table.name])
+
+
+def orders_to_add(orders: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """The orders that some fact lacks, marked with the facts that have them. Bucketed facts aren't shuffled."""
     marked = orders
     for fact in FACTS:
         held = keys_to_compare(stored[fact.name], orders, [fact.key])
@@ -107,7 +118,8 @@ def load_table(lines: DataFrame, warehouse: Warehouse, table: Table, order_by: S
     """Add the unseen keys of ``lines`` to one table alone."""
     warehouse.create([table])
     offered = table_rows(keyed_lines(lines), table, order_by)
-    warehouse.append(table.name, unseen(offered, warehouse.tables()[table.name], [table.key]))
+    with for_key_join(warehouse.tables(), table) as stored:
+        warehouse.append(table.name, unseen(offered, stored, [table.key]))
 
 
 def copy_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE) -> None:

@@ -53,12 +53,13 @@ def flatten_orders(tables: Mapping[str, DataFrame]) -> DataFrame:
     return orders.selectExpr(*MART_COLUMNS)
 
 
-def export_order_mart(tables: Mapping[str, DataFrame], work_dir: str) -> DataFrame:
+def export_order_mart(tables: Mapping[str, DataFrame], work_dir: str, view: str | None = None) -> DataFrame:
     """Replace ``order_mart`` under ``work_dir``, with one folder per year, and return it as written.
 
-    Every task writes its own share of each year, so a heavy year doesn't land on one task.
+    Every task writes its own share of each year, so a heavy year doesn't land on one task. A ``view`` is
+    pointed at the result.
     """
-    return write_table(flatten_orders(tables), f"{work_dir}/order_mart", partition_by="year")
+    return write_table(flatten_orders(tables), f"{work_dir}/order_mart", partition_by="year", view=view)
 
 
 def _summary_rows(orders: DataFrame, are_new: bool) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.quoting import literal
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.keyed import LINE_ORDER, first_per_key, last_per_key, latest_known, unseen
+from tillhouse.operators.keyed import LINE_ORDER, first_per_key, last_per_key, latest_known, narrow_to_batch, unseen
 from tillhouse.operators.ordered import number_rows, number_runs
 from tillhouse.operators.star import keyed_lines, table_rows
 from tillhouse.plans.load import working_copy
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import materialize, scratch_folder, temporary_folder
 from tillhouse.schema import DIM_PRODUCT, FACT_SALES, MEASURES, MISSING_TEXT, STAGED_LINES, Table
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table, write_table
@@ -31,13 +31,15 @@ def load_order_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     A pair keeps its first line; later ones are resends. Products that reach an order in a later load
     continue its line numbers.
     """
-    offered = keyed_lines(lines).select(*(name for name in FACT_ORDER_LINE.columns if name != "line_no"))
-    with store.transaction() as change:
+    keyed = keyed_lines(lines).select(*(name for name in FACT_ORDER_LINE.columns if name != "line_no"))
+    with store.transaction() as change, temporary_folder(store.spark, "order-lines") as scratch:
         change.create([FACT_ORDER_LINE])
-        stored = change.tables()[FACT_ORDER_LINE.name]
-        new = unseen(first_per_key(offered, ORDER_PRODUCT), stored, ORDER_PRODUCT)
+        offered = materialize(first_per_key(keyed, ORDER_PRODUCT), scratch)
+        stored = change.tables()[FACT_ORDER_LINE.name].select(*ORDER_PRODUCT, "line_no")
+        held = materialize(narrow_to_batch(stored, offered, ["order_id"]).join(offered, "order_id", "semi"), scratch)
+        new = offered.join(held, ORDER_PRODUCT, "anti")
         numbered = number_rows(new, ["order_id"], LINE_ORDER, "new_line_no", cut_source=offered)
-        last_numbers = stored.groupBy("order_id").agg(F.max("line_no").alias("last_line_no"))
+        last_numbers = held.groupBy("order_id").agg(F.max("line_no").alias("last_line_no"))
         change.append(
             FACT_ORDER_LINE.name,
             lookup(numbered, last_numbers, ["order_id"], spread_by="line_id", how="left", key_source=offered)
@@ -88,14 +90,26 @@ def current_products(stored: DataFrame, lines: DataFrame) -> DataFrame:
 def merge_into(
     store: TableStore, table: Table, lines: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Replace a table by ``merge(stored, lines)`` in one commit, and return it with each row's ``action``.
+    """Apply ``merge(stored, lines)`` to a table in one commit, and return the table with each row's ``action``.
 
-    The action is kept in the files but isn't part of the table's schema, so other readers don't see it.
+    Inserted rows are appended. Each load left a folder, and only those that hold an updated row are rewritten.
     """
     with store.transaction() as change:
         change.create([table])
-        change.replace(table.name, merge(change.tables()[table.name], lines))
-    return store.tables().read(table.name, f"{table.ddl}, action string")
+        before = change.tables()
+        concerned = narrow_to_batch(before[table.name], keyed_lines(lines), [table.key])
+        changes = materialize(merge(concerned, lines).where("action != 'kept'"))
+        updated = changes.where("action = 'updated'").select(table.key)
+
+        located = before[table.name].select(table.key, F.split_part(F.input_file_name(), F.lit("/"), F.lit(-2)))
+        found = located.join(updated, table.key, "semi").drop(table.key).distinct().collect()
+        touched = {f"{table.name}/{folder}" for (folder,) in found}
+        change.version.folders[table.name] = [f for f in change.version.folders[table.name] if f not in touched]
+        carried = before.since(change.tables())[table.name].join(updated, table.key, "anti")
+        if not changes.isEmpty():
+            change.append(table.name, carried.unionByName(changes.drop("action")))
+    merged = store.tables()[table.name].join(changes.select(table.key, "action"), table.key, "left")
+    return merged.fillna({"action": "kept"})
 
 
 def attribute_history(lines: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.parsing import cut_number
 from tillhouse.functions.text import LATIN_1, UTF_8, WINDOWS_1252
 from tillhouse.operators import cleaning, keyed
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.series import SERIES, dashboard_points
 from tillhouse.operators.star import keyed_lines, table_rows
-from tillhouse.plans.extract import admit_files
+from tillhouse.plans.extract import ARCHIVE_ORDER, admit_files
 from tillhouse.plans.load import working_copy
 from tillhouse.runtime import scratch_folder
 from tillhouse.schema import (
@@ -48,9 +49,11 @@ def csv_scan_cp1252(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_transcode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered records rewritten as UTF-8 under their original headers, and scanned from there."""
-    folder = write_csv(cleaning.project_columns(csv_scan(spark, data_dir), _HEADER_OF), scratch_folder(spark, "csv"))
-    return scan_order_csv(spark, folder, UTF_8, line_end="\n").select(*ORDER_COLUMNS)
+    """The delivered records rewritten as UTF-8 under their original headers, with their source order, and read back."""
+    headers = {name: name for name in ARCHIVE_ORDER} | _HEADER_OF
+    folder = write_csv(cleaning.project_columns(csv_scan(spark, data_dir), headers), scratch_folder(spark, "csv"))
+    lines = scan_order_csv(spark, folder, UTF_8, also=ARCHIVE_ORDER)
+    return lines.selectExpr(*(f"bigint({name}) AS {name}" for name in ARCHIVE_ORDER), *ORDER_COLUMNS)
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,8 @@ def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def narrow_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw line's four measures in their stored types."""
-    return cleaning.narrow_measures(coerce_numbers(spark, data_dir))
+    measures = read_table(spark, data_dir, ORDER_LINES).select("line_id", *MEASURES)
+    return cleaning.narrow_measures(measures.withColumns({name: cut_number(name, 18) for name in MEASURES}))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ Quotes are escaped by doubling, a backslash is an ordinary character, and no fie
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.text import LATIN_1, finish_decoding, spark_charset
 from tillhouse.operators.cleaning import normalize_nulls, project_columns
@@ -16,6 +19,8 @@ from tillhouse.sources.outputs import current_output, replace_output
 SCAN_ORDER = ("file_path", "block_start", "scan_position")
 # A file with quoted line breaks can't be split when it is read, so written files are kept moderate.
 RECORDS_PER_FILE = 1_000_000
+# Possessive quantifiers keep matching linear and off the stack, however long a field is.
+QUOTED_PART = '"(?:[^"]++|"")*+"'
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Left unset, the reader's escape for escapes is NUL, which it then drops from quoted fields.
@@ -29,33 +34,40 @@ def scan_order_csv(
     path: str,
     encoding: str = LATIN_1,
     quoted_line_breaks: bool = True,
-    line_end: str | None = None,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Raw order lines from files of any size, found by header name, with their ``SCAN_ORDER``.
+    """Raw order lines from files of any size, found by header name, with their ``SCAN_ORDER`` and the columns ``also``.
 
-    A file whose header differs from the others fails the scan. Promise ``quoted_line_breaks=False``
-    to let many tasks read one large file. Without ``line_end`` Spark detects it per file, and then
-    turns a CRLF inside a field into LF.
+    A file whose header or line end differs from the others fails the scan. Promise ``quoted_line_breaks=False``
+    to let many tasks read one large file; a first pass checks that promise and raises if it is broken.
     """
-    lines = spark.read.csv(
-        path,
-        encoding=spark_charset(encoding),
-        multiLine=quoted_line_breaks,
-        lineSep=line_end,
-        header=True,
-        enforceSchema=False,
-        **READ_OPTIONS,
-    ).selectExpr(
+    options = {"encoding": spark_charset(encoding), "header": True, "enforceSchema": False, **READ_OPTIONS}
+    if quoted_line_breaks:
+        # Left to detect the line end itself, Spark would turn a quoted CRLF into LF.
+        lines = spark.read.csv(path, multiLine=True, lineSep="\n", **options)
+        if any(name.endswith("\r") for name in lines.columns):
+            lines = spark.read.csv(path, multiLine=True, lineSep="\r\n", **options)
+    else:
+        _refuse_open_quotes(spark, path)
+        lines = spark.read.csv(path, **options)
+    lines = lines.selectExpr(
         "*",
         "_metadata.file_path AS file_path",
         "_metadata.file_block_start AS block_start",
         # Taken before any shuffle, so a repeated task gives its lines the same numbers.
         "monotonically_increasing_id() AS scan_position",
     )
-    lines = project_columns(lines, {name: name for name in SCAN_ORDER} | ORDER_HEADERS)
+    lines = project_columns(lines, {name: name for name in (*SCAN_ORDER, *also)} | ORDER_HEADERS)
     return normalize_nulls(lines.withColumns({name: finish_decoding(name, encoding) for name in ORDER_COLUMNS}))
 
 
+def _refuse_open_quotes(spark: SparkSession, path: str) -> None:
+    field, line = f'(?:{QUOTED_PART}|(?!"))[^,]*+', F.col("value")
+    broken = spark.read.text(path).where(line.contains('"') & ~line.rlike(rf"\A{field}(?:,{field})*+\z"))
+    if found := broken.select("_metadata.file_path").first():
+        raise ValueError(f"{found.file_path} has a quoted field that spans lines, so it can't be split")
+
+
 def write_csv(rows: DataFrame, location: str) -> str:
     """Replace a job's output by ``rows`` as UTF-8 CSV with a header, and return the folder of the files."""
     writer = rows.write.options(maxRecordsPerFile=RECORDS_PER_FILE, **_WRITTEN, **_DIALECT)

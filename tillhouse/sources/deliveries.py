@@ -9,8 +9,11 @@ sorts in source order, and ``content`` holds its bytes. For files too large for
 from __future__ import annotations
 
 import codecs
+import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, DataFrameReader
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -18,14 +21,17 @@ from tillhouse.functions.quoting import literal
 from tillhouse.functions.text import LATIN_1, finish_decoding, spark_charset
 from tillhouse.runtime import shuffle_partitions
 from tillhouse.schema import MISSING_MARKERS, ORDER_COLUMNS, ORDER_HEADERS
-from tillhouse.sources.csv_files import READ_OPTIONS
+from tillhouse.sources.csv_files import QUOTED_PART, READ_OPTIONS
+from tillhouse.sources.files import list_entries
 
-FILE_PATTERN = "*.{csv,CSV}"
+FILE_PATTERN = "*.[cC][sS][vV]"
+# Records are padded to one width for parsing. Those of wider files are cut down to their order columns instead.
+PARSED_FIELDS = 24
+_GLOB_MARK = re.compile(r"[\\*?\[\]{}]")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A field is an optional quoted part, which may span lines, and what follows up to the next separator.
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+_FIELD = rf"(?:{QUOTED_PART})?+[^,\r\n]*+"
 _RECORDS = literal(rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+")
 _FIELDS = literal(f"({_FIELD}),")
 _QUOTED = literal(r'(?s)\A"(.*)"\z')
@@ -33,15 +39,31 @@ _BYTE_ORDER_MARK = literal(codecs.BOM_UTF8.decode())
 _REQUIRED = f"array({', '.join(map(literal, ORDER_HEADERS))})"
 
 
-def read_delivery_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def read_delivery_folder(reader: DataFrameReader | DataStreamReader, folder: str | list[str]) -> DataFrame:
     """The CSV files of a folder as deliveries, identified and ordered by their ``file_path``.
 
-    Spark doesn't list files of zero bytes, so they are neither read nor reported.
+    ``unread_entries`` names everything else in the folder.
     """
     files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("pathGlobFilter", FILE_PATTERN).load(folder)
     return files.selectExpr("path AS file_path", "content")
 
 
+def in_name_order(files: DataFrame, at_a_time: int) -> Iterator[DataFrame]:
+    """The deliveries of a folder, so many at a time. Each part reads only its own files."""
+    paths = [_GLOB_MARK.sub(r"\\\g<0>", path) for (path,) in sorted(files.select("file_path").collect())]
+    for start in range(0, len(paths), at_a_time):
+        yield read_delivery_folder(files.sparkSession.read, paths[start : start + at_a_time])
+
+
+def unread_entries(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) -> DataFrame:
+    """The ``file_path`` of each entry that Spark's readers pass over in silence, and the ``reason``."""
+    listed = spark.createDataFrame(pa.table({"path": pa.array(list_entries(spark, folder), pa.string())}))
+    read = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path")
+    reason = """CASE WHEN path RLIKE '/[._][^/]*$' THEN 'hidden name'
+                     WHEN path ILIKE '%.csv' THEN 'no content' ELSE 'not a CSV file' END"""
+    return listed.join(read, "path", "anti").selectExpr("path AS file_path", f"{reason} AS reason")
+
+
 def _with_header(files: DataFrame, encoding: str) -> DataFrame:
     charset = spark_charset(encoding)
     text = f"decode(content, '{charset}')"
@@ -66,12 +88,11 @@ def inspect_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame, encoding: str, most_fields: int, deal_out: bool = False) -> DataFrame:
+def read_records(files: DataFrame, encoding: str, deal_out: bool = False) -> DataFrame:
     """One row of untrimmed text per data record of each file that has all required headers.
 
     ``record_no`` counts a file's data records from 1. Missing markers and the fields that a short
-    record lacks are null. ``most_fields`` is the width of the widest such file. With ``deal_out``, records
-    are spread over all tasks before their fields are read.
+    record lacks are null. With ``deal_out``, records are spread over all tasks before their fields are read.
     """
     file_key = files.columns[0]
     records = (
@@ -93,11 +114,14 @@ def read_records(files: DataFrame, encoding: str, most_fields: int, deal_out: bo
     if deal_out:
         records = records.repartition(shuffle_partitions(files.sparkSession), file_key, "record_no")
 
-    schema = ", ".join(f"field_{index} string" for index in range(most_fields))
-    # Records of narrower files are padded to the schema's width, which keeps them off the slow error path.
-    padded = F.expr(f"record || repeat(',', {most_fields} - fields)")
-    texts = F.col("texts")
-    in_order = F.transform("positions", lambda at: F.when(~texts[at].isin(*MISSING_MARKERS), texts[at]))
+    schema = ", ".join(f"field_{index} string" for index in range(PARSED_FIELDS))
+    is_wide, kept = f"fields > {PARSED_FIELDS}", len(ORDER_COLUMNS)
+    own_fields = f"array(regexp_extract_all(record || ',', {_FIELDS}))"
+    picked = f"array_join(transform({own_fields}, own -> transform(positions, at -> get(own, at)))[0], ',', '')"
+    # Padding to the schema's width keeps records off the slow error path.
+    padded = F.expr(f"if({is_wide}, {picked}, record) || repeat(',', {PARSED_FIELDS} - if({is_wide}, {kept}, fields))")
+    texts, positions = F.col("texts"), F.expr(f"if({is_wide}, sequence(0, {kept - 1}), positions)")
+    in_order = F.transform(positions, lambda at: F.when(~texts[at].isin(*MISSING_MARKERS), texts[at]))
     return (
         records.withColumn("record", finish_decoding("record", encoding))
         .withColumn("parsed", F.from_csv(padded, schema, READ_OPTIONS))

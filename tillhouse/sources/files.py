@@ -27,6 +27,25 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(path) or ()]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its file system, and absolute."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def list_entries(spark: SparkSession, location: str) -> list[str]:
+    """The paths of everything in the folders that ``location`` names or matches, hidden entries too."""
+    system, path = _resolve(spark, location)
+    paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    matched = system.globStatus(path)
+    if not matched:
+        return []
+    # One joined string crosses from the JVM in a single call, however many entries there are.
+    wrap = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    joined = wrap(paths_of(system.listStatus(paths_of(matched)))).mkString("\0")
+    return [entry for entry in joined.split("\0") if entry]
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     system, path = _resolve(spark, folder)
     return system.getContentSummary(path).getLength()

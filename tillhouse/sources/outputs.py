@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from tillhouse.functions.quoting import identifier, literal
 from tillhouse.sources import files
 
 _DIGITS = 8
@@ -38,3 +39,9 @@ def current_output(spark: SparkSession, location: str) -> str:
         if files.exists(spark, f"{location}/{edition}/{_COMPLETE}"):
             return f"{location}/{edition}"
     raise FileNotFoundError(f"no job has finished writing {location}")
+
+
+def publish_output(spark: SparkSession, location: str, view: str, file_format: str = "parquet") -> None:
+    """Point a catalog view at the current edition, so that any Spark reader finds the last run under one name."""
+    edition = identifier(files.qualified(spark, current_output(spark, location)))
+    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({literal(view)}) AS SELECT * FROM {file_format}.{edition}")

@@ -4,6 +4,8 @@ Spark writes every change into a new folder, ``<table>/<random id>``. A numbered
 ``_versions`` lists the folders that make up each table, and readers follow the highest number.
 Creating that one file is the commit. Whatever a broken-off job left behind is never listed, so it
 needs no clean-up, and a reader keeps a stable view while later loads go on.
+
+The facts are bucketed by order, into as many buckets as the session that created them had shuffle partitions.
 """
 
 from __future__ import annotations
@@ -14,14 +16,18 @@ import json
 import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.schema import Table
+from tillhouse.runtime import shuffle_partitions
+from tillhouse.schema import FACTS, Table
 from tillhouse.sources import files
+from tillhouse.sources.buckets import read_buckets, write_buckets
+
+BUCKET_KEY = "order_id"
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -39,6 +45,7 @@ class Version:
     marks: dict[str, int] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
 
 
 class TableStore:
@@ -61,7 +68,7 @@ class TableStore:
             change.create(tables)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        folder = self.write_folder(name, rows)
+        folder = self.write_folder(name, rows, self.latest_version())
         with self._commit_lock, self.transaction() as change:
             change.include(name, rows, [folder])
 
@@ -92,10 +99,14 @@ class TableStore:
             limit *= 2
         return self._read_version(bisect.bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_unused) - 1)
 
-    def write_folder(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def write_folder(self, name: str, rows: DataFrame, version: Version, partition_by: str | None = None) -> str:
         """Write rows where no reader looks yet, and return the folder relative to the store."""
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{folder}", partitionBy=partition_by)
+        path = files.qualified(self.spark, f"{self.location}/{folder}")
+        if name in version.buckets:
+            write_buckets(rows, path, BUCKET_KEY, version.buckets[name])
+        else:
+            rows.write.parquet(path, partitionBy=partition_by)
         return folder
 
     def _read_version(self, number: int) -> Version:
@@ -122,6 +133,15 @@ class Snapshot(Mapping[str, DataFrame]):
             return self._store.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
         return self._store.spark.read.schema(schema).parquet(*paths)
 
+    def by_bucket(self, name: str) -> AbstractContextManager[DataFrame]:
+        """A table for the actions of one block, in which Spark knows its buckets if it has any."""
+        spark, version = self._store.spark, self._version
+        if name not in version.buckets or not version.folders[name]:
+            return nullcontext(self[name])
+        root = files.qualified(spark, self._store.location)
+        paths = [f"{root}/{folder}" for folder in version.folders[name]]
+        return read_buckets(spark, paths, version.schemas[name], BUCKET_KEY, version.buckets[name])
+
     def only_appended(self, earlier: Snapshot, name: str) -> bool:
         """Whether a table still holds everything that it held in an earlier snapshot."""
         return set(earlier._version.folders.get(name, ())) <= set(self._version.folders[name])
@@ -163,21 +183,23 @@ class Transaction:
     def create(self, tables: Iterable[Table]) -> None:
         """Declare the tables that don't exist yet."""
         for table in tables:
+            if table in FACTS and table.name not in self.version.schemas:
+                self.version.buckets[table.name] = shuffle_partitions(self._store.spark)
             self.version.schemas.setdefault(table.name, table.ddl)
             self.version.folders.setdefault(table.name, [])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self.include(name, rows, [self._store.write_folder(name, rows)])
+        self.include(name, rows, [self._store.write_folder(name, rows, self.version)])
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table's present rows."""
-        folder = self._store.write_folder(name, rows)
+        folder = self._store.write_folder(name, rows, self.version)
         self.version.folders[name] = []
         self.include(name, rows, [folder])
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Keep one folder per value of ``column``, and replace those whose value occurs in ``rows``."""
-        folder = self._store.write_folder(name, rows.withColumn("part", rows[column]), partition_by="part")
+        folder = self._store.write_folder(name, rows.withColumn("part", rows[column]), self.version, partition_by="part")
         parts = set(files.list_names(self._store.spark, f"{self._store.location}/{folder}", "part=*"))
         self.version.folders[name] = [
             kept for kept in self.version.folders.get(name, ()) if kept.rpartition("/")[2] not in parts
@@ -196,7 +218,7 @@ class Transaction:
         if len(small) <= tolerated:
             return False
         rows = Snapshot(self._store, Version(schemas=self.version.schemas, folders={name: small}))[name]
-        merged = self._store.write_folder(name, rows.hint("rebalance"))
+        merged = self._store.write_folder(name, rows.hint("rebalance"), self.version)
         self.version.folders[name] = [*sorted(set(folders) - set(small)), merged]
         return True
 

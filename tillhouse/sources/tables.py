@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import WAREHOUSE, Table, require_columns
-from tillhouse.sources.outputs import current_output, replace_output
+from tillhouse.sources.outputs import current_output, publish_output, replace_output
 from tillhouse.sources.store import TableStore
 
 
@@ -41,9 +41,11 @@ def read_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[Table] =
     return {table.name: rows for table, rows in zip(tables, read_tables(spark, data_dir, *tables))}
 
 
-def write_table(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
-    """Replace a job's Parquet output by ``rows`` and return them as written."""
+def write_table(rows: DataFrame, location: str, partition_by: str | None = None, view: str | None = None) -> DataFrame:
+    """Replace a job's Parquet output by ``rows``, publish it as ``view`` if given, and return it as written."""
     folder = replace_output(rows.sparkSession, location, partial(rows.write.parquet, partitionBy=partition_by))
+    if view:
+        publish_output(rows.sparkSession, location, view)
     written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return written.select(*rows.columns) if partition_by else written
 

@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import Table
-from tillhouse.sources.database import DatabaseWarehouse
+from tillhouse.sources.database import CONNECTIONS, DatabaseWarehouse
 from tillhouse.sources.store import TableStore
 
 USER_VARIABLE = "TILLHOUSE_DB_USER"
@@ -43,8 +43,9 @@ def is_database(location: str) -> bool:
     return location.startswith("jdbc:")
 
 
-def open_warehouse(spark: SparkSession, location: str) -> TransactionalWarehouse:
+def open_warehouse(spark: SparkSession, location: str, connections: int = CONNECTIONS) -> TransactionalWarehouse:
     """The warehouse in a folder, or at a ``jdbc:`` address with the credentials from the environment."""
     if is_database(location):
-        return DatabaseWarehouse(spark, location, os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE))
+        user, password = os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE)
+        return DatabaseWarehouse(spark, location, user, password, connections)
     return TableStore(spark, location)

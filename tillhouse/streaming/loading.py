@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.text import LATIN_1
 from tillhouse.operators.cleaning import clean_lines
 from tillhouse.plans.dashboard import read_dashboard, refresh_dashboard
-from tillhouse.plans.extract import FOLDER_ORDER, admit_files
+from tillhouse.plans.extract import FOLDER_ORDER, REJECTED_FILES, admit_files, report_unread
 from tillhouse.plans.load import load_atomically, table_totals, working_copy
 from tillhouse.runtime import cached, materialize, scratch_folder, temporary_folder
 from tillhouse.schema import ORDER_FILES, STAGED_LINES, WAREHOUSE
-from tillhouse.sources.deliveries import read_delivery_folder
+from tillhouse.sources.deliveries import in_name_order, read_delivery_folder
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import TransactionalWarehouse
@@ -31,21 +31,26 @@ def load_landing_folder(
 ) -> None:
     """Extract, clean and load each CSV file that is new in ``landing``, one atomic load per batch.
 
-    Files must appear there whole, by a rename. Within a batch, source order is the order of their names;
-    with ``files_per_batch``, older files go into earlier batches. Files that lack a header are listed per
-    batch under ``reports/rejected_files``. A batch that is repeated after a crash adds nothing.
+    Files must appear there whole, by a rename. Among those found together, source order is the order of their
+    names, however ``files_per_batch`` divides them. Files that lack a header are listed per batch under
+    ``reports/rejected_files``, and entries that aren't read under ``reports/unread_files``. A batch that is
+    repeated after a crash adds nothing.
     """
-
-    def load(files: DataFrame, batch_id: int) -> None:
-        records = admit_files(files, f"{work_dir}/reports/rejected_files/batch-{batch_id}", encoding)
-        with temporary_folder(warehouse.spark, "batch") as scratch:
-            load_atomically(materialize(clean_lines(records), scratch), warehouse, FOLDER_ORDER)
+    spark = warehouse.spark
+
+    def load(found: DataFrame, batch_id: int) -> None:
+        # Spark's own limit per trigger would cut by modification time, which is another order.
+        for part, files in enumerate(in_name_order(found, files_per_batch) if files_per_batch else [found]):
+            name = f"batch-{batch_id}-{part}" if part else f"batch-{batch_id}"
+            records = admit_files(files, f"{work_dir}/{REJECTED_FILES}/{name}", encoding)
+            with temporary_folder(spark, "batch") as scratch:
+                load_atomically(materialize(clean_lines(records), scratch), warehouse, FOLDER_ORDER)
+        if poll_seconds:
+            report_unread(spark, landing, work_dir)
 
     warehouse.create(WAREHOUSE)
-    reader = file_stream(warehouse.spark)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    deliveries = read_delivery_folder(reader, landing)
+    deliveries = read_delivery_folder(file_stream(spark), landing)
+    report_unread(spark, landing, work_dir)
     run_streams({f"{work_dir}/checkpoint": deliveries.writeStream.foreachBatch(load)}, poll_seconds)
 
 

@@ -13,6 +13,7 @@ from tillhouse.operators.keyed import first_per_key, unseen
 from tillhouse.operators.star import keyed_lines
 from tillhouse.runtime import scratch_folder
 from tillhouse.schema import DIM_PRODUCT, FACT_SALES, MISSING_TEXT, STAGED_LINES, Table
+from tillhouse.sources.shards import fold_into
 from tillhouse.sources.store import TableStore, Transaction
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.replay import PARTS, replay
@@ -51,6 +52,15 @@ def pass_new_orders(
 def track_customer_value(lines: DataFrame, store: TableStore, checkpoint: str, poll_seconds: int | None = None) -> None:
     """Keep one current row per customer in ``customer_value``, counting each order at its first line."""
 
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(
+            F.sum("order_count").alias("order_count"),
+            F.min("first_order_date").alias("first_order_date"),
+            F.max("last_order_date").alias("last_order_date"),
+            money_sum("total_sales").alias("total_sales"),
+            money_sum("total_profit").alias("total_profit"),
+        )
+
     def apply(batch: DataFrame, change: Transaction) -> None:
         additions = _append_new_orders(batch, change).selectExpr(
             "customer_id",
@@ -60,17 +70,7 @@ def track_customer_value(lines: DataFrame, store: TableStore, checkpoint: str, p
             "sales AS total_sales",
             "profit AS total_profit",
         )
-        customers = _with_stored(additions, change, CUSTOMER_VALUE).groupBy("customer_id")
-        change.replace(
-            CUSTOMER_VALUE,
-            customers.agg(
-                F.sum("order_count").alias("order_count"),
-                F.min("first_order_date").alias("first_order_date"),
-                F.max("last_order_date").alias("last_order_date"),
-                money_sum("total_sales").alias("total_sales"),
-                money_sum("total_profit").alias("total_profit"),
-            ),
-        )
+        fold_into(change, CUSTOMER_VALUE, additions, ["customer_id"], total)
 
     orders = keyed_lines(lines).select(*NEW_ORDERS.columns)
     run_streams({checkpoint: committing_batches(orders, store, apply)}, poll_seconds)

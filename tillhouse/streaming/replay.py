@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
+from pyarrow import RecordBatch
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.runtime import scratch_folder
@@ -45,14 +46,20 @@ def replay(rows: DataFrame, table: Table, job: Callable[[DataFrame], None], part
 def land_files(files: DataFrame, folder: str) -> None:
     """Put deliveries into a landing folder as CSV files whose names sort like their ``file_id``.
 
-    The executors write the files. A repeated task writes the same bytes under the same names.
+    Spark has no writer for raw bytes, so the executors write through Arrow's file systems, which take their
+    credentials from the environment. A folder that Arrow can't reach raises before any task starts. A repeated
+    task writes the same bytes under the same names.
     """
-
-    def write(deliveries: Iterator[Row]) -> None:
-        system, path = FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-        for file_id, content in deliveries:
-            # Shifting makes every bigint positive, so that padded names sort like the numbers.
-            with system.open_output_stream(f"{path}/{file_id + 2**63:020d}.csv") as target:
-                target.write(content)
-
-    files.select("file_id", "content").foreachPartition(write)
+    address = folder.replace("s3a://", "s3://", 1)
+    FileSystem.from_uri(address)
+
+    def write(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        system, path = FileSystem.from_uri(address)
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"].fill_null(b"")):
+                # Shifting makes every bigint positive, so that padded names sort like the numbers.
+                with system.open_output_stream(f"{path}/{file_id + 2**63:020d}.csv") as target:
+                    target.write(content.as_buffer())
+            yield batch.select(["file_id"])
+
+    files.select("file_id", "content").mapInArrow(write, "file_id bigint").write.save(format="noop", mode="append")
