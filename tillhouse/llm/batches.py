@@ -14,13 +14,26 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 # Arrays per word take many times the room of the text, so a task works on this much text at a time.
 CHUNK_BYTES = 4 << 20
+# So many rows at a time become Python objects.
+STEP_ROWS = 256
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def batched_udf(function: Callable, result: pa.DataType) -> Callable[..., Column]:
     """A function of single values as a Spark function that exchanges whole Arrow batches."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), result)
+        parts = [
+            pa.array(list(map(function, *(column.slice(start, STEP_ROWS).to_pylist() for column in columns))), result)
+            for start in range(0, len(columns[0]), STEP_ROWS)
+        ]
+        release_memory()
+        return pa.concat_arrays(parts)
 
     return F.arrow_udf(apply, from_arrow_type(result))
 
@@ -45,7 +58,9 @@ def text_spans(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``limit`` bytes of ``text``. No text is cut."""
-    return (batch[span] for batch in batches for span in text_spans(batch["text"], limit))
+    for batch in batches:
+        yield from (batch[span] for span in text_spans(batch["text"], limit))
+        release_memory()
 
 
 @dataclass(frozen=True)
@@ -69,7 +84,7 @@ class Words:
 
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space. A null has no words."""
-    parts = pc.ascii_split_whitespace(texts.fill_null(""))
+    parts = pc.ascii_split_whitespace(texts.fill_null("") if texts.null_count else texts)
     encoded = parts.flatten().dictionary_encode()
     indices, offsets = encoded.indices.to_numpy(), parts.offsets.to_numpy()
     # White space at either end of a text leaves an empty part.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import offsets_of, spans, split_words, text_chunks, text_spans
+from tillhouse.llm.batches import offsets_of, release_memory, spans, split_words, text_chunks, text_spans
 from tillhouse.llm.expressions import text_or_empty
 
 ID_TYPE = np.dtype("<u4")
@@ -83,6 +83,7 @@ def _encode_by_word(
     tokenizer: Tokenizer, texts: pa.Array, word_ends: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     words = split_words(texts)
+    release_memory()
     # Parting words from their closing punctuation leaves far fewer distinct ones.
     parts = split_words(pc.replace_substring_regex(words.vocabulary, f"({_LETTER})([.,;:!?]+)$", r"\1 \2"))
     ids, lengths = _spell(_encode_vocabulary(tokenizer, parts.vocabulary, word_ends), parts.indices, parts.counts)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Words, split_words, text_chunks, text_spans
+from tillhouse.llm.batches import Words, release_memory, split_words, text_chunks, text_spans
 from tillhouse.llm.expressions import bind, text_or_empty, words_of
 from tillhouse.llm.grammar import LINE_END, SYMBOLS, WORD_CLASSES, Machine, compile_grammar
 from tillhouse.llm.rows import set_aside
@@ -211,7 +211,9 @@ def _match_clauses(documents: DataFrame, lexicon: Mapping[str, float]) -> Column
 
     @F.arrow_udf("weight double, tokens long, clauses long, worst string")
     def match(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_weigh_clauses(texts[span], machine, shared.value) for span in text_spans(texts)])
+        parts = [_weigh_clauses(texts[span], machine, shared.value) for span in text_spans(texts)]
+        release_memory()
+        return pa.concat_arrays(parts)
 
     # Declared so only to keep Spark from running the grammar a second time for a filter on the score.
     return match.asNondeterministic()("text")
