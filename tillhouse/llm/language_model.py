@@ -11,9 +11,11 @@ gradient over one part of the documents, so the model doesn't depend on partitio
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -40,16 +42,19 @@ REGULARISATION = 2.0
 SLICE_VALUES = 2048
 # Looking words up has a fixed cost per batch, and larger batches repeat more of their words.
 BATCH_BYTES = 8 << 20
+# Words whose counts are within about a tenth of each other share a band.
+_BAND = "int(8 * log2(count))"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``head`` has the ``word`` and ``count`` of the most frequent tokens in order; ``tail`` has all others."""
+    """``head`` has the ``word`` and ``count`` of the most frequent tokens; ``tail`` has all others."""
 
     tokens: int
     distinct_tokens: int
     head: pa.Table
     tail: DataFrame
+    own_words: list[str]
     masses: np.ndarray
     weights: np.ndarray
 
@@ -69,19 +74,23 @@ def train_language_model(
         .groupBy("word", "ending")
         .agg(F.sum("count").alias("count"))
     )
-    by_ending = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect()
-    head, tail = _split_vocabulary(counts.drop("ending"), max(head_words, OWN_OUTCOMES))
+    masses, bands, tokens = np.concatenate([np.zeros(OWN_OUTCOMES), np.ones(ENDINGS)]), Counter(), 0
+    summary = counts.groupBy("ending", F.expr(_BAND)).agg(F.sum("count"), F.count("*"))
+    for ending, band, uses, words in summary.collect():
+        masses[OWN_OUTCOMES + ending] += uses + words
+        bands[band] += words
+        tokens += uses
 
-    masses = np.concatenate([np.zeros(OWN_OUTCOMES), np.ones(ENDINGS)])
-    for ending, tokens, words in by_ending:
-        masses[OWN_OUTCOMES + ending] += tokens + words
-    own = head[:OWN_OUTCOMES]
-    masses[: len(own)] = own["count"].to_numpy() + 1
-    np.subtract.at(masses, OWN_OUTCOMES + _endings(own["word"].combine_chunks()), masses[: len(own)].copy())
+    short = counts.where(F.octet_length("word") <= LONGEST_HEAD_WORD)
+    own = short.orderBy(F.desc("count"), "word").limit(OWN_OUTCOMES).collect()
+    for outcome, (_, ending, count) in enumerate(own):
+        masses[outcome] = count + 1
+        masses[OWN_OUTCOMES + ending] -= count + 1
 
-    weights = _fit_weights(texts, own["word"].to_pylist(), maxent.unigram_priors(masses), updates, hash_bits)
-    tokens, words = sum(row[1] for row in by_ending), sum(row[2] for row in by_ending)
-    return LanguageModel(tokens, words, head, tail, masses, weights)
+    own_words = [row.word for row in own]
+    weights = _fit_weights(texts, own_words, maxent.unigram_priors(masses), updates, hash_bits)
+    head, tail = _split_vocabulary(counts.drop("ending"), bands, head_words)
+    return LanguageModel(tokens, bands.total(), head, tail, own_words, masses, weights)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -91,7 +100,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     model. A null or empty text is just the end token. Ids may be null or repeated, other columns are ignored,
     and no rows give no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.head, model.masses, model.weights))
+    shared = documents.sparkSession.sparkContext.broadcast((model.head, model.own_words, model.masses, model.weights))
     scored = materialize(
         documents.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(
@@ -128,28 +137,25 @@ def _endings(words: pa.Array) -> np.ndarray:
     return ((values.astype(np.uint32) * np.uint32(0x9E3779B1) >> 16) % ENDINGS).astype(np.int32)
 
 
-def _outcomes(tokens: Words, ranks: np.ndarray) -> np.ndarray:
-    """Each token's outcome, given the rank of each word of the batch, or -1."""
-    is_own = (ranks >= 0) & (ranks < OWN_OUTCOMES)
-    return np.where(is_own, ranks, OWN_OUTCOMES + _endings(tokens.vocabulary)).astype(np.int64)[tokens.indices]
+def _outcomes(tokens: Words, own_words: list[str]) -> np.ndarray:
+    own = pc.index_in(tokens.vocabulary, pa.array(own_words, pa.string())).fill_null(-1).to_numpy()
+    return np.where(own >= 0, own, OWN_OUTCOMES + _endings(tokens.vocabulary)).astype(np.int64)[tokens.indices]
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_chunks(batches, 4 * BATCH_BYTES):
+    for batch in text_chunks(batches, 2 * BATCH_BYTES):
         tokens = _tokens(batch["text"])
         counts = np.bincount(tokens.indices)
         counted = pa.record_batch({"word": tokens.vocabulary, "ending": _endings(tokens.vocabulary), "count": counts})
         yield counted.filter(counts > 0)
 
 
-def _split_vocabulary(counts: DataFrame, size: int) -> tuple[pa.Table, DataFrame]:
-    is_short = F.octet_length("word") <= LONGEST_HEAD_WORD
-    head = counts.where(is_short).orderBy(F.desc("count"), "word").limit(size).toArrow().combine_chunks()
-    if len(head) < size:
-        return head, counts.where(~is_short)
-    word, count = head["word"][-1].as_py(), head["count"][-1].as_py()
-    comes_later = (F.col("count") < count) | (F.col("count") == count) & (F.col("word") > word)
-    return head, counts.where(~is_short | comes_later)
+def _split_vocabulary(counts: DataFrame, bands: Counter[int], size: int) -> tuple[pa.Table, DataFrame]:
+    """The head is as many of the top bands as fit. A sort with a limit would send ``size`` rows from every task."""
+    words_from_top = zip(sorted(bands, reverse=True), accumulate(bands[band] for band in sorted(bands, reverse=True)))
+    too_low = next((band for band, words in words_from_top if words > size), -1)
+    in_head = (F.expr(_BAND) > too_low) & (F.octet_length("word") <= LONGEST_HEAD_WORD)
+    return counts.where(in_head).toArrow().combine_chunks(), counts.where(~in_head)
 
 
 def _fit_weights(
@@ -186,8 +192,7 @@ def _count_features(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Ite
     totals = np.zeros((2, *weights.shape))
     for batch in text_chunks(batches):
         tokens = _tokens(batch["text"])
-        ranks = pc.index_in(tokens.vocabulary, pa.array(own_words, pa.string())).fill_null(-1).to_numpy()
-        totals += maxent.count_features(weights, priors, _outcomes(tokens, ranks), tokens.counts)
+        totals += maxent.count_features(weights, priors, _outcomes(tokens, own_words), tokens.counts)
     if totals.any():
         flat = totals.ravel()
         yield _slice_batch({start: flat[start : start + SLICE_VALUES] for start in range(0, len(flat), SLICE_VALUES)})
@@ -209,22 +214,22 @@ def _slice_batch(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 def _score_texts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """Everything but the counts of the tokens outside the head, which are passed on as ``rest``."""
-    head, masses, weights = shared.value
+    head, own_words, masses, weights = shared.value
     priors, mass_logs = maxent.unigram_priors(masses), np.log10(np.maximum(masses, 1))
     count_logs = np.append(np.log10(head["count"].to_numpy() + 1), 0.0)
     for batch in text_chunks(batches, BATCH_BYTES):
         tokens = _tokens(batch["text"])
-        ranks = pc.index_in(tokens.vocabulary, head["word"]).fill_null(-1).to_numpy()
-        outcomes, token_ranks, starts = _outcomes(tokens, ranks), ranks[tokens.indices], offsets_of(tokens.counts)[:-1]
+        places = pc.index_in(tokens.vocabulary, head["word"]).fill_null(-1).to_numpy()[tokens.indices]
+        outcomes, starts = _outcomes(tokens, own_words), offsets_of(tokens.counts)[:-1]
         context_logs = maxent.log10_probabilities(weights, priors, outcomes, tokens.counts) - mass_logs[outcomes]
-        in_head = np.add.reduceat(token_ranks >= 0, starts, dtype=np.int64)
-        rest = tokens.vocabulary.take(tokens.indices[token_ranks < 0])
+        in_head = np.add.reduceat(places >= 0, starts, dtype=np.int64)
+        rest = tokens.vocabulary.take(tokens.indices[places < 0])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": tokens.counts,
                 "in_head": in_head,
-                "head_logs": np.add.reduceat(count_logs[token_ranks], starts),
+                "head_logs": np.add.reduceat(count_logs[places], starts),
                 "context_logs": np.add.reduceat(context_logs, starts),
                 "rest": pa.ListArray.from_arrays(offsets_of(tokens.counts - in_head).astype(np.int32), rest),
             }
