@@ -85,14 +85,14 @@ def remove_frequent_lines(
         )
     )
     lines = outlines.select(*KEY, "host", F.inline("lines"))
-    host_sizes = outlines.groupBy("host").agg(F.count_distinct(*KEY).alias("host_documents"))
+    host_sizes = materialize(outlines.groupBy("host").agg(F.count_distinct(*KEY).alias("host_documents")))
     shared = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct(F.xxhash64(*KEY)).alias("holders"))
         .where(F.col("holders") >= min(min_documents, max_documents + 1))
     )
     frequent = materialize(
-        shared.join(host_sizes, "host")
+        lookup(shared, host_sizes, ["host"], spread_by="line", key_source=outlines)
         .where((F.col("holders") > max_documents) | (F.col("holders") > max_share * F.col("host_documents")))
         .select("host", "line")
     )
