@@ -85,6 +85,11 @@ def test_sequences_from_many_shards_decode_to_the_texts(spark_in_pieces):
     assert Tokenizer.from_file(path).decode_batch(list(ids.values())) == list(texts.values())
 
 
+def test_what_the_shards_leave_over_is_packed_together(spark):
+    packed = pack_pieces(spark.range(1000).selectExpr("id", "1 AS length"), 40, shard_pieces=50)
+    assert set(Counter(row.sequence_id for row in packed.collect()).values()) == {40}
+
+
 def test_wrong_input_is_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(spark.createDataFrame([(None,), (0,), (8,), (9,)], "length int"), 8)

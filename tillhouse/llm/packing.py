@@ -1,12 +1,14 @@
 """Packing pieces of documents into as few training sequences as can be found (see ``bin_completion``).
 
 Pieces are dealt at random into shards of bounded size. Each shard then has the corpus's mix of lengths, so
-packing it alone costs less than one sequence in a thousand. The search sees only row numbers and lengths.
+packing it alone wastes little but the room in its emptiest sequence. Those loose sequences are pooled and
+packed once more. The search sees only row numbers and lengths.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,8 @@ from tillhouse.llm.bin_completion import pack
 from tillhouse.llm.rows import set_aside
 from tillhouse.runtime import materialize, shuffle_partitions
 
+POOLED_SHARDS = 64
+
 
 def pack_pieces(pieces: DataFrame, capacity: int, *, shard_pieces: int = 8192, steps_per_piece: int = 20) -> DataFrame:
     """Add the ``sequence_id`` of every piece and its ``offset`` there, gapless from 0.
@@ -38,15 +42,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, shard_pieces: int = 8192, s
     def pack_shard(shard: pa.Table) -> pa.Table:
         return _place(shard, capacity, steps_per_piece * max(len(shard), shard_pieces))
 
+    def pack_pool(pool: pa.Table) -> pa.Table:
+        return min(pool.drop_columns("group"), pack_shard(pool), key=lambda placed: len(placed["first_row"].unique()))
+
+    def in_groups(items: DataFrame, key: str, groups: int, solve: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return (
+            items.withColumn("group", F.pmod(F.xxhash64(key), F.lit(groups)))
+            # Few bytes but much work: a stated width keeps Spark from merging the partitions.
+            .repartition(min(groups, shuffle_partitions(pieces.sparkSession)), "group")
+            .groupBy("group")
+            .applyInArrow(solve, "row long, size long, first_row long, place long, is_loose boolean")
+        )
+
     shards = partial // shard_pieces + 1
-    places = (
-        rows.where(is_partial)
-        .select("row", "size", F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"))
-        # Few bytes but much work: a stated width keeps Spark from merging the partitions.
-        .repartition(min(shards, shuffle_partitions(pieces.sparkSession)), "shard")
-        .groupBy("shard")
-        .applyInArrow(pack_shard, "row long, first_row long, place long")
-    )
+    packed = materialize(in_groups(rows.where(is_partial).select("row", "size"), "row", shards, pack_shard))
+    pooled = in_groups(packed.where("is_loose"), "first_row", shards // POOLED_SHARDS + 1, pack_pool)
+    places = packed.where("NOT is_loose").union(pooled).select("row", "first_row", "place")
     # A full piece is a sequence by itself. Sequences are named after the row of their first piece.
     return rows.join(places, "row", "left").select(
         *restored, F.coalesce("first_row", "row").alias("sequence_id"), F.zeroifnull("place").alias("offset")
@@ -54,7 +65,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, shard_pieces: int = 8192, s
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join the ``ids`` of packed pieces: per ``sequence_id``, its ``ids`` and the pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``, the joined ``ids`` of its pieces, and their ``doc_ids`` and ``offsets``."""
     return (
         packed.groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"))
@@ -73,10 +84,10 @@ def _place(shard: pa.Table, capacity: int, max_steps: int) -> pa.Table:
     for row, size in sorted(zip(shard["row"].to_pylist(), sizes)):
         waiting[size].append(row)
 
-    placed = []
-    for sequence in pack(sizes, capacity, max_steps):
+    sequences, placed = sorted(pack(sizes, capacity, max_steps), key=sum), []
+    for number, sequence in enumerate(sequences):
         first_row, place = waiting[sequence[0]][-1], 0
         for size in sequence:
-            placed.append((waiting[size].pop(), first_row, place))
+            placed.append((waiting[size].pop(), size, first_row, place, number == 0))
             place += size
-    return pa.table(list(map(list, zip(*placed))), ["row", "first_row", "place"])
+    return pa.table(list(map(list, zip(*placed))), ["row", "size", "first_row", "place", "is_loose"])
