@@ -66,11 +66,11 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_the_sequences(spark, corpus_dir
 
 
 def test_tokenizing_by_word_changes_no_id(spark):
-    draw, parts = random.Random(1), [*"abJİßΣяЙé  .,,!?'sst\n\x0b\x1c\xa0\u0301\u030c\u037e1²😀", "<|endoftext|>", "</w>"]
+    draw = random.Random(1)
+    parts = [*"#$*)\"abJİßΣяЙé  .,,!?'sst\n\x0b\x1c\xa0\u0301\u030c\u037e1²😀", "<|endoftext|>", "</w>"]
     rows = documents(spark, [(n, "".join(draw.choices(parts, k=n % 30))) for n in range(10_000)])
-    whole, by_word = (
-        token_pieces(rows, tokenizer_path(TOKENIZER_FILE), end_id=1, max_tokens=16, by_word=way) for way in (False, True)
-    )
+    path = tokenizer_path(TOKENIZER_FILE)
+    whole, by_word = (token_pieces(rows, path, end_id=1, max_tokens=16, by_word=way) for way in (False, True))
     assert whole.collect() == by_word.collect()
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -27,6 +29,7 @@ WORDS_PER_OUTPUT_BATCH = 1 << 19
 JOINED_BYTES = 4096
 # Latin and Russian letters, on which all versions of Unicode agree, but for İ, whose lower case ends in a mark.
 _LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏА-я]"
+_CLOSING = '[.,;:!?")#$%&*]'
 _PROBE = "It's  a\tBée,\n~ 12 's é ́x ΣΑΣ .. !\r\n"
 
 
@@ -47,8 +50,11 @@ def token_pieces(
     tokenizer.no_padding()
     if by_word and not _tokenizes_by_word(tokenizer):
         raise ValueError(f"{tokenizer_file} doesn't tokenize each word on its own")
-    word_ends = _word_ends(tokenizer) if by_word else None
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer.to_str(), word_ends))
+    shortcut = None
+    if by_word:
+        lean = _for_letters(tokenizer)
+        shortcut = (lean.normalizer, lean.pre_tokenizer, _word_ends(tokenizer))
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer.to_str(), shortcut))
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
         partial(_pieces, shared=shared, end_id=end_id, max_tokens=max_tokens),
         "doc_id long, piece int, start long, length long, ids binary",
@@ -68,6 +74,19 @@ def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
     return ends
 
 
+def _for_letters(tokenizer: Tokenizer) -> Tokenizer:
+    """The tokenizer without the patterns that words of letters don't need, unless that changes their ids."""
+    definition = json.loads(tokenizer.to_str())
+    normalizers = (definition["normalizer"] or {}).get("normalizers", [])
+    normalizers[:] = [step for step in normalizers if step["type"] not in ("NFC", "Replace")]
+    splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    splitters[:] = [{"type": "WhitespaceSplit"} if step["type"] == "Split" else step for step in splitters]
+    lean = Tokenizer.from_str(json.dumps(definition))
+    letters = re.findall(_LETTER, "".join(map(chr, range(0x500))))
+    probes = [" ".join(letters), "".join(letters)]
+    return lean if np.array_equal(_encode(lean, probes)[0], _encode(tokenizer, probes)[0]) else tokenizer
+
+
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts, and how many each has."""
     encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -80,13 +99,13 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice
 
 
 def _encode_by_word(
-    tokenizer: Tokenizer, texts: pa.Array, word_ends: np.ndarray
+    tokenizer: Tokenizer, texts: pa.Array, lean: Tokenizer, word_ends: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     words = split_words(texts)
     release_memory()
     # Parting words from their closing punctuation leaves far fewer distinct ones.
-    parts = split_words(pc.replace_substring_regex(words.vocabulary, f"({_LETTER})([.,;:!?]+)$", r"\1 \2"))
-    ids, lengths = _spell(_encode_vocabulary(tokenizer, parts.vocabulary, word_ends), parts.indices, parts.counts)
+    parts = split_words(pc.replace_substring_regex(words.vocabulary, f"({_LETTER})({_CLOSING}+)$", r"\1 \2"))
+    ids, lengths = _spell(_encode_vocabulary(tokenizer, lean, parts.vocabulary, word_ends), parts.indices, parts.counts)
     spellings, offsets = pa.LargeListArray.from_arrays(offsets_of(lengths), ids), offsets_of(words.counts)
     for span in spans(words.counts, WORDS_PER_OUTPUT_BATCH):
         yield span, *_spell(spellings, words.indices[offsets[span.start] : offsets[span.stop]], words.counts[span])
@@ -98,16 +117,16 @@ def _spell(spellings: pa.Array, indices: np.ndarray, counts: np.ndarray) -> tupl
     return spelled.flatten().to_numpy(), np.diff(spelled.offsets.to_numpy()[offsets_of(counts)])
 
 
-def _encode_vocabulary(tokenizer: Tokenizer, vocabulary: pa.Array, word_ends: np.ndarray) -> pa.Array:
+def _encode_vocabulary(tokenizer: Tokenizer, lean: Tokenizer, vocabulary: pa.Array, word_ends: np.ndarray) -> pa.Array:
     """The ids of each word. Words of letters go to the library as one string, and its word ends part them again."""
     is_plain = pc.match_substring_regex(vocabulary, f"^{_LETTER}+$").to_numpy(zero_copy_only=False)
-    plain, others = vocabulary.filter(is_plain), vocabulary.filter(~is_plain)
+    plain, others = vocabulary.filter(is_plain).cast(pa.string()), vocabulary.filter(~is_plain)
     encoded = [_encode(tokenizer, [])]
     for span in text_spans(plain, JOINED_BYTES):
-        words = plain[span].to_pylist()
-        ids, _ = _encode(tokenizer, [" ".join(words)])
-        ends = np.flatnonzero(word_ends[ids])
-        encoded.append((ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else _encode(tokenizer, words))
+        words = plain[span]
+        ids, _ = _encode(lean, pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ").to_pylist())
+        lengths = np.diff(np.flatnonzero(word_ends[ids]), prepend=-1)
+        encoded.append((ids, lengths) if len(lengths) == len(words) else _encode(tokenizer, words.to_pylist()))
     encoded += [(ids, lengths) for _, ids, lengths in _encode_texts(tokenizer, others)]
     ids, lengths = map(np.concatenate, zip(*encoded))
     places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
@@ -119,9 +138,12 @@ def _pieces(
 ) -> Iterator[pa.RecordBatch]:
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    definition, word_ends = shared.value
-    tokenizer = Tokenizer.from_str(definition)
-    encode = _encode_texts if word_ends is None else partial(_encode_by_word, word_ends=word_ends)
+    definition, shortcut = shared.value
+    tokenizer, encode = Tokenizer.from_str(definition), _encode_texts
+    if shortcut:
+        lean = Tokenizer(tokenizer.model)
+        lean.normalizer, lean.pre_tokenizer, word_ends = shortcut
+        encode = partial(_encode_by_word, lean=lean, word_ends=word_ends)
     for batch in text_chunks(batches, VOCABULARY_BYTES):
         for span, ids, counts in encode(tokenizer, batch["text"]):
             ids = np.insert(ids, np.cumsum(counts), end_id)
