@@ -1,7 +1,6 @@
 import html
 import re
 
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -10,7 +9,7 @@ from tillhouse.llm.page_tree import parse_page
 from tillhouse.llm.queries import page_texts
 from tillhouse.llm.style_tree import extract_main_text
 
-MARKUP = ["<p>", "</p>", "<div>", "</div>", "<li>", "<a href>", "<svg>", "<!--", "<![x", "<", "&#x110000;", "</body>", "x"]
+MARKUP = ["<a href>", *"<p> </p> <div> </div> <li> <svg> <!-- <![x < &#x110000; </body> x".split()]
 
 
 def pages(spark, rows):
@@ -53,8 +52,8 @@ def test_markup_decides_on_a_host_with_one_page(spark):
 
 def test_odd_pages(spark):
     long_page, copied = "<p>" + prose(1, 200_000), ("http://copies.example", f"<div>Menu</div><div><p>{prose(2)}</div>")
-    rows = [(None, None), ("", ""), ("x", "just text"), ("y", long_page), ("z", "<div>" * 3000 + "deep"), copied, copied]
-    rows.append(("http://menu.example", "<nav>Home</nav><footer>Legal</footer>"))
+    rows = [(None, None), ("", ""), ("x", "just text"), ("y", long_page), ("z", "<div>" * 3000 + "deep")]
+    rows += [copied, copied, ("http://menu.example", "<nav>Home</nav><footer>Legal</footer>")]
     result = extract_main_text(with_clashing_columns(pages(spark, rows))).orderBy("page_id").collect()
     assert [row.text for row in result] == ["", "", "just text", long_page[3:], "deep", prose(2), prose(2), ""]
     assert all(row[name] == "mine" for row in result for name in CLASHING)

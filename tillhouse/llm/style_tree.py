@@ -53,7 +53,8 @@ def extract_main_text(pages: DataFrame, *, min_importance: float = 0.4, trust_ma
     one row per input row; repeated rows count as pages of their own. Columns with the two names are replaced.
     """
     host, html = host_of(text_or_empty("url")), text_or_empty("html")
-    described = materialize(pages.select(batched_udf(_describe, _DESCRIPTION)(host, html).alias("page")).select("page.*"))
+    describe = batched_udf(_describe, _DESCRIPTION)
+    described = materialize(pages.select(describe(host, html).alias("page")).select("page.*"))
     cuts = materialize(_cuts(described, min_importance, trust_markup))
 
     aside, restored = set_aside(pages, ["text", "removed_blocks"])
