@@ -17,7 +17,8 @@ def test_a_rejected_line_takes_only_what_it_lacks_from_the_first_sound_one(spark
         (6, None, "bad", "1/3/2021", "East"),
     ]
     columns = ("line_id", "order_id", "order_date", "ship_date", "region")
-    raw, store = frame(spark, ORDER_LINES, [dict(zip(columns, row)) for row in values]), TableStore(spark, str(tmp_path))
+    raw = frame(spark, ORDER_LINES, [dict(zip(columns, row)) for row in values])
+    store = TableStore(spark, str(tmp_path))
     for _ in range(2):
         assert rows_of(recover_lines(raw, store), *columns, "donor_line_id") == [
             (1, "A", date(2021, 1, 2), date(2021, 1, 9), "East", 2),

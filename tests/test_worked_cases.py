@@ -86,7 +86,7 @@ CASES = {
     "primary_key_violations": case(
         [("dim_customer", "C", 2, "duplicate_key"), ("dim_product", None, 1, "null_key")]
         + [("fact_sales", "A", 2, "duplicate_key")],
-        staged_lines=rows("order_id customer_id region segment", ("A", "C", "N"), ("A", "C", "N"), ("a", "C", "N", "x")),
+        staged_lines=rows("order_id customer_id region segment", *[("A", "C", "N")] * 2, ("a", "C", "N", "x")),
     ),
     "foreign_key_violations": case(
         [("fact_customer_behavior", "date_id", "2021-01-02", 1), ("fact_sales", "customer_id", "C ", 2)],

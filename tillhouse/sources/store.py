@@ -199,7 +199,7 @@ class Transaction:
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Keep one folder per value of ``column``, and replace those whose value occurs in ``rows``."""
-        folder = self._store.write_folder(name, rows.withColumn("part", rows[column]), self.version, partition_by="part")
+        folder = self._store.write_folder(name, rows.withColumn("part", rows[column]), self.version, "part")
         parts = set(files.list_names(self._store.spark, f"{self._store.location}/{folder}", "part=*"))
         self.version.folders[name] = [
             kept for kept in self.version.folders.get(name, ()) if kept.rpartition("/")[2] not in parts
