@@ -14,9 +14,10 @@ WITH texts AS (
            list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
-    SELECT row, unnest(range(1, len(words) - 1)) AS start,
-           unnest(list_transform(range(1, len(words) - 1), lambda i: words[i:i + 2])) AS three
-    FROM texts
+    SELECT row, start, word || ' ' || lead(word) OVER along || ' ' || lead(word, 2) OVER along AS three
+    FROM (SELECT row, unnest(range(len(words))) AS start, unnest(words) AS word FROM texts)
+    WINDOW along AS (PARTITION BY row ORDER BY start)
+    QUALIFY three IS NOT NULL
 ), repeated AS (
     SELECT row, count(DISTINCT start + shift) AS covered
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY row, three) > 1), range(3) AS shifts(shift)
