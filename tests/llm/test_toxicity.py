@@ -56,7 +56,7 @@ def test_texts_without_a_match_share_the_lowest_score(spark):
 
 def test_insults_are_learned_but_not_the_other_words_of_a_copied_text(spark):
     clean = [(n, prose(n)) for n in range(200)]
-    toxic = [(n, f"{prose(n, 30)} grub{n}x {prose(-n, 30)}") for n in range(200, 230)]
+    toxic = [(n, f"{prose(n, 30)} grub{n % 10}x {prose(-n, 30)}") for n in range(200, 230)]
     copies = [(n, f"{prose(5000, 200)} grubby bystander {n}") for n in range(300, 340)]
     labels = [(n, int(n >= 200)) for n, _ in clean + toxic + copies] + [(None, 1), (0, None), (999, 1), (200, 0)]
     corpus = documents(spark, clean + toxic + copies)
