@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ascii_lower, by_id, documents, read, words
-from tests.support import in_order, rows_of
+from tests.support import final_plan, in_order, rows_of
 from tillhouse.llm import maxent
 from tillhouse.llm.language_model import score_documents, train_language_model
 from tillhouse.llm.queries import language_model_scores
@@ -57,6 +57,17 @@ def test_neither_partitioning_nor_the_size_of_the_head_changes_a_score(spark, sp
     assert rows_of(score_documents(rows, other)) == [pytest.approx(row, rel=1e-5) for row in expected]
 
 
+def test_a_hot_word_outside_the_head_is_salted_and_counted_each_time(spark_in_pieces):
+    hot = "x" * 100
+    rows = documents(spark_in_pieces, [(n, f"{hot} w{n} " + f"{hot} " * n) for n in range(20)])
+    scored = score_documents(rows, train_language_model(rows, updates=1))
+    assert "_salt" in final_plan(scored)
+    for n, row in by_id(scored).items():
+        counts = [210] * (n + 1) + [1, 20]
+        assert row.n_known == row.n_tokens == len(counts)
+        assert row.base_score == pytest.approx(sum(math.log10((count + 1) / (250 + 22 + 1)) for count in counts))
+
+
 def test_probabilities_add_up_and_the_counts_are_the_gradient():
     draw = np.random.default_rng(1)
     weights = draw.normal(size=(len(maxent.FEATURES), 8, maxent.WIDTH)).astype(np.float32)

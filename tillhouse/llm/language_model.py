@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import maxent
 from tillhouse.llm.batches import Words, offsets_of, split_words, text_chunks
+from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize
 
 # No word holds white space, so none can be mistaken for this.
@@ -105,16 +106,16 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         documents.select(F.col("doc_id").cast("long"), "text")
         .mapInArrow(
             partial(_score_texts, shared=shared),
-            "doc_id long, n_tokens long, in_head long, head_logs double, context_logs double, rest array<string>",
+            "doc_id long, n_tokens long, in_head long, head_logs double, context_logs double, "
+            "rest array<struct<word: string, uses: long>>",
         )
         .withColumn("row", F.monotonically_increasing_id())
     )
-    # A frequent word that training never saw is still a hot key here. Adaptive execution splits such a join.
+    # A word that is very long, or was rare in training, can still be in every scored text. The lookup salts it.
     in_tail = (
-        scored.select("row", F.explode("rest").alias("word"))
-        .join(model.tail.hint("shuffle_hash"), "word")
+        lookup(scored.select("row", F.inline("rest")), model.tail.hint("shuffle_hash"), ["word"], spread_by="row")
         .groupBy("row")
-        .agg(F.count("*").alias("in_tail"), F.sum(F.log10(F.col("count") + 1)).alias("tail_logs"))
+        .agg(F.sum("uses").alias("in_tail"), F.sum(F.col("uses") * F.log10(F.col("count") + 1)).alias("tail_logs"))
     )
     count_logs = F.col("head_logs") + F.zeroifnull("tail_logs")
     return scored.join(in_tail, "row", "left").select(
@@ -223,7 +224,6 @@ def _score_texts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterat
         outcomes, starts = _outcomes(tokens, own_words), offsets_of(tokens.counts)[:-1]
         context_logs = maxent.log10_probabilities(weights, priors, outcomes, tokens.counts) - mass_logs[outcomes]
         in_head = np.add.reduceat(places >= 0, starts, dtype=np.int64)
-        rest = tokens.vocabulary.take(tokens.indices[places < 0])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -231,6 +231,15 @@ def _score_texts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterat
                 "in_head": in_head,
                 "head_logs": np.add.reduceat(count_logs[places], starts),
                 "context_logs": np.add.reduceat(context_logs, starts),
-                "rest": pa.ListArray.from_arrays(offsets_of(tokens.counts - in_head).astype(np.int32), rest),
+                "rest": _tally_words(tokens, places < 0),
             }
         )
+
+
+def _tally_words(tokens: Words, chosen: np.ndarray) -> pa.ListArray:
+    """For each text, every ``word`` among its chosen tokens once, with its number of ``uses``."""
+    size = len(tokens.vocabulary)
+    pairs, uses = np.unique(tokens.text_numbers[chosen] * size + tokens.indices[chosen], return_counts=True)
+    texts, words = np.divmod(pairs, size)
+    tallies = pa.StructArray.from_arrays([tokens.vocabulary.take(words), uses], ["word", "uses"])
+    return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(tokens.counts) + 1)).astype(np.int32), tallies)
