@@ -1,4 +1,6 @@
+import re
 import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -6,6 +8,7 @@ from tests.llm.support import by_id, documents, prose
 from tillhouse.llm import licenses
 from tillhouse.llm.license_texts import MIT, RESERVED, TEXTS
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 BSD = dict(TEXTS)["BSD-3-Clause"]
 REWRAPPED = textwrap.indent(textwrap.fill(MIT.upper().replace("SUBLICENSE", "sub-licence"), 31), " * ")
 # The copyright holders are made up for the test.
@@ -19,6 +22,13 @@ CASES = {
         True,
     ),
     "owner for holder": (BSD.replace("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR"), ["BSD-3-Clause"], True),
+    "a named holder": (
+        re.sub(r"(?i)the\s+copyright\s+holders?", "Nobody & Sons,\nLtd.", BSD),
+        ["BSD-3-Clause"],
+        True,
+    ),
+    "a named author": (re.sub(r"THE\s+AUTHORS\s+OR\s+COPYRIGHT\s+HOLDERS", "NOBODY", MIT), ["MIT"], True),
+    "terms in the holder's place": (MIT.replace("AUTHORS", prose(1, 20)), [], False),
     "changed terms": (MIT.replace("free of charge", "for a fee"), [], False),
     "notice after a long text": (f"{prose(1, 50_000)}\nReleased under the MIT Licence.", ["MIT"], False),
     "wrapped notice": ("# Licensed under the Apache\n# License, Version 2.0.\n#\ncode", ["Apache-2.0"], False),
@@ -60,3 +70,29 @@ def test_a_catalogue_from_a_folder_that_is_too_large_to_broadcast(spark_in_piece
     known = licenses.read_license_folder(spark_in_pieces, str(tmp_path))
     result = by_id(licenses.scan_licenses(documents(spark_in_pieces, [(1, "USE IT\nAND BE KIND"), (2, "")]), known))
     assert (result[1].licenses, result[2].licenses) == (["Own-1.0", "Own-1.1"], [])
+
+
+def test_the_digest_from_one_scan_serves_as_the_catalogue_of_the_next(spark):
+    first = licenses.scan_licenses(documents(spark, [(1, "Use it & be kind.")]))
+    known = first.selectExpr("'Own-1.0' AS license_id", "canonical_digest AS digest")
+    assert licenses.scan_licenses(documents(spark, [(2, "USE IT AND BE KIND")]), known).first().licenses == ["Own-1.0"]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system ships no licence texts")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    shipped = {
+        "Apache-2.0": ["Apache-2.0"],
+        "BSD": ["BSD-3-Clause"],
+        "CC0-1.0": ["CC0-1.0"],
+        "GPL-3": ["GPL-3.0-only", "GPL-3.0-or-later"],
+        "LGPL-3": ["LGPL-3.0-only", "LGPL-3.0-or-later"],
+        "MPL-2.0": ["MPL-2.0"],
+    }
+    rows = []
+    for name in shipped:
+        terms, end, appendix = (SYSTEM_LICENSES / name).read_text().partition("END OF TERMS AND CONDITIONS")
+        rows += [(1, text, name) for text in (terms, terms + end, (terms + end + appendix).upper())]
+        rows.append((2, f"{terms}{end}{appendix}\nNot for commercial use.", name))
+    for row in licenses.scan_licenses(documents(spark, rows)).collect():
+        assert row.is_license_text == (row.doc_id == 1)
+        assert row.licenses == shipped[row.source] or not row.is_license_text

@@ -1,10 +1,10 @@
 """Finding licences by the digest of their canonical form, with Spark's own functions only.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, comment markers,
-list markers, copyright lines and variant spellings make no difference. A text's entire canonical form is
-hashed and joined to the digests of known licences, and so is each entire paragraph and line, which is
-where notices stand. A licence that is merely mentioned in a sentence, or whose terms were changed, has
-another digest. No text is shuffled.
+list markers, copyright lines, holders' names and variant spellings make no difference. A text's entire
+canonical form is hashed and joined to the digests of known licences, and so is each entire paragraph and
+line, which is where notices stand. A licence that is merely mentioned in a sentence, or whose terms were
+changed, has another digest. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import bind, lines_of, text_or_empty
+from tillhouse.llm.license_digests import known_digests
 from tillhouse.llm.license_texts import known_texts
 from tillhouse.llm.rows import KEY, attach, row_key
 from tillhouse.runtime import materialize
@@ -30,6 +31,14 @@ _NOTICE_OPENING = (
     r"^(?:this(?:work|project|software|code|file|document|content)is)?"
     r"(?:licensed|released|distributed|published|available)under(?:thetermsof)?(?:the|a(?=cc|creative))?"
 )
+# The words before and after the places where the short permissive licences name their holder.
+HOLDER_PLACES = {
+    "neitherthenameof": "northenamesof",
+    "northenamesof": "contributorsmaybeused",
+    "thissoftwareisprovidedby": "asisandany",
+    "innoeventshall": "beliable",
+}
+LONGEST_HOLDER = 80
 # Spellings that count as the same, as they look without spaces and punctuation.
 SAME_SPELLINGS = {
     "&": "and",
@@ -51,9 +60,10 @@ SAME_SPELLINGS = {
 
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
-    """The ``license_id`` and ``text`` of the licences and notices in ``license_texts``."""
-    listed = json.dumps([{"license_id": license_id, "text": text} for license_id, text in known_texts()])
-    parsed = F.from_json(F.lit(listed), "array<struct<license_id: string, text: string>>")
+    """The ``license_id`` of common licences, with the ``text`` of short ones and the ``digest`` of long ones."""
+    listed = [{"license_id": license_id, "text": text} for license_id, text in known_texts()]
+    listed += [{"license_id": license_id, "digest": digest} for license_id, digest in known_digests()]
+    parsed = F.from_json(F.lit(json.dumps(listed)), "array<struct<license_id: string, text: string, digest: string>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
@@ -75,25 +85,37 @@ def canonical_lines(text: Column) -> Column:
 
 def _digest(lines: Column) -> Column:
     """The digest of canonical lines however they are wrapped, and whichever way a notice opens."""
-    joined = F.replace(lines, F.lit("\n"), F.lit(""))
+    joined = bind(F.replace(lines, F.lit("\n"), F.lit("")), _without_holders)
     return F.sha2(F.regexp_replace(joined, _NOTICE_OPENING, "licensedunder"), 256)
 
 
+def _without_holders(joined: Column) -> Column:
+    nameless = joined
+    for before, after in HOLDER_PLACES.items():
+        nameless = F.regexp_replace(nameless, f"{before}.{{0,{LONGEST_HOLDER}}}?{after}", before + after)
+    # All these licences disclaim liability, which spares other texts the patterns.
+    return F.when(joined.contains("beliable"), nameless).otherwise(joined)
+
+
+def _catalogue(known: DataFrame) -> DataFrame:
+    """Each ``license_id`` with each ``digest`` that stands for it. An entry without any wording is left out."""
+    ways = {"digest": F.col("digest"), "text": _digest(canonical_lines(F.col("text")))}
+    digest = F.coalesce(*(way for name, way in ways.items() if name in known.columns))
+    listed = materialize(known.select("license_id", digest.alias("digest")).distinct())
+    listed = listed.where(F.col("digest") != F.sha2(F.lit(""), 256))
+    return F.broadcast(listed) if listed.count() <= MAX_BROADCAST_DIGESTS else listed
+
+
 def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Add ``licenses``, ``is_license_text`` and ``canonical_digest`` to every row.
 
-    ``known`` has ``license_id`` and ``text`` and defaults to ``builtin_licenses``. If the entire text is
-    known, ``is_license_text`` is true and ``licenses`` names it; otherwise it lists, sorted, those that an entire
-    paragraph or line matches. Ids with the same wording are all listed. Null and empty texts have the digest of
-    the empty string and no licence. Repeated rows get the same result, and ids and the length of a text don't
-    matter. Columns with the three names are replaced.
+    ``known`` has a ``license_id`` with its ``text``, or with a ``digest`` that an earlier scan gave, and defaults
+    to ``builtin_licenses``. If the entire text is known, ``is_license_text`` is true and ``licenses`` names it;
+    otherwise it lists, sorted, those that an entire paragraph or line matches. Ids with the same wording are all
+    listed. Null and empty texts have the digest of the empty string and no licence. Repeated rows get the same
+    result, and ids and the length of a text don't matter. Columns with the three names are replaced.
     """
-    known = builtin_licenses(documents.sparkSession) if known is None else known
-    catalogue = materialize(
-        known.select("license_id", _digest(canonical_lines(F.col("text"))).alias("digest")).distinct()
-    ).where(F.col("digest") != _digest(F.lit("")))
-    if catalogue.count() <= MAX_BROADCAST_DIGESTS:
-        catalogue = F.broadcast(catalogue)
+    catalogue = _catalogue(builtin_licenses(documents.sparkSession) if known is None else known)
 
     def digests(lines: Column) -> Column:
         parts = F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n\n"), lines_of(lines)))
