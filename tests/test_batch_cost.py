@@ -1,12 +1,15 @@
 """A batch moves and rewrites what concerns it, and not the whole warehouse."""
 
+from datetime import date
+
 import pytest
 
 from tests.support import final_plan, frame, line, rows_of, write_rows
 from tillhouse.plans import load
 from tillhouse.plans.dashboard import DASHBOARD_TOTALS, refresh_dashboard
+from tillhouse.plans.maintenance import adopt
 from tillhouse.plans.merges import corrected_orders, load_order_lines, merge_into
-from tillhouse.schema import FACT_SALES, STAGED_LINES
+from tillhouse.schema import FACT_SALES, STAGED_LINES, WAREHOUSE
 from tillhouse.sources.store import TableStore
 from tillhouse.streaming.orders import CUSTOMER_VALUE, track_customer_value
 from tillhouse.streaming.replay import read_inbox
@@ -48,6 +51,19 @@ def test_a_merge_rewrites_only_the_loads_that_it_corrects(store):
     assert rows_of(merged.groupBy("action", "quantity").count()) == [("kept", 1, 100), ("updated", 9, 1)]
 
 
+def test_a_correction_to_adopted_history_rewrites_one_month(spark_at_scale, tmp_path):
+    store = TableStore(spark_at_scale, f"{tmp_path}/a 100% store")
+    history = [line(n, order_date=date(2021, n % 4, 1 + n) if n % 4 else None) for n in range(20)]
+    adopt({table.name: frame(store.spark, table, history if table is FACT_SALES else []) for table in WAREHOUSE}, store)
+    for quantity in (8, 9):
+        before, correction = folders(store, FACT_SALES.name), [line(5, quantity=quantity)]
+        merged = merge_into(store, FACT_SALES, frame(store.spark, STAGED_LINES, correction), corrected_orders)
+        after = folders(store, FACT_SALES.name)
+        assert (len(before), len(after), len(before & after)) == (4, 4, 3)
+    assert rows_of(merged.groupBy("action", "quantity").count()) == [("kept", 1, 19), ("updated", 9, 1)]
+    assert load.load_atomically(frame(store.spark, STAGED_LINES, map(line, range(22))), store)["fact_sales"] == 2
+
+
 def test_a_refresh_without_new_facts_rewrites_no_total(store, tmp_path):
     refresh_dashboard(store, str(tmp_path))
     before = folders(store, DASHBOARD_TOTALS)

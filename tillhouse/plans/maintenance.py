@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.runtime import concurrently
-from tillhouse.schema import DIMENSIONS, FACTS, WAREHOUSE
+from tillhouse.schema import DIMENSIONS, FACTS, WAREHOUSE, Table
+from tillhouse.sources.months import append_by_month
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.warehouse import TransactionalWarehouse
 
@@ -17,14 +18,24 @@ SMALL_FOLDER_BYTES = 1024**3
 
 
 def adopt(tables: Mapping[str, DataFrame], warehouse: TransactionalWarehouse) -> None:
-    """Start an empty warehouse from the eight tables of an existing one, in one commit."""
+    """Start an empty warehouse from the eight tables of an existing one, in one commit.
+
+    A warehouse of folders keeps these facts by order month.
+    """
+
+    def fill(table: Table) -> None:
+        if table in FACTS and isinstance(warehouse, TableStore):
+            append_by_month(warehouse, change, table, tables[table.name])
+        else:
+            change.append(table.name, tables[table.name])
+
     with warehouse.transaction() as change:
         change.create(WAREHOUSE)
         filled = [name for name, rows in change.tables().items() if not rows.isEmpty()]
         if filled:
             raise ValueError(f"the warehouse already holds rows in {', '.join(filled)}")
         for tier in (DIMENSIONS, FACTS):
-            concurrently(warehouse.spark, (partial(change.append, table.name, tables[table.name]) for table in tier))
+            concurrently(warehouse.spark, (partial(fill, table) for table in tier))
 
 
 def compact(store: TableStore, max_folders: int = MAX_FOLDERS, small_bytes: int = SMALL_FOLDER_BYTES) -> list[str]:

@@ -15,7 +15,8 @@ from tillhouse.operators.star import keyed_lines, table_rows
 from tillhouse.plans.load import working_copy
 from tillhouse.runtime import materialize, scratch_folder, temporary_folder
 from tillhouse.schema import DIM_PRODUCT, FACT_SALES, MEASURES, MISSING_TEXT, STAGED_LINES, Table
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.months import append_by_month, is_month
+from tillhouse.sources.store import TableStore, Transaction
 from tillhouse.sources.tables import read_table, write_table
 
 ORDER_PRODUCT = ["order_id", "product_id"]
@@ -92,26 +93,40 @@ def merge_into(
 ) -> DataFrame:
     """Apply ``merge(stored, lines)`` to a table in one commit, and return the table with each row's ``action``.
 
-    Inserted rows are appended. Each load left a folder, and only those that hold an updated row are rewritten.
+    Inserted rows are appended. Each load, and each month of adopted history, has a folder of its own, and only
+    those that hold an updated row are rewritten.
     """
     with store.transaction() as change:
         change.create([table])
-        before = change.tables()
-        concerned = narrow_to_batch(before[table.name], keyed_lines(lines), [table.key])
+        stored = change.tables()[table.name]
+        concerned = narrow_to_batch(stored, keyed_lines(lines), [table.key])
         changes = materialize(merge(concerned, lines).where("action != 'kept'"))
-        updated = changes.where("action = 'updated'").select(table.key)
-
-        located = before[table.name].select(table.key, F.split_part(F.input_file_name(), F.lit("/"), F.lit(-2)))
-        found = located.join(updated, table.key, "semi").drop(table.key).distinct().collect()
-        touched = {f"{table.name}/{folder}" for (folder,) in found}
-        change.version.folders[table.name] = [f for f in change.version.folders[table.name] if f not in touched]
-        carried = before.since(change.tables())[table.name].join(updated, table.key, "anti")
-        if not changes.isEmpty():
-            change.append(table.name, carried.unionByName(changes.drop("action")))
+        inserted, updated = (changes.where(F.col("action") == done).drop("action") for done in ("inserted", "updated"))
+
+        touched = _folders_holding(stored, table, updated)
+        months = set(filter(is_month, touched))
+        if months:
+            append_by_month(store, change, table, _take_out_updated(change, table, months, updated))
+        if touched - months or not inserted.isEmpty():
+            change.append(table.name, inserted.unionByName(_take_out_updated(change, table, touched - months, updated)))
     merged = store.tables()[table.name].join(changes.select(table.key, "action"), table.key, "left")
     return merged.fillna({"action": "kept"})
 
 
+def _folders_holding(stored: DataFrame, table: Table, rows: DataFrame) -> set[str]:
+    folder = F.regexp_extract(F.input_file_name(), f"/({table.name}/[^/]+(?:/part=[^/]+)?)/[^/]+$", 1)
+    found = stored.select(table.key, folder).join(rows, table.key, "semi").drop(table.key).distinct()
+    return {name for (name,) in found.collect()}
+
+
+def _take_out_updated(change: Transaction, table: Table, folders: set[str], updated: DataFrame) -> DataFrame:
+    """Strike folders from a table's list, and return their rows with the updates applied. No file is removed."""
+    before = change.tables()
+    change.version.folders[table.name] = [kept for kept in change.version.folders[table.name] if kept not in folders]
+    rows = before.since(change.tables())[table.name]
+    return rows.join(updated, table.key, "anti").unionByName(updated.join(rows, table.key, "semi"))
+
+
 def attribute_history(lines: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """One dated version per run of lines on which a key's attributes stay the same.
 

@@ -24,10 +24,11 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_buckets(rows: DataFrame, folder: str, key: str, buckets: int) -> None:
-    """Write a new folder with at most one file per bucket."""
+def write_buckets(rows: DataFrame, folder: str, key: str, buckets: int, partition_by: str | None = None) -> None:
+    """Write a new folder with at most one file per bucket and partition."""
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
     with _table_name(rows.sparkSession) as name:
-        rows.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder)
+        writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=folder)
 
 
 @contextmanager

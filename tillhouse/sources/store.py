@@ -104,7 +104,7 @@ class TableStore:
         folder = f"{name}/{uuid.uuid4().hex}"
         path = files.qualified(self.spark, f"{self.location}/{folder}")
         if name in version.buckets:
-            write_buckets(rows, path, BUCKET_KEY, version.buckets[name])
+            write_buckets(rows, path, BUCKET_KEY, version.buckets[name], partition_by)
         else:
             rows.write.parquet(path, partitionBy=partition_by)
         return folder
