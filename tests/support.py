@@ -12,9 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tillhouse.schema import MONEY, ORDER_FILES, ORDER_HEADERS, ORDER_LINES, STAGED_LINES, WAREHOUSE
+from tillhouse.schema import MONEY, ORDER_FILES, ORDER_HEADERS, ORDER_LINES, STAGED_LINES, STOCK_COUNTS, WAREHOUSE
 
-ALL_TABLES = (ORDER_FILES, ORDER_LINES, STAGED_LINES, *WAREHOUSE)
+ALL_TABLES = (ORDER_FILES, ORDER_LINES, STAGED_LINES, STOCK_COUNTS, *WAREHOUSE)
 
 _ARROW_TYPES = {
     "string": pa.string(),

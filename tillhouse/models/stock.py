@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import LAST_CLASS, classify_products
@@ -19,6 +19,25 @@ from tillhouse.sources.tables import read_tables
 SERVICE_LEVELS = {"A": 0.95, "B": 0.85, "C": 0.5}
 
 
+def first_planned_month(orders: DataFrame, as_of: date | None) -> int:
+    """The number of the month after that of ``as_of``, or else after the last month with real volume."""
+    if as_of:
+        return as_of.year * 12 + as_of.month
+    return trading_months(dict(orders.groupBy("month_no").count().collect())).stop
+
+
+def classes_before(sales: DataFrame, start: int) -> DataFrame:
+    """Each product's ``abc_class`` by its sales in the twelve months before month number ``start``."""
+    last_year = sales.where(month_number("order_date").between(start - 12, start - 1))
+    return classify_products(last_year).select("product_id", "abc_class")
+
+
+def safety_units() -> Column:
+    """The reserve on top of ``expected_units`` that reaches the service level of the ``abc_class``."""
+    factors = ", ".join(f"'{name}', {NormalDist().inv_cdf(level)}D" for name, level in SERVICE_LEVELS.items())
+    return F.expr(f"map({factors})[abc_class] * sqrt(expected_units * variance_per_unit)")
+
+
 def plan_stock(
     sales: DataFrame,
     products: DataFrame,
@@ -31,20 +50,15 @@ def plan_stock(
     ``as_of`` defaults to the last month with real volume, so a mistyped date doesn't move the plan.
     ``stock_units`` is ``expected_units`` plus ``safety_units``, rounded. The reserve is the spread of
     demand times a factor for the product's class by sales over the last twelve months. Every pair that
-    had demand by then is listed, with 0 units where it is no longer worth stocking. Stock on hand
-    isn't known here, so subtract it to get the quantity to order.
+    had demand by then is listed, with 0 units where it is no longer worth stocking. For the quantity
+    to order, given the stock on hand, see ``replenishment``.
     """
     orders = demand_orders(sales).where("region_id IS NOT NULL")
-    if as_of:
-        start = as_of.year * 12 + as_of.month
-    else:
-        start = trading_months(dict(orders.groupBy("month_no").count().collect())).stop
-    classes = classify_products(sales.where(month_number("order_date").between(start - 12, start - 1)))
-    factors = ", ".join(f"'{name}', {NormalDist().inv_cdf(level)}D" for name, level in SERVICE_LEVELS.items())
+    start = first_planned_month(orders, as_of)
     demand = forecast_demand(orders, ["region_id", "product_id"], start, cover_months)
     return (
         lookup(demand, regions, ["region_id"], spread_by="product_id", how="left", key_source=orders)
-        .join(classes, "product_id", "left")
+        .join(classes_before(sales, start), "product_id", "left")
         .join(products, "product_id", "left")
         .selectExpr(
             "region_id",
@@ -57,7 +71,7 @@ def plan_stock(
             "aggregate(forecasts, 0D, (total, units) -> total + units) AS expected_units",
             "variance_per_unit",
         )
-        .withColumn("safety_units", F.expr(f"map({factors})[abc_class] * sqrt(expected_units * variance_per_unit)"))
+        .withColumn("safety_units", safety_units())
         .withColumn("stock_units", F.expr("bigint(rint(expected_units + safety_units))"))
         .drop("variance_per_unit")
     )

@@ -52,6 +52,10 @@ _COLUMN_TYPES = {
     "scan_position": "bigint",
     "line_id": "bigint",
     "line_no": "int",
+    "count_id": "bigint",
+    "counted_on": "date",
+    "on_hand": "int",
+    "lead_time_days": "int",
     "content": "binary",
     "received_on": "date",
     "order_date": "date",
@@ -104,6 +108,7 @@ class Table:
 ORDER_FILES = Table("order_files", ("file_id", "file_name", "received_on", "content"))
 ORDER_LINES = Table("order_lines", ("line_id", "received_on", *ORDER_COLUMNS), raw=True)
 STAGED_LINES = Table("staged_lines", ("line_id", "received_on", *ORDER_COLUMNS))
+STOCK_COUNTS = Table("stock_counts", ("count_id", "counted_on", "product_id", "region_id", "on_hand", "lead_time_days"))
 
 DIM_CUSTOMER = Table("dim_customer", ("customer_id", "customer_name", "segment", "state", "region"))
 DIM_PRODUCT = Table("dim_product", ("product_id", "product_name", "category", "sub_category"))
