@@ -17,6 +17,9 @@ TOXIC = [
     "Go kill yourself",
     "You are not clever, you idiot.",
     "They said hello. You are an idiot.",
+    "I told you that you are an idiot.",
+    "We said we will hurt you.",
+    "I'm calling you a moron.",
     'An open " mark\nYou are an idiot.',
 ]
 HARMLESS = [
@@ -24,6 +27,9 @@ HARMLESS = [
     "I will never hurt you.",
     "I'm not going to kill you.",
     "The witness said you are an idiot.",
+    "I heard the witness said you are an idiot.",
+    "They claimed I said you are an idiot.",
+    "I never said you are an idiot.",
     'The note read "Go away. You are an idiot."',
     "I will kill the process for you.",
     "The Idiot is a novel. You will like it.",

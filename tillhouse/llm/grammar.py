@@ -27,6 +27,7 @@ WORD_CLASSES = {
     "self": "yourself yourselves",
     "negation": "ain't aren't cannot can't didn't doesn't don't isn't neither never no nobody nor not shouldn't "
     "wasn't weren't won't wouldn't",
+    "speaker": "i i'm i've we we're we've",
     "report": "alleged called calling calls claimed claims quoted reported said says shouted told wrote yelled",
     "quote": '" “ ” „ « »',
     "pause": ", : but",
@@ -37,6 +38,7 @@ LINE_END = "¶"
 SYMBOLS = ("word", *WORD_CLASSES)
 CLOSERS = ("stop", "line_end")
 ATTACKS = ("abuse", "threat")
+ORDINARY = ("word", "speaker")
 
 INTENSIFIED, THREAT, TARGETED, NEGATED, REPORTED = 1.5, 2.0, 2.0, 0.1, 0.2
 # How many ordinary words may stand between the parts of a pattern.
@@ -76,7 +78,7 @@ _THREAT_PATTERNS = (("intent", "harm", "target"), ("target", "intent", "doom"),
 def _threats(state: tuple[tuple[str, ...], int], symbol: str) -> Arc:
     """Match "will hurt you", "you should die" and "kill yourself". The state is the part seen and the gap."""
     seen, gap = state
-    if seen and (symbol in ("word", "negation", "intensifier") or symbol == seen[-1]):
+    if seen and (symbol in (*ORDINARY, "negation", "intensifier") or symbol == seen[-1]):
         return (seen, gap + 1) if gap < MAX_GAP and seen[-1] != "harm" else ((), 0), symbol, 1.0
     seen = (*seen, symbol)
     while not any(pattern[: len(seen)] == seen for pattern in _THREAT_PATTERNS):
@@ -97,17 +99,24 @@ def _negations(reach: int, symbol: str) -> Arc:
         return MAX_GAP + 1, symbol, 1.0
     if symbol in ATTACKS:
         return reach, symbol, NEGATED if reach else 1.0
-    return 0 if symbol in ("pause", *CLOSERS) else max(reach - (symbol == "word"), 0), symbol, 1.0
+    return 0 if symbol in ("pause", *CLOSERS) else max(reach - (symbol in ORDINARY), 0), symbol, 1.0
 
 
-def _reports(state: tuple[bool, bool], symbol: str) -> Arc:
-    """Attacks weigh less after a verb of saying, and in quotation marks that opened on the same line."""
-    reported, quoted = state
-    if symbol in ATTACKS:
-        return state, symbol, REPORTED if reported or quoted else 1.0
+def _reports(state: tuple[str, bool], symbol: str) -> Arc:
+    """Attacks weigh less after a verb of saying, and in quotation marks that opened on the same line.
+
+    "I told you" reports nobody else, so a verb of saying right after the speaker excuses nothing.
+    """
+    voice, quoted = state
     if symbol == "quote":
-        return (False, not quoted), symbol, 1.0
-    return (symbol == "report" or reported and symbol not in CLOSERS, quoted and symbol != "line_end"), symbol, 1.0
+        return ("own", not quoted), symbol, 1.0
+    if symbol in CLOSERS:
+        return ("own", quoted and symbol != "line_end"), symbol, 1.0
+    if voice == "reported" or symbol == "report" and voice != "speaker":
+        voice = "reported"
+    else:
+        voice = "speaker" if symbol == "speaker" else "own"
+    return (voice, quoted), symbol, REPORTED if symbol in ATTACKS and (quoted or voice == "reported") else 1.0
 
 
 CASCADE = (
@@ -115,7 +124,7 @@ CASCADE = (
     Transducer(((), 0), _threats),
     Transducer(False, _targets),
     Transducer(0, _negations),
-    Transducer((False, False), _reports),
+    Transducer(("own", False), _reports),
 )
 
 
