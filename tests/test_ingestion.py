@@ -1,5 +1,6 @@
 """The same files give the same data whatever their size, name or batch. All orders are made up."""
 
+import gzip
 import logging
 import os
 from datetime import date
@@ -11,12 +12,13 @@ from tillhouse.plans.daily import SourceKind, run_daily
 from tillhouse.plans.dashboard import export_dashboard
 from tillhouse.plans.marts import export_order_mart
 from tillhouse.plans.run_log import stage_with_log
-from tillhouse.schema import ORDER_FILES
+from tillhouse.schema import ORDER_FILES, ORDER_HEADERS
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import read_output, read_warehouse
 from tillhouse.streaming.loading import load_landing_folder
 
 ORDER = {"order_id": "O1", "order_date": "1/5/2021", "ship_date": "1/6/2021", "region": "North", "profit": "1"}
+FOLDER_KINDS = [SourceKind.DELIVERIES, SourceKind.BULK, SourceKind.SPLITTABLE]
 
 
 def deliver(tmp_path, files):
@@ -40,12 +42,37 @@ def test_line_breaks_in_a_field_survive_either_line_end(spark, tmp_path, kind, l
     assert rows_of(stage(spark, tmp_path, kind=kind), "product_name", "profit") == [(name, 1) for name in names]
 
 
-@pytest.mark.parametrize("line_ends", [("\n", "\r\n"), ("\r\n", "\n")])
-def test_bulk_files_with_different_line_ends_fail_loudly(spark, tmp_path, line_ends):
-    files = {f"{n}.csv": csv_bytes([ORDER] * n, lineterminator=end) for n, end in enumerate(line_ends, 1)}
-    deliver(tmp_path, files)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        stage(spark, tmp_path, kind=SourceKind.BULK)
+@pytest.mark.parametrize("kind", FOLDER_KINDS)
+def test_every_kind_reads_mixed_layouts_and_sets_aside_a_file_without_a_header(spark, tmp_path, kind):
+    headers = tuple(ORDER_HEADERS)
+    layouts = {
+        "1.csv": (headers, "\n"),
+        "2 [a],{b} 5%.csv": (headers, "\r\n"),
+        "3.csv": (headers[::-1], "\r"),
+        "4.csv": ((*(f"Note, part {n}" for n in range(2000)), *headers, "Sales"), "\n"),
+        "5.csv": (headers[:-1], "\n"),
+    }
+    files = {
+        name: csv_bytes([ORDER | {"order_id": name, "product_name": 'é "x"'}], names, lineterminator=line_end)
+        for name, (names, line_end) in layouts.items()
+    }
+    source = deliver(tmp_path, files | {"6.csv": csv_bytes([]).rstrip()})
+    staged = rows_of(stage(spark, tmp_path, kind=kind), "order_id", "product_name", "profit")
+    assert staged == [(name, 'é "x"', 1) for name in files if name != "5.csv"]
+    assert rows_of(read_output(spark, f"{tmp_path}/reports/rejected_files")) == [(f"file:{source}/5.csv", ["Profit"])]
+
+
+@pytest.mark.parametrize("kind", FOLDER_KINDS)
+def test_a_day_of_rejected_files_stages_nothing(spark, tmp_path, kind):
+    deliver(tmp_path, {"1.csv": b"Order ID\nO1\n"})
+    assert stage(spark, tmp_path, kind=kind).isEmpty()
+
+
+@pytest.mark.parametrize("kind", [SourceKind.BULK, SourceKind.SPLITTABLE])
+def test_a_large_file_may_be_compressed_and_open_with_a_byte_order_mark(spark, tmp_path, kind):
+    content = csv_bytes([ORDER | {"product_name": "é"}]).decode("latin-1").encode("utf-8-sig")
+    deliver(tmp_path, {"1.csv.gz": gzip.compress(content)})
+    assert rows_of(stage(spark, tmp_path, kind=kind, encoding="utf-8"), "order_id", "product_name") == [("O1", "é")]
 
 
 def test_a_file_that_cannot_be_split_fails_loudly(spark, tmp_path):

@@ -131,7 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--kind",
         choices=[kind.value for kind in SourceKind],
         default=SourceKind.DELIVERIES.value,
-        help="files of any layout in a folder (default) or a Parquet archive, or large files of one layout",
+        help="small files in a folder (default) or a Parquet archive, or large files, read whole or split",
     )
     daily.add_argument("--stage", choices=STAGES, action="append", help="run only this stage; may be repeated")
     landing.add_argument("--files-per-batch", type=int, help="load at most this many files at a time, in name order")

@@ -37,7 +37,7 @@ class SourceKind(Enum):
     DELIVERIES = "deliveries"
     # The same as rows of a Parquet table, in the order of their ids.
     ARCHIVE = "archive"
-    # Files of one layout and any size, each streamed by one task.
+    # Files of any layouts and any size, each streamed by one task.
     BULK = "bulk"
     # The same without line breaks inside fields, so that many tasks share each file.
     SPLITTABLE = "splittable"

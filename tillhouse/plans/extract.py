@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.sizing import spread_if_small
 from tillhouse.runtime import cached, materialize, scratch_folder
 from tillhouse.schema import ORDER_COLUMNS, ORDER_FILES, Table
-from tillhouse.sources.csv_files import SCAN_ORDER, read_csv, scan_order_csv, write_csv
+from tillhouse.sources.csv_files import SCAN_ORDER, read_csv, scan_layouts, write_csv
 from tillhouse.sources.deliveries import FILE_PATTERN, inspect_files, read_records, unread_entries
+from tillhouse.sources.layouts import files_by_layout
 from tillhouse.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -28,6 +30,9 @@ UNREAD_FILES = "reports/unread_files"
 # A file beyond this size and beyond one core's share of all bytes would hold the job up if one task parsed it.
 SMALL_FILE_BYTES = 1024 * 1024
 
+_REJECTED_SCHEMA = pa.schema({"file_path": pa.string(), "missing_headers": pa.list_(pa.string())})
+_REJECTED_WARNING = "%d files lack a required header and were set aside, see %s"
+
 
 def report_unread(spark: SparkSession, folder: str, work_dir: str, pattern: str = FILE_PATTERN) -> None:
     """Replace ``reports/unread_files`` by the folder's entries that aren't read, and warn if there are any."""
@@ -48,7 +53,7 @@ def admit_files(files: DataFrame, report_path: str, encoding: str = LATIN_1) ->
             f"coalesce(sum(bytes), 0) / {files.sparkSession.sparkContext.defaultParallelism} AS bytes_per_core",
         ).first()
     if found.rejected:
-        log.warning("%d files lack a required header and were set aside, see %s", found.rejected, report_path)
+        log.warning(_REJECTED_WARNING, found.rejected, report_path)
     if found.largest > max(found.bytes_per_core, SMALL_FILE_BYTES):
         return read_records(files, encoding, deal_out=True)
     return read_records(spread_if_small(files, labels[0]), encoding)
@@ -64,8 +69,18 @@ def extract(files: DataFrame, work_dir: str, encoding: str = LATIN_1) -> DataFra
 def extract_bulk(
     spark: SparkSession, source: str, work_dir: str, encoding: str = LATIN_1, quoted_line_breaks: bool = True
 ) -> DataFrame:
-    """Like ``extract``, for files of any size that all have one layout. Their order is ``SCAN_ORDER``."""
-    write_csv(scan_order_csv(spark, source, encoding, quoted_line_breaks), f"{work_dir}/{EXTRACTED}")
+    """Like ``extract``, for files of any size. Their order is ``SCAN_ORDER``."""
+    accepted, rejected = {}, []
+    for layout, paths in files_by_layout(spark, source, encoding).items():
+        if layout.missing_headers:
+            rejected += [{"file_path": path, "missing_headers": layout.missing_headers} for path in paths]
+        else:
+            accepted[layout] = paths
+    report_path = f"{work_dir}/{REJECTED_FILES}"
+    write_table(spark.createDataFrame(pa.Table.from_pylist(rejected, _REJECTED_SCHEMA)), report_path)
+    if rejected:
+        log.warning(_REJECTED_WARNING, len(rejected), report_path)
+    write_csv(scan_layouts(spark, accepted, encoding, quoted_line_breaks), f"{work_dir}/{EXTRACTED}")
     return read_extracted(spark, work_dir, SCAN_ORDER)
 
 

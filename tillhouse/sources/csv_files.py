@@ -1,18 +1,21 @@
-"""CSV files that share one layout, through Spark's own reader and writer.
+"""CSV files of any size, through Spark's own reader and writer.
 
 Quotes are escaped by doubling, a backslash is an ordinary character, and no field is trimmed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import LATIN_1, finish_decoding, spark_charset
 from tillhouse.operators.cleaning import normalize_nulls, project_columns
+from tillhouse.operators.frames import union_all
 from tillhouse.schema import ORDER_COLUMNS, ORDER_HEADERS
+from tillhouse.sources.files import escape_glob
+from tillhouse.sources.layouts import Layout
 from tillhouse.sources.outputs import current_output, replace_output
 
 # The columns by which scanned lines sort into the order they had in their files.
@@ -50,6 +53,27 @@ def scan_order_csv(
     else:
         _refuse_open_quotes(spark, path)
         lines = spark.read.csv(path, **options)
+    return _order_lines(lines, encoding, also)
+
+
+def scan_layouts(
+    spark: SparkSession, files: Mapping[Layout, Sequence[str]], encoding: str = LATIN_1, quoted_line_breaks: bool = True
+) -> DataFrame:
+    """Like ``scan_order_csv`` for files of several layouts, each with all required headers. No files give no rows."""
+
+    def scan(layout: Layout, paths: Sequence[str]) -> DataFrame:
+        patterns = list(map(escape_glob, paths))
+        reader = spark.read.schema(layout.schema).options(encoding=spark_charset(encoding), header=True, **READ_OPTIONS)
+        if quoted_line_breaks:
+            reader = reader.options(multiLine=True, lineSep=layout.line_end)
+        else:
+            _refuse_open_quotes(spark, patterns)
+        return _order_lines(reader.csv(patterns), encoding)
+
+    return union_all(scan(layout, paths) for layout, paths in (files or {Layout(): []}).items())
+
+
+def _order_lines(lines: DataFrame, encoding: str, also: Sequence[str] = ()) -> DataFrame:
     lines = lines.selectExpr(
         "*",
         "_metadata.file_path AS file_path",
@@ -61,7 +85,7 @@ def scan_order_csv(
     return normalize_nulls(lines.withColumns({name: finish_decoding(name, encoding) for name in ORDER_COLUMNS}))
 
 
-def _refuse_open_quotes(spark: SparkSession, path: str) -> None:
+def _refuse_open_quotes(spark: SparkSession, path: str | list[str]) -> None:
     field, line = f'(?:{QUOTED_PART}|(?!"))[^,]*+', F.col("value")
     broken = spark.read.text(path).where(line.contains('"') & ~line.rlike(rf"\A{field}(?:,{field})*+\z"))
     if found := broken.select("_metadata.file_path").first():

@@ -3,13 +3,12 @@
 Spark's file reader applies one layout to all files. Here every file's header decides where its order
 columns are, and ``from_csv`` reads the fields by position. A delivery's first column identifies it and
 sorts in source order, and ``content`` holds its bytes. For files too large for one cell, see
-``csv_files.scan_order_csv``.
+``csv_files.scan_layouts``.
 """
 
 from __future__ import annotations
 
 import codecs
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,12 +21,11 @@ from tillhouse.functions.text import LATIN_1, finish_decoding, spark_charset
 from tillhouse.runtime import shuffle_partitions
 from tillhouse.schema import MISSING_MARKERS, ORDER_COLUMNS, ORDER_HEADERS
 from tillhouse.sources.csv_files import QUOTED_PART, READ_OPTIONS
-from tillhouse.sources.files import list_entries
+from tillhouse.sources.files import escape_glob, list_entries
 
 FILE_PATTERN = "*.[cC][sS][vV]"
 # Records are padded to one width for parsing. Those of wider files are cut down to their order columns instead.
 PARSED_FIELDS = 24
-_GLOB_MARK = re.compile(r"[\\*?\[\]{}]")
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A field is an optional quoted part, which may span lines, and what follows up to the next separator.
@@ -50,7 +48,7 @@ def read_delivery_folder(reader: DataFrameReader | DataStreamReader, folder: str
 
 def in_name_order(files: DataFrame, at_a_time: int) -> Iterator[DataFrame]:
     """The deliveries of a folder, so many at a time. Each part reads only its own files."""
-    paths = [_GLOB_MARK.sub(r"\\\g<0>", path) for (path,) in sorted(files.select("file_path").collect())]
+    paths = [escape_glob(path) for (path,) in sorted(files.select("file_path").collect())]
     for start in range(0, len(paths), at_a_time):
         yield read_delivery_folder(files.sparkSession.read, paths[start : start + at_a_time])
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_GLOB_MARK = re.compile(r"[\\*?\[\]{}]")
+
 
 def _path(spark: SparkSession, location: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -16,6 +19,11 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def escape_glob(location: str) -> str:
+    """The pattern that matches just this location. Spark's readers take every path for a pattern."""
+    return _GLOB_MARK.sub(r"\\\g<0>", location)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = _resolve(spark, location)
     return system.exists(path)
@@ -60,6 +68,19 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, location: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, unpacked if its suffix names a compression."""
+    system, path = _resolve(spark, location)
+    known_codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = known_codecs(spark._jsc.hadoopConfiguration()).getCodec(path)
+    stream = system.open(path)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Make a file appear whole, by one rename. Raises ``FileExistsError`` if the name is taken."""
     system, path = _resolve(spark, location)
