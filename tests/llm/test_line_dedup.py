@@ -1,5 +1,7 @@
+import random
 from itertools import combinations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -49,16 +51,41 @@ def test_blocks_go_from_the_later_document_and_chance_matches_stay(spark_in_piec
     assert [result[n].text for n in (1, 6, 7, 8)] == [rows[1][1], rows[2][1], "short", ""]
 
 
-def test_a_passage_goes_however_many_hold_it_but_a_common_line_pairs_nothing(spark):
+def test_passages_and_lines_go_however_many_hold_them(spark):
     passage = "\n".join(prose(seed, 5) for seed in range(1000, 1011))
     common, rare = prose(2000, 8), prose(2001, 8)
     rows = [(n, f"{prose(n)}\n{passage}") for n in range(40)] + [(n, f"{prose(n)}\n{common}") for n in range(40, 80)]
     rows += [(n, f"{prose(n)}\n{rare}") for n in range(80, 83)]
-    result = by_id(remove_repeated_blocks(documents(spark, rows), max_holders=3))
-    assert {n for n, text in rows if result[n].text == text} == {0, *range(40, 81)}
+    result = by_id(remove_repeated_blocks(documents(spark, rows)))
+    assert {n for n, text in rows if result[n].text == text} == {0, 40, 80}
     assert all(result[n].text in (text, prose(n)) for n, text in rows)
 
 
+@pytest.mark.parametrize("holders", [50, 51, 5000])
+def test_a_line_of_60_bytes_stays_only_with_its_first_holder(spark, holders):
+    rows = [(n, f"own {n}\n{'x' * 60}") for n in range(holders)]
+    result = by_id(remove_repeated_blocks(documents(spark, rows)))
+    assert result[0].text == rows[0][1]
+    assert all((result[n].text, result[n].repeats_ids) == (f"own {n}", [0]) for n in range(1, holders))
+
+
+def test_a_group_of_copies_does_not_shield_a_line_elsewhere(spark):
+    line = "x" * 60
+    rows = [*((n, f"{prose(0)}\n{line}") for n in range(60)), (60, f"{prose(1)}\n{line}")]
+    assert by_id(remove_repeated_blocks(documents(spark, rows)))[60].text == prose(1)
+
+
+def test_common_short_lines_against_a_search_of_all_runs(spark):
+    draw, pool = random.Random(1), [letter * size for letter, size in zip("abcdefgh", (1, 4, 9, 18, 19, 25, 38, 60))]
+    texts = [draw.choices(pool, k=draw.randint(1, 12)) for _ in range(400)]
+    result, seen = by_id(remove_repeated_blocks(documents(spark, list(enumerate(map("\n".join, texts)))))), set()
+    for n, lines in enumerate(texts):
+        runs = {range(start, end): "\n".join(lines[start:end]) for start, end in combinations(range(len(lines) + 1), 2)}
+        gone = [span for span, run in runs.items() if run in seen and (len(run) + 1 >= 40 or len(span) == len(lines))]
+        assert result[n].removed_lines == sorted(set().union(*gone))
+        seen.update(runs.values())
+
+
 def test_odd_rows(spark):
     result = remove_repeated_blocks(documents(spark, odd_rows())).collect()
     changed = {(row.doc_id, len(row.removed_lines), *row.repeats_ids) for row in result if row.removed_lines}
@@ -71,5 +98,5 @@ def test_against_a_scan_of_the_whole_corpus(spark, data_root):
     for row in sorted(read(f"{data_root}/sf0.01", "documents"), key=lambda row: row["doc_id"]):
         lines = [line.strip() for line in row["text"].split("\n")]
         assert all(lines[number] in seen | {""} for number in result[row["doc_id"]].removed_lines)
-        assert not any(len(line) >= 100 and line in seen for line in result[row["doc_id"]].text.split("\n"))
+        assert not any(len(line.encode()) >= 40 and line in seen for line in result[row["doc_id"]].text.split("\n"))
         seen.update(lines)

@@ -1,13 +1,15 @@
 """Removing blocks of lines that an earlier document already has, by pairwise alignment.
 
-Documents are paired through the hashes of rare lines. Rarity alone would miss texts that are copied
-thousands of times, so a passage, a run of lines too long to recur by chance, pairs documents however
-many hold it. Each holder is paired with the first holder only, so the pairs grow with the lines and not
-with the square of a group. Until the lines are cut out, only hashes are shuffled.
+Documents are paired through the hashes of passages, the shortest runs of lines that are enough to be removed,
+however many documents hold them. Each holder is paired with the first holder only, so the pairs grow with the
+lines and not with the square of a group. Until the lines are cut out, only hashes are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -22,30 +24,27 @@ from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize
 
 _INTS, _HASHES = pa.list_(pa.int32()), pa.list_(pa.int64())
-_OUTLINE = pa.struct({"numbers": _INTS, "sizes": _INTS, "lines": _HASHES, "short_lines": _HASHES, "passages": _HASHES})
+_OUTLINE = pa.struct({"numbers": _INTS, "sizes": _INTS, "lines": _HASHES, "short_runs": _HASHES, "passages": _HASHES})
 _EARLIER = ["earlier_id", "earlier_content"]
 
 
-def remove_repeated_blocks(
-    documents: DataFrame, *, max_holders: int = 50, passage_bytes: int = 100, min_block_bytes: int = 40
-) -> DataFrame:
+def remove_repeated_blocks(documents: DataFrame, *, min_block_bytes: int = 40) -> DataFrame:
     """Cut aligned blocks out of the later document's ``text``; add ``removed_lines`` and ``repeats_ids``.
 
-    A line is rare if at most ``max_holders`` rows hold it. A passage is a run of whole lines of at least
-    ``passage_bytes``, which any 50 words are, or a whole text. An aligned block goes if it has
-    ``min_block_bytes`` or is the whole text. Lines are compared by 64-bit hash without the white space around
-    them; blank lines are passed over and go with the block around them. ``removed_lines`` counts from 0, and
-    ``repeats_ids`` lists the documents that had the blocks first. The first holder of a line never loses it.
+    A run of whole lines that an earlier document has goes if it has ``min_block_bytes``, counting one per line
+    end, or is the whole text. Lines are compared by 64-bit hash without the white space around them; blank lines
+    are passed over and go with the block around them. ``removed_lines`` counts from 0, and ``repeats_ids`` lists
+    the documents that had the blocks first. The first holder of a line never loses it.
 
     There is one row per input row, and repeated rows get the same result. The smaller id is the earlier
     document, null ids come last, and a hash of the text settles equal ids. Null and empty texts come back
     as they are, and texts of any length are aligned whole. Columns with the two names are replaced.
     """
-    outline = batched_udf(lambda text: _outline(text, passage_bytes), _OUTLINE)
+    outline = batched_udf(lambda text: _outline(text, min_block_bytes), _OUTLINE)
     outlines = materialize(
         documents.select(*row_key(), outline(text_or_empty().cast("binary")).alias("outline")).select(*KEY, "outline.*")
     )
-    pairs = materialize(_overlapping_pairs(outlines, max_holders))
+    pairs = materialize(_overlapping_pairs(outlines))
     distinct = outlines.select(*KEY, "lines", "numbers", "sizes").distinct()
     earlier = distinct.select(*KEY, "lines").toDF(*_EARLIER, "earlier_lines")
 
@@ -67,38 +66,52 @@ def remove_repeated_blocks(
     )
 
 
-def _outline(text: bytes, passage_bytes: int) -> dict:
+def _passages(sizes: Sequence[int], min_block_bytes: int) -> set[tuple[int, int]]:
+    """The shortest removable run from each line on, and up to each line. Those inside a block cover all of it."""
+    offsets = offsets_of(sizes)
+    least = max(1, min(min_block_bytes, offsets[-1]))
+    ends = np.searchsorted(offsets, offsets[:-1] + least).tolist()
+    starts = (np.searchsorted(offsets, offsets[1:] - least, "right") - 1).tolist()
+    onward = {(start, end) for start, end in enumerate(ends) if end <= len(sizes)}
+    return onward | {(start, end) for end, start in enumerate(starts, 1) if start >= 0}
+
+
+def _outline(text: bytes, min_block_bytes: int) -> dict:
     """The numbers, sizes and hashes of the lines that aren't blank, and the hashes that can pair documents."""
     filled = {number: line for number, raw in enumerate(text.split(b"\n")) if (line := raw.strip())}
     sizes = np.array([len(line) + 1 for line in filled.values()], np.int32)
     lines = np.fromiter(map(xxhash.xxh3_64_intdigest, filled.values()), np.uint64, len(filled)).view(np.int64)
 
+    def hashed(runs: set[tuple[int, int]]) -> np.ndarray:
+        hashes = {xxhash.xxh3_64_intdigest(lines[start:end]) for start, end in runs}
+        return np.fromiter(hashes, np.uint64, len(hashes)).view(np.int64)
+
     offsets = offsets_of(sizes)
-    ends = np.searchsorted(offsets, offsets[:-1] + min(passage_bytes, offsets[-1])).tolist()
-    passages = {xxhash.xxh3_64_intdigest(lines[start:end]) for start, end in enumerate(ends) if end <= len(lines)}
+    enough = np.searchsorted(offsets, offsets[:-1] + min(min_block_bytes, offsets[-1])).tolist()
     return {
         "numbers": list(filled),
         "sizes": sizes,
         "lines": lines,
-        # A longer line is a passage by itself.
-        "short_lines": list(set(lines[sizes < passage_bytes].tolist())),
-        "passages": np.fromiter(passages, np.uint64, len(passages)).view(np.int64),
+        # Too short to go from this text, but each may be the whole of a later one.
+        "short_runs": hashed({(start, end) for start, limit in enumerate(enough) for end in range(start + 1, limit)}),
+        "passages": hashed(_passages(sizes, min_block_bytes)),
     }
 
 
-def _overlapping_pairs(outlines: DataFrame, max_holders: int) -> DataFrame:
-    """Each document with the first holder of each of its rare lines and passages."""
+def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
+    """Each document with the first holder of each of its passages."""
     seeds = outlines.select(
-        *KEY, F.size("passages").alias("n_passages"), F.posexplode(F.concat("passages", "short_lines"))
+        *KEY, F.size("passages").alias("n_passages"), F.posexplode(F.concat("passages", "short_runs"))
     ).selectExpr(*KEY, "col AS seed", "pos < n_passages AS is_passage")
     first_holders = (
         seeds.groupBy("seed")
         .agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("holders"), F.max("is_passage").alias("passage"))
-        .where(f"holders > 1 AND (passage OR holders <= {max_holders})")
+        .where("holders > 1 AND passage")
         .select("seed", "first")
     )
+    passages = outlines.select(*KEY, F.explode("passages").alias("seed"))
     return (
-        lookup(seeds.drop("is_passage"), first_holders, ["seed"], spread_by="id_key")
+        lookup(passages, first_holders, ["seed"], spread_by="id_key")
         .where(F.struct(*KEY) != F.col("first"))
         .select(*KEY, "first.*")
         .toDF(*KEY, *_EARLIER)
@@ -109,10 +122,12 @@ def _overlapping_pairs(outlines: DataFrame, max_holders: int) -> DataFrame:
 def _repeated_lines(
     earlier: list[int], later: list[int], numbers: list[int], sizes: list[int], min_block_bytes: int
 ) -> list[int]:
-    least = min(min_block_bytes, sum(sizes))
-    return [
-        number
-        for start, end, _ in common_blocks(earlier, later)
-        if sum(sizes[start:end]) >= least
-        for number in range(numbers[start], numbers[end - 1] + 1)
-    ]
+    least, blocks = min(min_block_bytes, sum(sizes)), common_blocks(earlier, later)
+    runs = [(start, end) for start, end, _ in blocks if sum(sizes[start:end]) >= least]
+    # Where the earlier document repeats a line, the alignment can split a passage into blocks that are too short.
+    if len(runs) < len(blocks) and any(left.end == right.start for left, right in pairwise(blocks)):
+        passages = _passages(sizes, min_block_bytes)
+        lengths = {end - start for start, end in passages}
+        held = {tuple(earlier[start : start + length]) for length in lengths for start in range(len(earlier))}
+        runs += [(start, end) for start, end in passages if tuple(later[start:end]) in held]
+    return sorted({number for start, end in runs for number in range(numbers[start], numbers[end - 1] + 1)})
