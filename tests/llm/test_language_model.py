@@ -49,6 +49,15 @@ def test_skip_features_learn_word_order(spark, model):
     assert scores[1].base_score == pytest.approx(scores[2].base_score) and scores[1].score > scores[2].score + 2
 
 
+def test_rare_words_that_end_alike_are_different_histories(spark):
+    frequent = " ".join(f"f{n}" for n in range(600))
+    texts = [frequent] * 50 + ["walking f1 singing f2"] * 40
+    model = train_language_model(documents(spark, list(enumerate(texts))))
+    assert not {"walking", "singing"} & set(model.own_words)
+    scores = by_id(score_documents(documents(spark, [(1, texts[-1]), (2, "singing f1 walking f2")]), model))
+    assert scores[1].base_score == pytest.approx(scores[2].base_score) and scores[1].score > scores[2].score + 1
+
+
 def test_neither_partitioning_nor_the_size_of_the_head_changes_a_score(spark, spark_in_pieces, model):
     rows = documents(spark_in_pieces, counting_texts()).repartition(3)
     other = train_language_model(rows, head_words=1)

@@ -2,7 +2,8 @@
 
 Tokens are the words of a text with A-Z lower-cased, and then one end token. The most frequent tokens are
 outcomes of their own. All others share an outcome with the words that end alike, and divide its probability
-by their counts plus one; each such outcome also has room for one unknown word.
+by their counts plus one; each such outcome also has room for one unknown word. As history, every word counts
+both by its whole spelling, however rare it is, and by its outcome.
 
 Every training token is counted and gives a gradient. The counts stay in a table that grows with the corpus:
 only its head is broadcast, and the rest is joined. Training is synchronous: in each update the tasks sum the
@@ -20,6 +21,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,6 +145,11 @@ def _outcomes(tokens: Words, own_words: list[str]) -> np.ndarray:
     return np.where(own >= 0, own, OWN_OUTCOMES + _endings(tokens.vocabulary)).astype(np.int64)[tokens.indices]
 
 
+def _word_hashes(tokens: Words) -> np.ndarray:
+    spellings = tokens.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[tokens.indices]
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches, 2 * BATCH_BYTES):
         tokens = _tokens(batch["text"])
@@ -177,26 +184,31 @@ def _fit_weights(
             .mapInArrow(partial(_count_features, shared=shared), "start long, counts binary")
             .repartition("start")
             .mapInArrow(_sum_slices, "start long, counts binary")
-            .collect()
         )
+        _take_step(weights, curvature, slices)
         shared.unpersist()
-        if slices:
-            summed = np.frombuffer(b"".join(row.counts for row in sorted(slices)), np.float32)
-            observed, expected = summed.reshape(2, *weights.shape)
-            curvature += (observed + expected) / 2
-            weights = weights + LEARNING_RATE * (observed - expected) / curvature
     return weights
 
 
+def _take_step(weights: np.ndarray, curvature: np.ndarray, slices: DataFrame) -> None:
+    """Update both arrays in place, a slice at a time, so that the gradient is held only once."""
+    for start, counts in slices.collect():
+        observed, expected = np.frombuffer(counts, np.float32).reshape(2, -1)
+        weight, precision = (values.reshape(-1)[start : start + len(observed)] for values in (weights, curvature))
+        precision += (observed + expected) / 2
+        weight += LEARNING_RATE * (observed - expected) / precision
+
+
 def _count_features(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     own_words, priors, weights = shared.value
     totals = np.zeros((2, *weights.shape))
     for batch in text_chunks(batches):
         tokens = _tokens(batch["text"])
-        totals += maxent.count_features(weights, priors, _outcomes(tokens, own_words), tokens.counts)
+        outcomes = _outcomes(tokens, own_words)
+        totals += maxent.count_features(weights, priors, outcomes, tokens.counts, _word_hashes(tokens))
     if totals.any():
-        flat = totals.ravel()
-        yield _slice_batch({start: flat[start : start + SLICE_VALUES] for start in range(0, len(flat), SLICE_VALUES)})
+        flat, starts = totals.reshape(2, -1), range(0, weights.size, SLICE_VALUES)
+        yield _slice_batch({start: flat[:, start : start + SLICE_VALUES] for start in starts})
 
 
 def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +234,8 @@ def _score_texts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterat
         tokens = _tokens(batch["text"])
         places = pc.index_in(tokens.vocabulary, head["word"]).fill_null(-1).to_numpy()[tokens.indices]
         outcomes, starts = _outcomes(tokens, own_words), offsets_of(tokens.counts)[:-1]
-        context_logs = maxent.log10_probabilities(weights, priors, outcomes, tokens.counts) - mass_logs[outcomes]
+        outcome_logs = maxent.log10_probabilities(weights, priors, outcomes, tokens.counts, _word_hashes(tokens))
+        context_logs = outcome_logs - mass_logs[outcomes]
         in_head = np.add.reduceat(places >= 0, starts, dtype=np.int64)
         yield pa.record_batch(
             {

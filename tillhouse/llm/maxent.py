@@ -4,6 +4,8 @@ A token's outcome is one of ``WIDTH`` classes and one of ``WIDTH`` slots in that
 P(outcome | history) = P(class | history) * P(slot | class, history). Each factor is a softmax over a fixed
 bias, which alone gives the unigram distribution, plus one row of weights per feature of the history.
 A feature is hashed to its row, so the model's size doesn't depend on the corpus.
+
+``words`` has a 64-bit hash of each token's spelling. Without it, each outcome stands for one word.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ from tillhouse.llm.batches import offsets_of
 WIDTH = 32
 OUTCOMES = WIDTH * WIDTH
 # How far back each feature looks: the bigram, the trigram, and the bigram that skips a word.
-FEATURES = ((1,), (1, 2), (2,))
+DISTANCES = ((1,), (1, 2), (2,))
+# Each is taken over the words themselves, and over their outcomes, which still tell something of an unseen history.
+FEATURES = tuple((kind, distances) for kind in ("word", "outcome") for distances in DISTANCES)
 # So many tokens at a time keep the odds in the processor's cache.
 STEP = 4096
 
@@ -31,23 +35,24 @@ def unigram_priors(masses: np.ndarray) -> np.ndarray:
     return (table / table.sum(1, keepdims=True)).astype(np.float32)
 
 
-def history_hashes(outcomes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def history_hashes(outcomes: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None) -> np.ndarray:
     """A hash per feature and token, for texts of the given lengths. No history reaches into the text before."""
+    symbols = {"word": outcomes if words is None else words, "outcome": outcomes}
     places = np.arange(len(outcomes)) - np.repeat(offsets_of(lengths)[:-1], lengths)
     hashes = np.zeros((len(FEATURES), len(outcomes)), np.uint64)
-    for feature, distances in zip(hashes, FEATURES):
+    for feature, (kind, distances) in zip(hashes, FEATURES):
         for distance in distances:
-            feature += np.where(places >= distance, np.roll(outcomes, distance) + 2, 1).astype(np.uint64)
+            feature += np.where(places >= distance, np.roll(symbols[kind], distance) + 2, 1).astype(np.uint64)
             feature *= _MULTIPLIER
             feature ^= feature >> np.uint64(29)
     return hashes
 
 
 def _softmaxes(
-    weights: np.ndarray, priors: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray
+    weights: np.ndarray, priors: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray, words: np.ndarray | None
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """For both factors of each step of tokens: their span, rows of weights, true choices and the odds of all."""
-    hashes, factors = history_hashes(outcomes, lengths), np.exp(weights)
+    hashes, factors = history_hashes(outcomes, lengths, words), np.exp(weights)
     spare_bits = np.uint64(65 - weights.shape[1].bit_length())
     for start in range(0, len(outcomes), STEP):
         span = slice(start, start + STEP)
@@ -61,22 +66,24 @@ def _softmaxes(
 
 
 def log10_probabilities(
-    weights: np.ndarray, priors: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray
+    weights: np.ndarray, priors: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None
 ) -> np.ndarray:
     """log10 P(outcome | history) for every token."""
     logs = np.zeros(len(outcomes))
-    for span, _, choices, odds in _softmaxes(weights, priors, outcomes, lengths):
+    for span, _, choices, odds in _softmaxes(weights, priors, outcomes, lengths, words):
         logs[span] += np.log10(odds[np.arange(len(choices)), choices] / np.einsum("tc->t", odds), dtype=np.float64)
     return logs
 
 
-def count_features(weights: np.ndarray, priors: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def count_features(
+    weights: np.ndarray, priors: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None
+) -> np.ndarray:
     """How often each weight was observed, and how often expected. The difference is the gradient."""
     features, table_rows, _ = weights.shape
     observed = np.zeros((features, table_rows * WIDTH), np.int64)
     # ``add.at`` is fast only in one dimension. As complex numbers, two choices are added in each pass.
     expected = np.zeros((features, WIDTH // 2, table_rows), np.complex64)
-    for _, rows, choices, odds in _softmaxes(weights, priors, outcomes, lengths):
+    for _, rows, choices, odds in _softmaxes(weights, priors, outcomes, lengths, words):
         odds /= np.einsum("tc->t", odds)[:, None]
         by_choices = odds.view(np.complex64).T.copy()
         for feature, feature_rows in enumerate(rows):
