@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import ascii_lower, by_id, documents, read, words
 from tests.support import final_plan, in_order, rows_of
-from tillhouse.llm import maxent
+from tillhouse.llm import language_model, maxent
 from tillhouse.llm.language_model import score_documents, train_language_model
 from tillhouse.llm.queries import language_model_scores
 
@@ -66,6 +66,35 @@ def test_neither_partitioning_nor_the_size_of_the_head_changes_a_score(spark, sp
     assert rows_of(score_documents(rows, other)) == [pytest.approx(row, rel=1e-5) for row in expected]
 
 
+def train_and_weigh(rows, **settings):
+    """A model after one update, and the bytes of gradient that the tasks sent for it."""
+    sent, sum_slices = rows.sparkSession.sparkContext.accumulator(0), language_model._sum_slices
+
+    def weigh_and_sum(batches):
+        batches = list(batches)
+        sent.add(sum(batch["counts"].nbytes for batch in batches))
+        return sum_slices(batches)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language_model, "_sum_slices", weigh_and_sum)
+        return train_language_model(rows, updates=1, **settings), sent.value
+
+
+def test_the_gradient_sent_follows_the_tokens_and_not_the_cores(spark):
+    _, few = train_and_weigh(documents(spark, counting_texts()[:2]).repartition(1))
+    _, many = train_and_weigh(documents(spark, counting_texts()).repartition(1))
+    _, dealt = train_and_weigh(documents(spark, counting_texts()).repartition(3))
+    assert 0 < 5 * few < many and dealt == pytest.approx(many, rel=0.05)
+
+
+def test_the_gradients_of_several_tasks_add_up_to_that_of_one(spark):
+    rows = documents(spark, counting_texts())
+    alone, sent_alone = train_and_weigh(rows.repartition(1), hash_bits=4)
+    shared, sent_shared = train_and_weigh(rows.repartition(16), hash_bits=4)
+    assert sent_shared > 1.5 * sent_alone and alone.weights.any()
+    assert shared.weights == pytest.approx(alone.weights, abs=1e-4)
+
+
 def test_a_hot_word_outside_the_head_is_salted_and_counted_each_time(spark_in_pieces):
     hot = "x" * 100
     rows = documents(spark_in_pieces, [(n, f"{hot} w{n} " + f"{hot} " * n) for n in range(20)])
@@ -91,3 +120,16 @@ def test_probabilities_add_up_and_the_counts_are_the_gradient():
         maxent.log10_probabilities(weights + way * direction, priors, outcomes, lengths).sum() for way in (1, -1)
     )
     assert (up - down) / 2 * math.log(10) == pytest.approx(((counts[0] - counts[1]) * direction).sum(), rel=1e-2)
+
+
+def test_the_counts_of_many_tokens_are_the_sum_of_those_of_each_text():
+    draw = np.random.default_rng(2)
+    weights = draw.normal(size=(len(maxent.FEATURES), 64, maxent.WIDTH)).astype(np.float32)
+    priors = maxent.unigram_priors(draw.uniform(1, 9, maxent.OUTCOMES))
+    texts = draw.integers(maxent.OUTCOMES, size=(maxent.STEPS_PER_SUM + 1, maxent.STEP - 1))
+    totals = np.zeros((2, *weights.shape))
+    for text in texts:
+        maxent.count_features(weights, priors, text, np.array([len(text)]), totals=totals)
+    at_once = maxent.count_features(weights, priors, texts.ravel(), np.full(len(texts), texts.shape[1]))
+    assert at_once[0].sum() == 2 * len(maxent.FEATURES) * texts.size
+    assert (at_once[0] == totals[0]).all() and at_once[1] == pytest.approx(totals[1], rel=1e-4)

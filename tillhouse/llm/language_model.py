@@ -43,6 +43,8 @@ LEARNING_RATE = 0.6
 REGULARISATION = 2.0
 # Gradients are summed in slices of this many values, so that many tasks share the work.
 SLICE_VALUES = 2048
+# Sending the gradient of so many weights takes about as many bytes as one token of text.
+WEIGHTS_PER_TOKEN = 2
 # Looking words up has a fixed cost per batch, and larger batches repeat more of their words.
 BATCH_BYTES = 8 << 20
 # Words whose counts are within about a tenth of each other share a band.
@@ -91,7 +93,7 @@ def train_language_model(
         masses[OWN_OUTCOMES + ending] -= count + 1
 
     own_words = [row.word for row in own]
-    weights = _fit_weights(texts, own_words, maxent.unigram_priors(masses), updates, hash_bits)
+    weights = _fit_weights(texts, tokens, own_words, maxent.unigram_priors(masses), updates, hash_bits)
     head, tail = _split_vocabulary(counts.drop("ending"), bands, head_words)
     return LanguageModel(tokens, bands.total(), head, tail, own_words, masses, weights)
 
@@ -167,14 +169,16 @@ def _split_vocabulary(counts: DataFrame, bands: Counter[int], size: int) -> tupl
 
 
 def _fit_weights(
-    texts: DataFrame, own_words: list[str], priors: np.ndarray, updates: int, hash_bits: int
+    texts: DataFrame, tokens: int, own_words: list[str], priors: np.ndarray, updates: int, hash_bits: int
 ) -> np.ndarray:
     """Online Newton ascent with a diagonal curvature, which accumulates so that later steps refine earlier ones."""
     context = texts.sparkSession.sparkContext
     weights = np.zeros((len(maxent.FEATURES), 2**hash_bits, maxent.WIDTH), np.float32)
     curvature = np.full_like(weights, REGULARISATION)
-    # A task sends a whole gradient however little it read, so each takes as many splits as there are parts.
-    tasks = max(context.defaultParallelism, texts.rdd.getNumPartitions() // (2 * updates))
+    # A task's gradient is soon as large as the model, so each task takes several splits, and a further core joins
+    # in only for enough text to outweigh what it sends.
+    cores = min(context.defaultParallelism, 1 + WEIGHTS_PER_TOKEN * tokens // (updates * weights.size))
+    tasks = max(cores, texts.rdd.getNumPartitions() // (2 * updates))
     for update in range(updates):
         shared = context.broadcast((own_words, priors, weights))
         slices = (
@@ -193,7 +197,7 @@ def _fit_weights(
 def _take_step(weights: np.ndarray, curvature: np.ndarray, slices: DataFrame) -> None:
     """Update both arrays in place, a slice at a time, so that the gradient is held only once."""
     for start, counts in slices.collect():
-        observed, expected = np.frombuffer(counts, np.float32).reshape(2, -1)
+        observed, expected = _slice_values(counts)
         weight, precision = (values.reshape(-1)[start : start + len(observed)] for values in (weights, curvature))
         precision += (observed + expected) / 2
         weight += LEARNING_RATE * (observed - expected) / precision
@@ -205,7 +209,7 @@ def _count_features(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Ite
     for batch in text_chunks(batches):
         tokens = _tokens(batch["text"])
         outcomes = _outcomes(tokens, own_words)
-        totals += maxent.count_features(weights, priors, outcomes, tokens.counts, _word_hashes(tokens))
+        maxent.count_features(weights, priors, outcomes, tokens.counts, _word_hashes(tokens), totals)
     if totals.any():
         flat, starts = totals.reshape(2, -1), range(0, weights.size, SLICE_VALUES)
         yield _slice_batch({start: flat[:, start : start + SLICE_VALUES] for start in starts})
@@ -215,14 +219,21 @@ def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for start, counts in zip(batch["start"].to_pylist(), batch["counts"]):
-            sums[start] = sums.get(start, 0) + np.frombuffer(counts.as_buffer(), np.float32).astype(np.float64)
+            sums[start] = sums.get(start, 0) + _slice_values(counts.as_py()).astype(np.float64)
     if sums:
         yield _slice_batch(sums)
 
 
 def _slice_batch(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-    packed = [values.astype(np.float32).tobytes() for values in slices.values()]
-    return pa.record_batch({"start": list(slices), "counts": packed})
+    """The slices that any token touched, compressed without loss."""
+    starts = [start for start, values in slices.items() if values.any()]
+    packed = [pa.compress(slices[start].astype(np.float32).tobytes(), "zstd", asbytes=True) for start in starts]
+    return pa.record_batch({"start": starts, "counts": packed})
+
+
+def _slice_values(packed: bytes) -> np.ndarray:
+    """The observed and the expected counts of one slice."""
+    return np.frombuffer(pa.input_stream(pa.py_buffer(packed), "zstd").read(), np.float32).reshape(2, -1)
 
 
 def _score_texts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:

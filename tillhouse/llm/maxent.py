@@ -11,6 +11,7 @@ A feature is hashed to its row, so the model's size doesn't depend on the corpus
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 
@@ -24,6 +25,8 @@ DISTANCES = ((1,), (1, 2), (2,))
 FEATURES = tuple((kind, distances) for kind in ("word", "outcome") for distances in DISTANCES)
 # So many tokens at a time keep the odds in the processor's cache.
 STEP = 4096
+# Adding to the counts draws all of them through that cache, so it is done for so many steps at once.
+STEPS_PER_SUM = 16
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -75,19 +78,37 @@ def log10_probabilities(
     return logs
 
 
+def _by_choices(odds: np.ndarray) -> np.ndarray:
+    """Probabilities by pair of choices and token. ``add.at`` takes such a pair in one pass, as a complex number."""
+    odds /= np.einsum("tc->t", odds)[:, None]
+    return odds.view(np.complex64).T.copy()
+
+
 def count_features(
-    weights: np.ndarray, priors: np.ndarray, outcomes: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None
+    weights: np.ndarray,
+    priors: np.ndarray,
+    outcomes: np.ndarray,
+    lengths: np.ndarray,
+    words: np.ndarray | None = None,
+    totals: np.ndarray | None = None,
 ) -> np.ndarray:
-    """How often each weight was observed, and how often expected. The difference is the gradient."""
+    """How often each weight was observed, and how often expected. The difference is the gradient.
+
+    Given the ``totals`` of earlier texts, the counts are added to them in place.
+    """
     features, table_rows, _ = weights.shape
-    observed = np.zeros((features, table_rows * WIDTH), np.int64)
-    # ``add.at`` is fast only in one dimension. As complex numbers, two choices are added in each pass.
+    totals = np.zeros((2, *weights.shape)) if totals is None else totals
+    # ``add.at`` is fast only in one dimension.
+    observed = totals[0].reshape(features, -1)
     expected = np.zeros((features, WIDTH // 2, table_rows), np.complex64)
-    for _, rows, choices, odds in _softmaxes(weights, priors, outcomes, lengths, words):
-        odds /= np.einsum("tc->t", odds)[:, None]
-        by_choices = odds.view(np.complex64).T.copy()
+    softmaxes = _softmaxes(weights, priors, outcomes, lengths, words)
+    steps = ((rows, choices, _by_choices(odds)) for _, rows, choices, odds in softmaxes)
+    while gathered := list(islice(steps, STEPS_PER_SUM)):
+        rows, choices, by_choices = (np.concatenate(parts, axis=-1) for parts in zip(*gathered))
         for feature, feature_rows in enumerate(rows):
-            np.add.at(observed[feature], feature_rows * WIDTH + choices, 1)
+            np.add.at(observed[feature], feature_rows * WIDTH + choices, 1.0)
             for sums, probabilities in zip(expected[feature], by_choices):
                 np.add.at(sums, feature_rows, probabilities)
-    return np.stack([observed.reshape(weights.shape), expected.transpose(0, 2, 1).copy().view(np.float32)])
+    for total, sums in zip(totals[1], expected):
+        total += sums.T.copy().view(np.float32)
+    return totals
